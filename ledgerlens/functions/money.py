@@ -89,3 +89,10 @@ def exact_mean(total: Column | str, count: Column | str) -> Column:
     """An exact sum divided by a count, kept in decimal; NULL when the count is 0."""
     return F.try_divide(_col(total).cast("decimal(22,2)"),
                         F.nullif(_col(count), F.lit(0)).cast("decimal(20,0)"))
+
+
+def mean_double(total: Column | str, count: Column | str) -> Column:
+    """Unrounded mean of an exact money sum over a count, the nearest double."""
+    n = (_col(total) * F.lit(Decimal(100))).cast("double")
+    d = (_col(count) * F.lit(100)).cast("double")
+    return F.when(d != 0, n / d)

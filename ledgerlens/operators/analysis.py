@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import fiscal_year_label
+from ledgerlens.session import checkpointed
 from ledgerlens.functions.money import (billions, exact_mean, millions,
                                         percent, ratio_double, round_half_up)
 
@@ -258,8 +259,8 @@ def ranked_cumulative(totals: DataFrame, key: str, value: str = "spend",
     # Materialised once so every later read sees the same partition of each
     # row, even if a stage is recomputed after an executor is lost.
     parts = (totals.repartitionByRange(partitions, *order)
-                   .withColumn("_part", F.spark_partition_id())
-                   .checkpoint(eager=True))
+                   .withColumn("_part", F.spark_partition_id()))
+    parts = checkpointed(parts)
     w = Window.partitionBy("_part").orderBy(*order)
     local = (parts.withColumn("_rank", F.row_number().over(w))
                   .withColumn("_running", F.sum(F.coalesce(F.col(value), F.lit(Decimal(0))))

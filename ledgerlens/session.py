@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is planned for: adaptive execution so
 # partition counts and skewed joins are fixed at run time, UTC so dates never
@@ -33,19 +33,30 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory); jobs never fall back to a machine-local folder.
+    Taken from the session: ``spark.checkpoint.dir`` or the context's
+    checkpoint directory, else a folder inside the SQL warehouse, which a
+    cluster keeps on shared storage. Never a machine-local temporary folder.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a location every executor can reach")
+        base = spark.conf.get("spark.sql.warehouse.dir") + "/_ledgerlens"
     return base.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/ledgerlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
+
+    Later stages then read fixed data: a recomputed task after a lost
+    executor sees exactly the rows the first attempt saw.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
+    return df.checkpoint(eager=True)
