@@ -80,3 +80,12 @@ SELECT source_file, line_no, raw_amount, raw_payment_date,
        CASE WHEN bad_a AND bad_d THEN 'amount and date' WHEN bad_a THEN 'amount' ELSE 'date' END
          AS reason
 FROM t WHERE bad_a OR bad_d"""
+
+# The export read back: CSV cannot tell an empty text from a missing one, so ''
+# reads back as NULL.
+EXPORT_CLEAN_CSV_SQL = with_ledger(
+    "SELECT payment_date, payment_month, "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in (
+        "supplier", "expense_type", "expense_area", "supplier_type", "supplier_post_code"))
+    + ", amount, nullif(transaction_number, '') AS transaction_number, "
+      "nullif(description, '') AS description FROM clean", CLEAN_LEDGER_SQL)
