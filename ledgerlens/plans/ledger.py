@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import SPACE_SEPARATORS
 from ledgerlens.operators.cleaning import TYPED_COLUMNS, deduplicate, standardize
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, spread
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "payment_lines")
+    """The raw lines, spread over the cluster when stored as a few large splits."""
+    return spread(read_table(spark, folder, "payment_lines"))
 
 
 def typed_ledger(spark: SparkSession, folder: str, keep=()) -> DataFrame:
