@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import analysis, audit, profiling
 from ledgerlens.operators.cleaning import deduplicate, standardize
-from ledgerlens.plans.ledger import CLEAN_LEDGER_SQL, raw_lines, sql_amount, with_ledger
+from ledgerlens.plans.ledger import CLEAN_LEDGER_SQL, raw_lines, raw_table, sql_amount, with_ledger
 from ledgerlens.plans.publishing import RAW_LINE_COLUMNS
 from ledgerlens.plans.profiles import RAW_TEXT_COLUMNS
 from ledgerlens.session import new_work_dir
@@ -83,7 +83,7 @@ def ingested_schema(lines: DataFrame) -> str:
 def incremental_file_ingest(spark: SparkSession, folder: str, batch_files: int = 50) -> DataFrame:
     """Ingest every delivered file once, in received order, and return the table."""
     files = read_table(spark, folder, "ledger_files")
-    lines = raw_lines(spark, folder)
+    lines = raw_table(spark, folder)
     job = FileIngest(spark, new_work_dir(spark, "file-ingest"))
     job.run(files, lines, batch_files)
     return job.table(ingested_schema(lines))

@@ -11,10 +11,16 @@ from ledgerlens.sources.tables import read_table, spread
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines, spread over the cluster when stored as a few large splits."""
+    """The raw lines, spread over the cluster when stored as a few large splits,
+    for jobs that work on every line's text."""
     return spread(read_table(spark, folder, "payment_lines"))
 
 
+def raw_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines as stored, for jobs that only move or count whole lines."""
+    return read_table(spark, folder, "payment_lines")
+
+
 def typed_ledger(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """Every raw line typed into the ten ledger columns (plus ``keep``)."""
     return standardize(raw_lines(spark, folder), keep=keep)

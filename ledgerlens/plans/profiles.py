@@ -8,12 +8,12 @@ in SQL over the raw tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit, profiling
 from ledgerlens.operators.cleaning import TYPED_COLUMNS
 from ledgerlens.operators.cleaning import standardize_strict as strict_typing
-from ledgerlens.plans.ledger import (CLEAN_LEDGER_SQL, clean_ledger, raw_lines, sql_amount,
+from ledgerlens.plans.ledger import (CLEAN_LEDGER_SQL, clean_ledger, raw_lines, raw_table,
+                                     sql_amount,
                                      sql_date, sql_round_mean, sql_round_ratio, sql_trim,
                                      typed_ledger, with_ledger)
 
@@ -33,7 +33,7 @@ def _readable_amount_sql(expr: str) -> str:
 
 def raw_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of raw ledger lines, repeats included."""
-    return profiling.row_count(raw_lines(spark, folder))
+    return profiling.row_count(raw_table(spark, folder))
 
 
 RAW_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM payment_lines"
@@ -41,7 +41,7 @@ RAW_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM payment_lines"
 
 def raw_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table's columns and Spark types, in table order."""
-    return profiling.describe_schema(raw_lines(spark, folder))
+    return profiling.describe_schema(raw_table(spark, folder))
 
 
 RAW_SCHEMA_SQL = """
@@ -143,7 +143,7 @@ GROUP BY payment_date ORDER BY n DESC, payment_date ASC"""
 
 def rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines per source file, in file name order."""
-    return profiling.rows_per_file(raw_lines(spark, folder))
+    return profiling.rows_per_file(raw_table(spark, folder))
 
 
 ROWS_PER_FILE_SQL = """

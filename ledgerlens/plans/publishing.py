@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import mean_double
 from ledgerlens.operators import analysis, publishing
+from ledgerlens.operators.current import CurrentLedger
 from ledgerlens.operators.cleaning import typed_columns
-from ledgerlens.plans.ledger import (PUBLISHER_LINES_SQL, publisher_lines, raw_lines,
+from ledgerlens.plans.ledger import (PUBLISHER_LINES_SQL, publisher_lines, raw_lines, raw_table,
                                      sql_amount, sql_date, sql_round_ratio, with_ledger)
+from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table
 
 RAW_LINE_COLUMNS = (
@@ -117,7 +119,7 @@ def period_completeness(spark: SparkSession, folder: str,
                         end: dt.date = DEFAULT_SPAN[1]) -> DataFrame:
     """Files and lines for every publisher and month of the span, flagging gaps."""
     return publishing.period_completeness(read_table(spark, folder, "publishers"),
-                                          _files(spark, folder), raw_lines(spark, folder),
+                                          _files(spark, folder), raw_table(spark, folder),
                                           start, end)
 
 
@@ -135,7 +137,7 @@ FROM grid g LEFT JOIN pm USING (publisher_id, period_month)"""
 
 def file_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Days each file arrived after its reported month, with its line count."""
-    return publishing.file_lateness(_files(spark, folder), raw_lines(spark, folder))
+    return publishing.file_lateness(_files(spark, folder), raw_table(spark, folder))
 
 
 FILE_LATENESS_SQL = """
@@ -174,10 +176,29 @@ SELECT header, count(*) AS files, min(period_month) AS first_period,
 FROM ledger_files GROUP BY header"""
 
 
-def current_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the latest version of every publisher-month file."""
-    cur = publishing.current_files(_files(spark, folder))
-    return publishing.lines_of_files(cur, raw_lines(spark, folder).select(*RAW_LINE_COLUMNS))
+def current_ledger(spark: SparkSession, folder: str, batch_by: str | None = None) -> DataFrame:
+    """Lines of the latest version of every publisher-month file.
+
+    Files are upserted into a current-ledger table (see
+    :class:`~ledgerlens.operators.current.CurrentLedger`): a higher version
+    replaces a publisher-month's lines, a lower one never does. A fresh table
+    takes every file delivered so far in one batch; ``batch_by`` ('month' or
+    'year') replays deliveries in arrival batches instead. Only the calendar
+    of arrival periods reaches the driver.
+    """
+    files = _files(spark, folder)
+    lines = raw_table(spark, folder).select(*RAW_LINE_COLUMNS)
+    table = CurrentLedger(spark, new_work_dir(spark, "current-ledger"))
+    if batch_by is None:
+        table.apply(files, lines)
+    else:
+        arrival = F.trunc(F.to_date("received_at"), batch_by)
+        periods = [r[0] for r in files.select(arrival.alias("p")).distinct().orderBy("p").collect()]
+        for period in periods:
+            table.apply(files.where(arrival == F.lit(period)), lines)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema.fields)
+    out = table.table(schema)
+    return out.select("publisher_id", "period_month", "version", *RAW_LINE_COLUMNS)
 
 
 def _current_sql(where: str) -> str:
@@ -197,7 +218,7 @@ def ledger_as_of(spark: SparkSession, folder: str,
                  as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The ledger as it stood at ``as_of``: latest versions among files received by then."""
     cur = publishing.current_files(_files(spark, folder), as_of)
-    return publishing.lines_of_files(cur, raw_lines(spark, folder).select(*RAW_LINE_COLUMNS))
+    return publishing.lines_of_files(cur, raw_table(spark, folder).select(*RAW_LINE_COLUMNS))
 
 
 LEDGER_AS_OF_SQL = _current_sql("WHERE received_at <= TIMESTAMPTZ '2024-06-30 23:59:59+00'")

@@ -6,6 +6,7 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import TYPED_COLUMNS, deduplicate, standardize
@@ -133,3 +134,22 @@ def test_streams_restart_without_loss_or_repeats(spark, sf_small):
     clean = deduplicate(standardize(lines))
     assert distinct.count() == clean.count()
     assert distinct.select(*TYPED_COLUMNS).exceptAll(clean).count() == 0
+
+
+def test_current_ledger_upsert_ignores_arrival_order(spark, sf_medium):
+    from ledgerlens.operators.current import CurrentLedger
+    from ledgerlens.operators.publishing import current_files, lines_of_files
+
+    files = read_table(spark, sf_medium, "ledger_files")
+    lines = read_table(spark, sf_medium, "payment_lines")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema.fields)
+    expected = lines_of_files(current_files(files), lines)
+    # Newest deliveries first, so older versions arrive after newer ones.
+    for order in (F.col("received_at").desc(), F.col("received_at").asc()):
+        table = CurrentLedger(spark, tempfile.mkdtemp(prefix="current-"))
+        ranked = files.withColumn("_b", F.ntile(3).over(Window.orderBy(order)))
+        for b in (1, 2, 3):
+            table.apply(ranked.where(F.col("_b") == b).drop("_b"), lines)
+        got = table.table(schema).select(*expected.columns)
+        assert got.exceptAll(expected).count() == 0
+        assert expected.exceptAll(got).count() == 0
