@@ -13,6 +13,7 @@ in a partition when the new version is header-only, are never returned.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.publishing import current_files
@@ -21,11 +22,25 @@ KEYS = ("publisher_id", "period_month")
 
 
 class CurrentLedger:
+    """An upserted current ledger at ``path``; reopening the same path resumes it."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.lines_path = f"{path.rstrip('/')}/lines"
         self.versions_root = f"{path.rstrip('/')}/versions"
-        self._snapshot = 0
+        self._snapshot = self._latest_snapshot()
+
+    def _latest_snapshot(self) -> int:
+        """The newest committed snapshot of versions on storage (0 when none)."""
+        try:
+            snaps = (self.spark.read.schema(
+                         "publisher_id bigint, period_month date, version int, snapshot int")
+                     .parquet(self.versions_root))
+            return snaps.agg(F.max("snapshot")).first()[0] or 0
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return 0
+            raise
 
     def _versions(self) -> DataFrame | None:
         if self._snapshot == 0:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,10 @@ class FileIngest:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("file_id bigint, batch_id bigint").parquet(self.log_path)
-        except Exception:
-            return None
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return None
+            raise
 
     def run(self, files: DataFrame, lines: DataFrame, batch_files: int = 50,
             max_batches: int | None = None) -> int:

@@ -135,6 +135,7 @@ PUBLISHER_LINES_SQL = """plines AS (
 )"""
 
 
-def with_ledger(body: str, *ctes: str) -> str:
+def with_ledger(body: str, *ctes: str, recursive: bool = False) -> str:
     """Prefix a query with the typed ledger and the given extra CTEs."""
-    return "WITH " + ",\n".join((TYPED_LEDGER_SQL, *ctes)) + "\n" + body
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + ",\n".join((TYPED_LEDGER_SQL, *ctes)) + "\n" + body

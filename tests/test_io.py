@@ -148,7 +148,10 @@ def test_current_ledger_upsert_ignores_arrival_order(spark, sf_medium):
     for order in (F.col("received_at").desc(), F.col("received_at").asc()):
         table = CurrentLedger(spark, tempfile.mkdtemp(prefix="current-"))
         ranked = files.withColumn("_b", F.ntile(3).over(Window.orderBy(order)))
-        for b in (1, 2, 3):
+        table.apply(ranked.where(F.col("_b") == 1).drop("_b"), lines)
+        # Reopened from storage between batches, as after a restart.
+        table = CurrentLedger(spark, table.lines_path.rsplit("/", 1)[0])
+        for b in (2, 3):
             table.apply(ranked.where(F.col("_b") == b).drop("_b"), lines)
         got = table.table(schema).select(*expected.columns)
         assert got.exceptAll(expected).count() == 0
