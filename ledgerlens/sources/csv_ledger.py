@@ -139,3 +139,32 @@ def read_ledger_csvs(spark: SparkSession, root: str, manifest: DataFrame,
         schema = ", ".join([f"{source_col} string"] + [f"{c} string" for c in RAW_COLUMNS])
         return spark.createDataFrame([], schema)
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def discover_files(spark: SparkSession, root: str, file_glob: str = "*.csv",
+                   encoding: str = "latin-1") -> DataFrame:
+    """A manifest (file_path, encoding, header) for files under ``root`` that
+    arrive without one, every file taken to be in ``encoding``.
+
+    Each file's header is its first line, found in one text scan: lines of a
+    file's first split keep their order, so the first of them is the header.
+    Header names are plain ASCII, so the line is readable whatever the file's
+    encoding; a byte-order mark, a carriage return and quotes are stripped.
+    """
+    text = (spark.read.option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", file_glob).text(root)
+                 .where(F.col("_metadata.file_block_start") == 0)
+                 .select(F.expr(_rel_expr(root)).alias("file_path"), "value",
+                         F.monotonically_increasing_id().alias("_pos")))
+    first = text.groupBy("file_path").agg(F.min_by("value", "_pos").alias("line"))
+    line = F.regexp_replace(F.col("line"), "^\ufeff|\r$", "")
+    names = F.transform(F.split(line, ","),
+                        lambda h: F.regexp_replace(F.trim(h), '^"|"$', ""))
+    return first.select("file_path", F.lit(encoding).alias("encoding"), names.alias("header"))
+
+
+def read_csv_folder(spark: SparkSession, root: str, file_glob: str = "*.csv",
+                    encoding: str = "latin-1", source_col: str = "filename") -> DataFrame:
+    """Every CSV file under ``root`` as one raw table, headers discovered from the files."""
+    return read_ledger_csvs(spark, root, discover_files(spark, root, file_glob, encoding),
+                            source_col)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import TYPED_COLUMNS, deduplicate, standardize
 from ledgerlens.plans.ingest import FileIngest, ingested_schema
-from ledgerlens.sources.csv_ledger import RAW_COLUMNS, read_ledger_csvs
+from ledgerlens.sources.csv_ledger import RAW_COLUMNS, read_csv_folder, read_ledger_csvs
 from ledgerlens.sources.tables import read_table
 from ledgerlens.sources.writers import export_csv, read_export, write_by_month
 from ledgerlens.streaming import ledger_stream as ls
@@ -156,3 +156,19 @@ def test_current_ledger_upsert_ignores_arrival_order(spark, sf_medium):
         got = table.table(schema).select(*expected.columns)
         assert got.exceptAll(expected).count() == 0
         assert expected.exceptAll(got).count() == 0
+
+
+def test_folder_read_discovers_headers(spark):
+    root = tempfile.mkdtemp(prefix="ledger-glob-")
+    # Made-up monthly files in one encoding, with drifting headers.
+    _write(f"{root}/2024/spend jan.csv",
+           "Date of Payment,Supplier,Amount\r\n01/01/2024,Crème Co,\"1,5\"\r\n", "latin-1")
+    _write(f"{root}/2024/spend feb.csv",
+           "\"Supplier\",Amount,Expense Type\n\"B, Ltd\",2,Fees\nC,3,\n", "latin-1")
+    _write(f"{root}/notes.txt", "not a ledger\n", "latin-1")
+    df = read_csv_folder(spark, root)
+    got = sorted((r.filename, r.supplier, r.amount, r.expense_type, r.payment_date)
+                 for r in df.collect())
+    assert got == [("2024/spend feb.csv", "B, Ltd", "2", "Fees", None),
+                   ("2024/spend feb.csv", "C", "3", None, None),
+                   ("2024/spend jan.csv", "Crème Co", "1,5", None, "01/01/2024")]
