@@ -1,10 +1,12 @@
 """Predict the spend class of expense categories the mapping leaves unlabelled.
 
-Category names carry their class in their words ("Capital grant - ...",
-"Cash transfer to ...", "Consultancy - ..."), so a multinomial naive Bayes
-model over word unigrams and bigrams, trained with Spark ML on the labelled
-names, predicts the class of the others. Names are lower-cased and trimmed
-first, so case and padding never change a prediction.
+Category names read "accounting head - business area" or "head to area"
+("Capital grant - digital", "Cash transfer to markets"), and the head carries
+the class. A multinomial naive Bayes model, trained with Spark ML on the
+labelled names, sees the head's words (marked as head words), the whole head
+as one term, and every word of the name; a name without a separator
+contributes its words and word pairs. Names are lower-cased and trimmed first,
+so case and padding never change a prediction.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import trim_spaces
 
 FEATURES = 1 << 12
+# The accounting head of a category name: the words before " - " or " to ".
+_HEAD = "regexp_extract(text, '^(.+?) (-|to) ', 1)"
 
 
 def category_key(c) -> F.Column:
@@ -34,11 +38,14 @@ def training_rows(categories: DataFrame) -> DataFrame:
                       .withColumn("text", category_key("expense_type")))
 
 
-def class_pipeline(smoothing: float = 0.5) -> Pipeline:
+def class_pipeline(smoothing: float = 0.1) -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^a-z0-9']+",
                             toLowercase=True)
     bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    merge = SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__")
+    merge = SQLTransformer(statement=(
+        f"SELECT *, CASE WHEN {_HEAD} = '' THEN concat(words, bigrams) ELSE concat("
+        f"transform(split({_HEAD}, ' '), w -> concat('h_', w)), "
+        f"array(concat('head=', {_HEAD})), words) END AS terms FROM __THIS__"))
     tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
     label = StringIndexer(inputCol="spend_class", outputCol="label", handleInvalid="keep")
     nb = NaiveBayes(smoothing=smoothing, modelType="multinomial")
