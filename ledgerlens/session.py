@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is planned for: adaptive execution so
 # partition counts and skewed joins are fixed at run time, UTC so dates never
-# shift, and Arrow for the few pandas-backed steps.
+# shift, Arrow for Python-side steps, and streaming state kept in RocksDB off
+# the JVM heap, since de-duplication state grows with the distinct lines seen.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -8,6 +8,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import estimates
@@ -97,9 +98,10 @@ def test_linked_groups_match_union_find(spark):
     assert got == expected
 
 
-def test_class_model_held_out_accuracy(spark, sf_medium):
+@pytest.mark.parametrize("held_out,seed", [(0.2, 0), (0.2, 4), (0.5, 3), (0.5, 4)])
+def test_class_model_held_out_accuracy(spark, sf_medium, held_out, seed):
     labelled = training_rows(read_table(spark, sf_medium, "expense_categories"))
-    train, test = labelled.randomSplit([0.75, 0.25], seed=7)
+    train, test = labelled.randomSplit([1 - held_out, held_out], seed=seed)
     model = fit_class_model(train)
     scored = predict_classes(model, test).select("spend_class", "predicted_class").collect()
     assert scored
