@@ -83,7 +83,7 @@ def ingested_schema(lines: DataFrame) -> str:
     return ", ".join(fields)
 
 
-def incremental_file_ingest(spark: SparkSession, folder: str, batch_files: int = 50) -> DataFrame:
+def incremental_file_ingest(spark: SparkSession, folder: str, batch_files: int = 500) -> DataFrame:
     """Ingest every delivered file once, in received order, and return the table."""
     files = read_table(spark, folder, "ledger_files")
     lines = raw_table(spark, folder)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import mean_double
+from ledgerlens.functions.money import mean_double, percent
 from ledgerlens.operators import analysis, publishing
 from ledgerlens.operators.current import CurrentLedger
 from ledgerlens.operators.cleaning import typed_columns
@@ -268,3 +268,33 @@ s AS (SELECT file_id, prior_file_id, sum(least(a, b)) AS kept, sum(a - least(a,
 SELECT pairs.file_id, pairs.prior_file_id, CAST(coalesce(kept, 0) AS BIGINT) AS kept,
        CAST(coalesce(added, 0) AS BIGINT) AS added, CAST(coalesce(removed, 0) AS BIGINT) AS removed
 FROM pairs LEFT JOIN s USING (file_id, prior_file_id)""")
+
+
+def publisher_kind_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend by kind of publishing body (department, agency, public body, corporation).
+
+    Publisher lines joined to the publisher table: per kind, the publishers
+    with lines, lines, distinct suppliers, exact spend and share of all spend.
+    """
+    pl = publisher_lines(spark, folder)
+    kinds = read_table(spark, folder, "publishers").select("publisher_id", "publisher_kind")
+    per_kind = (pl.join(kinds, "publisher_id")
+                  .groupBy("publisher_kind")
+                  .agg(F.count_distinct("publisher_id").alias("publishers"),
+                       F.count(F.lit(1)).alias("lines"),
+                       F.count_distinct("supplier").alias("suppliers"),
+                       F.sum("amount").cast("decimal(28,2)").alias("spend")))
+    grand = per_kind.agg(F.sum("spend").alias("grand"))
+    return per_kind.crossJoin(grand).select(
+        "publisher_kind", "publishers", "lines", "suppliers", "spend",
+        percent("spend", "grand").alias("spend_pct"))
+
+
+PUBLISHER_KIND_SPEND_SQL = with_ledger(f"""
+, k AS (SELECT b.publisher_kind, count(DISTINCT l.publisher_id) AS publishers, count(*) AS lines,
+               count(DISTINCT l.supplier) AS suppliers, CAST(sum(l.amount) AS DECIMAL(28,2)) AS spend
+        FROM plines l JOIN publishers b USING (publisher_id) GROUP BY b.publisher_kind),
+t AS (SELECT sum(spend) AS grand FROM k)
+SELECT publisher_kind, publishers, lines, suppliers, spend,
+       {sql_round_ratio('spend', 'grand', 100, 1)} AS spend_pct
+FROM k, t""", PUBLISHER_LINES_SQL)
