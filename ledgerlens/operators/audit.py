@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_mean, round_half_up
-from ledgerlens.operators.cleaning import TYPED_COLUMNS
+from ledgerlens.operators.cleaning import TYPED_COLUMNS, amount_fault
 
 DUPLICATE_KEY = ("supplier", "payment_date", "amount", "transaction_number")
 SEVEN_COLUMN_KEY = DUPLICATE_KEY + ("expense_type", "expense_area", "description")
@@ -117,7 +117,6 @@ def reconcile(raw: DataFrame, typed: DataFrame, clean: DataFrame) -> DataFrame:
                             F.count_distinct("supplier").alias("suppliers"),
                             F.count_if(F.col("amount") <= 0).alias("non_positive"))
     typed_suppliers = typed.agg(F.count_distinct("supplier").alias("v"))
-    from ledgerlens.operators.cleaning import amount_fault
     unreadable = raw.agg(F.count_if(amount_fault("amount")).alias("v"))
     one = (typed_rows.select(F.col("v").alias("typed_rows"))
            .crossJoin(surplus.select(F.col("v").alias("surplus")))

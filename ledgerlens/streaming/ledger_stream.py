@@ -43,7 +43,8 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return str(hpath.getParent()), hpath.getName()
 
 
-def _finish(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query to stop and raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -128,5 +129,3 @@ def quarantine_stream(stream: DataFrame, good_sink: str, bad_sink: str, checkpoi
     q = q.trigger(availableNow=True) if available_now else q
     return q.start()
 
-
-finish = _finish
