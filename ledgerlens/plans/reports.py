@@ -186,12 +186,20 @@ def monthly_supplier_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
                                      SUPPLIER_TYPE_COLUMNS, "other_m")
 
 
-MONTHLY_SUPPLIER_TYPE_PIVOT_SQL = with_ledger(
-    "SELECT payment_month, " + ", ".join(
-        f"{sql_millions(f'sum(CASE WHEN supplier_type = {chr(39) + k + chr(39)} THEN amount END)')}"
-        f" AS {v}" for k, v in SUPPLIER_TYPE_COLUMNS.items())
-    + f", {sql_millions('sum(CASE WHEN supplier_type NOT IN (' + ', '.join(chr(39) + k + chr(39) for k in SUPPLIER_TYPE_COLUMNS) + ') THEN amount END)')} AS other_m"
-    + " FROM clean WHERE payment_month IS NOT NULL GROUP BY payment_month", CLEAN_LEDGER_SQL)
+def _pivot_sql() -> str:
+    def spend_where(condition: str) -> str:
+        return sql_millions("sum(CASE WHEN " + condition + " THEN amount END)")
+
+    listed = ", ".join("'" + k + "'" for k in SUPPLIER_TYPE_COLUMNS)
+    cols = [spend_where("supplier_type = '" + k + "'") + " AS " + v
+            for k, v in SUPPLIER_TYPE_COLUMNS.items()]
+    cols.append(spend_where("supplier_type NOT IN (" + listed + ")") + " AS other_m")
+    return with_ledger(
+        f"SELECT payment_month, {', '.join(cols)} FROM clean "
+        "WHERE payment_month IS NOT NULL GROUP BY payment_month", CLEAN_LEDGER_SQL)
+
+
+MONTHLY_SUPPLIER_TYPE_PIVOT_SQL = _pivot_sql()
 
 
 def supplier_pareto(spark: SparkSession, folder: str) -> DataFrame:
