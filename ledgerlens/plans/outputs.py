@@ -4,6 +4,8 @@ storage and returns what it wrote, read back."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analysis
@@ -14,6 +16,7 @@ from ledgerlens.session import new_work_dir
 from ledgerlens.sources import writers
 
 CLEAN_VIEW = "clean_ledger"
+log = logging.getLogger(__name__)
 
 
 def build_clean_table(spark: SparkSession, folder: str, path: str) -> DataFrame:
@@ -31,10 +34,14 @@ DEDUPLICATE_LEDGER_SQL = with_ledger("SELECT * FROM clean", CLEAN_LEDGER_SQL)
 
 
 def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the clean ledger as date-ordered CSV and return the files' contents."""
+    """Export the clean ledger as date-ordered CSV and return the files' contents.
+
+    The number of rows written, counted while writing, is logged.
+    """
     clean = clean_ledger(spark, folder)
     path = new_work_dir(spark, "export-csv")
-    writers.export_csv(clean, path)
+    written = writers.export_csv(clean, path)
+    log.info("exported %d clean rows to %s", written, path)
     return writers.read_export(spark, path, clean.schema)
 
 

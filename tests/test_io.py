@@ -172,3 +172,14 @@ def test_folder_read_discovers_headers(spark):
     assert got == [("2024/spend feb.csv", "B, Ltd", "2", "Fees", None),
                    ("2024/spend feb.csv", "C", "3", None, None),
                    ("2024/spend jan.csv", "Crème Co", "1,5", None, "01/01/2024")]
+
+
+def test_single_file_export_keeps_order(spark, sf_small):
+    clean = _clean_sample(spark, sf_small)
+    out = tempfile.mkdtemp(prefix="export-one-") + "/csv"
+    assert export_csv(clean, out, single_file=True) == clean.count()
+    parts = glob.glob(f"{out}/part-*")
+    assert len(parts) == 1
+    dates = [r[0] for r in read_export(spark, out, clean.schema).select("payment_date").collect()]
+    present = [d for d in dates if d is not None]
+    assert present == sorted(present) and dates[len(present):] == [None] * (len(dates) - len(present))
