@@ -36,10 +36,17 @@ def _rank_order(key: str) -> list[Column]:
 
 
 def headline_kpis(clean: DataFrame) -> DataFrame:
-    """Lines, distinct suppliers, total in billions (2 places), mean line (0 places)."""
-    agg = clean.agg(F.count(F.lit(1)).alias("transactions"),
-                    F.count_distinct("supplier").alias("suppliers"),
-                    F.sum("amount").alias("s"), F.count("amount").alias("k"))
+    """Lines, distinct suppliers, total in billions (2 places), mean line (0 places).
+
+    Totals are first taken per supplier, so the distinct count is a plain
+    count of groups and no row is duplicated for it before the shuffle.
+    """
+    per = clean.groupBy("supplier").agg(F.count(F.lit(1)).alias("n"),
+                                        F.sum("amount").alias("s"),
+                                        F.count("amount").alias("k"))
+    agg = per.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("transactions"),
+                  F.count("supplier").alias("suppliers"),
+                  F.sum("s").alias("s"), F.coalesce(F.sum("k"), F.lit(0)).alias("k"))
     return agg.select("transactions", "suppliers",
                       billions("s", 2).alias("total_spend_bn"),
                       round_half_up(exact_mean("s", "k"), 0).alias("avg_transaction"))
@@ -219,15 +226,23 @@ def fiscal_year_summary(clean: DataFrame) -> DataFrame:
 
 
 def supplier_profile(clean: DataFrame) -> DataFrame:
-    """Per supplier: first and last payment, active months, lines, spend and types seen."""
+    """Per supplier: first and last payment, active months, lines, spend and types seen.
+
+    Rows are first reduced per supplier and month, so active months are a
+    count of groups; types seen per supplier are a handful of spellings.
+    """
     rows = clean.where(F.col("supplier").isNotNull())
-    return rows.groupBy("supplier").agg(
-        F.min("payment_date").alias("first_payment"),
-        F.max("payment_date").alias("last_payment"),
-        F.count_distinct("payment_month").alias("active_months"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("amount").alias("spend"),
-        F.array_sort(F.collect_set("supplier_type")).alias("supplier_types"))
+    per_month = rows.groupBy("supplier", "payment_month").agg(
+        F.min("payment_date").alias("first"), F.max("payment_date").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"),
+        F.collect_set("supplier_type").alias("types"))
+    return per_month.groupBy("supplier").agg(
+        F.min("first").alias("first_payment"),
+        F.max("last").alias("last_payment"),
+        F.count("payment_month").alias("active_months"),
+        F.sum("n").cast("bigint").alias("lines"),
+        F.sum("s").alias("spend"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("supplier_types"))
 
 
 def new_suppliers_by_month(clean: DataFrame) -> DataFrame:

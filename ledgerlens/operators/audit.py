@@ -46,10 +46,15 @@ def duplicate_summary(df: DataFrame, columns: Sequence[str] = SEVEN_COLUMN_KEY)
 
 def split_payment_numbers(df: DataFrame, id_col: str = "transaction_number",
                           value_col: str = "amount") -> DataFrame:
-    """Transaction numbers (NULL is a group) with two or more distinct values."""
-    return (df.groupBy(id_col)
-              .agg(F.count_distinct(value_col).alias("distinct_amounts"))
-              .where(F.col("distinct_amounts") > 1))
+    """Transaction numbers (NULL is a group) with two or more distinct values.
+
+    Rows are first reduced to distinct (number, value) pairs, so a number
+    repeated on many lines is combined on every task before the shuffle.
+    """
+    pairs = df.select(id_col, value_col).distinct()
+    return (pairs.groupBy(id_col)
+                 .agg(F.count(value_col).alias("distinct_amounts"))
+                 .where(F.col("distinct_amounts") > 1))
 
 
 def split_payments(df: DataFrame, id_col: str = "transaction_number",
@@ -60,13 +65,18 @@ def split_payments(df: DataFrame, id_col: str = "transaction_number",
 
 
 def split_payment_detail(clean: DataFrame) -> DataFrame:
-    """Each split payment with its lines, distinct amounts and exact total."""
-    return (clean.where(F.col("transaction_number").isNotNull())
-                 .groupBy("transaction_number")
-                 .agg(F.count(F.lit(1)).alias("lines"),
-                      F.count_distinct("amount").alias("distinct_amounts"),
-                      F.sum("amount").alias("total"))
-                 .where(F.col("distinct_amounts") >= 2))
+    """Each split payment with its lines, distinct amounts and exact total.
+
+    Lines are first counted per (number, amount), then per number.
+    """
+    per_amount = (clean.where(F.col("transaction_number").isNotNull())
+                       .groupBy("transaction_number", "amount")
+                       .agg(F.count(F.lit(1)).alias("n")))
+    return (per_amount.groupBy("transaction_number")
+                      .agg(F.sum("n").cast("bigint").alias("lines"),
+                           F.count("amount").alias("distinct_amounts"),
+                           F.sum(F.col("amount") * F.col("n")).alias("total"))
+                      .where(F.col("distinct_amounts") >= 2))
 
 
 def amount_sanity(df: DataFrame) -> DataFrame:
@@ -113,9 +123,12 @@ def reconcile(raw: DataFrame, typed: DataFrame, clean: DataFrame) -> DataFrame:
     surplus = copy_groups(typed).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))
                                      .cast("bigint").alias("v"))
     typed_rows = typed.agg(F.count(F.lit(1)).alias("v"))
-    clean_stats = clean.agg(F.count(F.lit(1)).alias("rows"),
-                            F.count_distinct("supplier").alias("suppliers"),
-                            F.count_if(F.col("amount") <= 0).alias("non_positive"))
+    clean_stats = (clean.groupBy("supplier")
+                        .agg(F.count(F.lit(1)).alias("n"),
+                             F.count_if(F.col("amount") <= 0).alias("np"))
+                        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                             F.count("supplier").alias("suppliers"),
+                             F.coalesce(F.sum("np"), F.lit(0)).alias("non_positive")))
     typed_suppliers = typed.agg(F.count_distinct("supplier").alias("v"))
     unreadable = raw.agg(F.count_if(amount_fault("amount")).alias("v"))
     one = (typed_rows.select(F.col("v").alias("typed_rows"))

@@ -132,11 +132,15 @@ def text_hygiene(raw: DataFrame, columns: Sequence[str] = TEXT_PROFILE_COLUMNS)
 
 
 def name_variants(raw: DataFrame, column: str = "supplier") -> DataFrame:
-    """Normalised names reached from two or more distinct raw spellings."""
-    return (raw.where(F.col(column).isNotNull())
-               .groupBy(normalize_name(column).alias(column))
-               .agg(F.count_distinct(column).alias("spellings"),
-                    F.count(F.lit(1)).alias("lines"))
-               .where(F.col("spellings") >= 2))
+    """Normalised names reached from two or more distinct raw spellings.
+
+    Lines are first counted per raw spelling, then spellings per name.
+    """
+    per_spelling = (raw.where(F.col(column).isNotNull())
+                       .groupBy(column).agg(F.count(F.lit(1)).alias("n")))
+    return (per_spelling.groupBy(normalize_name(column).alias(column))
+                        .agg(F.count(F.lit(1)).alias("spellings"),
+                             F.sum("n").cast("bigint").alias("lines"))
+                        .where(F.col("spellings") >= 2))
 
 

@@ -36,11 +36,12 @@ def _files(spark, folder):
 
 def publisher_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, suppliers, total and mean amount per publishing body."""
-    pl = publisher_lines(spark, folder)
-    agg = pl.groupBy("publisher_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("supplier").alias("suppliers"),
-        F.sum("amount").cast("decimal(28,2)").alias("total_spend"),
-        F.count("amount").alias("k"))
+    per_supplier = publisher_lines(spark, folder).groupBy("publisher_id", "supplier").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.count("amount").alias("k"))
+    agg = per_supplier.groupBy("publisher_id").agg(
+        F.sum("n").cast("bigint").alias("lines"), F.count("supplier").alias("suppliers"),
+        F.sum("s").cast("decimal(28,2)").alias("total_spend"),
+        F.sum("k").alias("k"))
     return agg.select("publisher_id", "lines", "suppliers", "total_spend",
                       mean_double("total_spend", "k").alias("avg_amount"))
 
@@ -74,11 +75,13 @@ FROM r GROUP BY publisher_id""", PUBLISHER_LINES_SQL)
 def cross_publisher_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers paid by two or more publishers, with lines and spend."""
     pl = publisher_lines(spark, folder).where(F.col("supplier").isNotNull())
-    return (pl.groupBy("supplier")
-              .agg(F.count_distinct("publisher_id").alias("publishers"),
-                   F.count(F.lit(1)).alias("lines"),
-                   F.sum("amount").cast("decimal(28,2)").alias("spend"))
-              .where(F.col("publishers") >= 2))
+    per_pair = pl.groupBy("supplier", "publisher_id").agg(F.count(F.lit(1)).alias("n"),
+                                                         F.sum("amount").alias("s"))
+    return (per_pair.groupBy("supplier")
+                    .agg(F.count(F.lit(1)).alias("publishers"),
+                         F.sum("n").cast("bigint").alias("lines"),
+                         F.sum("s").cast("decimal(28,2)").alias("spend"))
+                    .where(F.col("publishers") >= 2))
 
 
 CROSS_PUBLISHER_SUPPLIERS_SQL = with_ledger("""
@@ -278,12 +281,14 @@ def publisher_kind_spend(spark: SparkSession, folder: str) -> DataFrame:
     """
     pl = publisher_lines(spark, folder)
     kinds = read_table(spark, folder, "publishers").select("publisher_id", "publisher_kind")
-    per_kind = (pl.join(kinds, "publisher_id")
-                  .groupBy("publisher_kind")
-                  .agg(F.count_distinct("publisher_id").alias("publishers"),
-                       F.count(F.lit(1)).alias("lines"),
-                       F.count_distinct("supplier").alias("suppliers"),
-                       F.sum("amount").cast("decimal(28,2)").alias("spend")))
+    per_pair = (pl.groupBy("publisher_id", "supplier")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+                  .join(kinds, "publisher_id"))
+    per_kind = (per_pair.groupBy("publisher_kind")
+                        .agg(F.count_distinct("publisher_id").alias("publishers"),
+                             F.sum("n").cast("bigint").alias("lines"),
+                             F.count_distinct("supplier").alias("suppliers"),
+                             F.sum("s").cast("decimal(28,2)").alias("spend")))
     grand = per_kind.agg(F.sum("spend").alias("grand"))
     return per_kind.crossJoin(grand).select(
         "publisher_kind", "publishers", "lines", "suppliers", "spend",

@@ -53,3 +53,11 @@ def test_null_profile_is_one_pass(spark, sf_small):
 def test_partial_aggregation_before_every_supplier_shuffle(spark, sf_small):
     text = plan(reports.top_suppliers(spark, sf_small))
     assert "partial_sum" in text
+
+
+@pytest.mark.parametrize("job", [reports.headline_kpis, publishing.publisher_kpis,
+                                 publishing.cross_publisher_suppliers,
+                                 reports.split_payment_detail, profiles.reconcile_checks])
+def test_distinct_counts_do_not_duplicate_rows(spark, sf_small, job):
+    final = plan(job(spark, sf_small)).split("Initial Plan")[0]
+    assert "Expand" not in final
