@@ -129,3 +129,27 @@ def test_linear_forecast_matches_numpy(spark):
         xf = x[-1] + r.horizon
         assert abs(r.forecast_spend - (a + b * xf)) < 0.01
     assert [r.forecast_month for r in got] == [dt.date(2024, 7, 1), dt.date(2024, 8, 1)]
+
+
+def test_sketches_on_built_rows_with_odd_values(spark):
+    # Made-up lines: one month holds most rows, NULL keys and NULL values appear.
+    rows = ([(dt.date(2024, 1, 1), f"S{i % 700}", Decimal(i % 997)) for i in range(20000)]
+            + [(dt.date(2024, 2, 1), f"S{i % 13}", None) for i in range(300)]
+            + [(None, "X", Decimal(5)), (dt.date(2024, 2, 1), None, Decimal(7))])
+    df = spark.createDataFrame(rows, "payment_month date, supplier string, amount decimal(18,2)")
+    est = {r.payment_month: r.s for r in
+           estimates.approx_distinct_by(df, "payment_month", "supplier", "s").collect()}
+    assert set(est) == {dt.date(2024, 1, 1), dt.date(2024, 2, 1)}
+    assert abs(est[dt.date(2024, 1, 1)] - 700) <= 35 and abs(est[dt.date(2024, 2, 1)] - 13) <= 1
+    df = df.withColumn("kind", F.when(F.col("supplier") == "S1", "a").otherwise("b"))
+    got = {r.kind: r for r in estimates.approx_quantiles(df, "kind", "amount").collect()}
+    for kind, r in got.items():
+        values = sorted(float(x.amount) for x in
+                        df.where((F.col("kind") == kind) & F.col("amount").isNotNull()).collect())
+        n = len(values)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert v in values
+            lo = np.searchsorted(values, v, "left") + 1
+            hi = np.searchsorted(values, v, "right")
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1

@@ -183,3 +183,20 @@ def test_single_file_export_keeps_order(spark, sf_small):
     dates = [r[0] for r in read_export(spark, out, clean.schema).select("payment_date").collect()]
     present = [d for d in dates if d is not None]
     assert present == sorted(present) and dates[len(present):] == [None] * (len(dates) - len(present))
+
+
+def test_quarantine_stream_restarts_without_repeats(spark, sf_small):
+    from ledgerlens.operators.cleaning import quarantine
+
+    lines = read_table(spark, sf_small, "payment_lines")
+    landing = tempfile.mkdtemp(prefix="landing-q-")
+    base = tempfile.mkdtemp(prefix="stream-q-")
+    for i, part in enumerate(lines.randomSplit([0.5, 0.5], seed=5)):
+        part.write.mode("overwrite").parquet(f"{landing}/drop={i}")
+        stream = ls.line_stream(spark, landing, lines.schema)
+        ls.finish(ls.quarantine_stream(stream, f"{base}/good", f"{base}/bad", f"{base}/ck"))
+    good, bad = quarantine(lines)
+    got_bad = spark.read.parquet(f"{base}/bad").drop("batch_id")
+    got_good = spark.read.parquet(f"{base}/good").drop("batch_id")
+    assert got_bad.exceptAll(bad).count() == 0 and bad.exceptAll(got_bad).count() == 0
+    assert got_good.count() == good.count() and got_good.exceptAll(good).count() == 0
