@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_start, parse_payment_date
+from ledgerlens.functions.money import parse_amount
 from ledgerlens.operators.cleaning import TYPED_COLUMNS, typed_columns
 
 
@@ -110,7 +111,7 @@ def lines_of_files(files: DataFrame, lines: DataFrame,
 def file_totals(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: line count and exact total of readable amounts, with the change
     from the previous version of the same publisher-month."""
-    typed = lines.select("source_file", typed_columns()[7])
+    typed = lines.select("source_file", parse_amount("amount").alias("amount"))
     per_file = typed.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"),
                                                 F.sum("amount").alias("total"))
     base = (files.join(per_file.withColumnRenamed("source_file", "file_path"), "file_path", "left")

@@ -7,10 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import mean_double, percent
+from ledgerlens.functions.money import mean_double, parse_amount, percent
 from ledgerlens.operators import analysis, publishing
 from ledgerlens.operators.current import CurrentLedger
-from ledgerlens.operators.cleaning import typed_columns
 from ledgerlens.plans.ledger import (PUBLISHER_LINES_SQL, publisher_lines, raw_lines, raw_table,
                                      sql_amount, sql_date, sql_round_ratio, with_ledger)
 from ledgerlens.session import new_work_dir
@@ -95,7 +94,7 @@ def below_threshold_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines under each publisher's publication threshold, negatives and unreadables."""
     files = _files(spark, folder).select(F.col("file_path").alias("source_file"), "publisher_id")
     pubs = read_table(spark, folder, "publishers").select("publisher_id", "publication_threshold")
-    amount = typed_columns()[7]
+    amount = parse_amount("amount").alias("amount")
     lines = raw_lines(spark, folder).select("source_file", amount)
     joined = lines.join(files, "source_file").join(pubs, "publisher_id")
     return joined.groupBy("publisher_id", "publication_threshold").agg(
