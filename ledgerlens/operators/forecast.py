@@ -45,3 +45,26 @@ def linear_trend_forecast(monthly: DataFrame, key: str, horizon: int = 3,
         key, month.alias("forecast_month"), F.col("horizon").cast("int"),
         F.round(F.col("intercept") + F.col("slope") * xf, 2).alias("forecast_spend"),
         F.col("slope").alias("monthly_trend"), F.col("n").alias("history_months"))
+
+
+def backtest(monthly: DataFrame, key: str, holdout: int = 3,
+             window_months: int = 24) -> DataFrame:
+    """Score :func:`linear_trend_forecast` on each series' last ``holdout`` months.
+
+    The trend is fitted on the months before them, projected over them and
+    compared with the spend actually recorded: absolute error, and error in
+    percent of the actual (NULL when the actual is zero or missing).
+    """
+    m = monthly.where(F.col("spend").isNotNull()).withColumn("x", month_index("payment_month"))
+    last = m.groupBy(key).agg(F.max("x").alias("_x_last"))
+    train = (m.join(last, key).where(F.col("x") <= F.col("_x_last") - holdout)
+              .select(key, "payment_month", "spend"))
+    fc = linear_trend_forecast(train, key, holdout, window_months)
+    actual = monthly.select(key, F.col("payment_month").alias("forecast_month"),
+                            F.col("spend").cast("double").alias("actual_spend"))
+    err = F.col("forecast_spend") - F.col("actual_spend")
+    return (fc.join(actual, [key, "forecast_month"], "left")
+              .select(key, "forecast_month", "horizon", "actual_spend", "forecast_spend",
+                      F.abs(err).alias("abs_error"),
+                      F.when(F.col("actual_spend") != 0,
+                             100 * F.abs(err) / F.abs(F.col("actual_spend"))).alias("pct_error")))

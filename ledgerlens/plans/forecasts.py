@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.forecast import linear_trend_forecast
+from ledgerlens.operators.forecast import backtest, linear_trend_forecast
 from ledgerlens.plans.ledger import publisher_lines
 
 
@@ -19,3 +19,16 @@ def monthly_spend_forecast(spark: SparkSession, folder: str, horizon: int = 3,
     pl = publisher_lines(spark, folder).where(F.col("payment_month").isNotNull())
     monthly = pl.groupBy("publisher_id", "payment_month").agg(F.sum("amount").alias("spend"))
     return linear_trend_forecast(monthly, "publisher_id", horizon, window_months)
+
+
+def forecast_backtest(spark: SparkSession, folder: str, holdout: int = 3,
+                      window_months: int = 24) -> DataFrame:
+    """How well the monthly trend forecast would have done per publisher.
+
+    Each publisher's last ``holdout`` months with spend are held back, the
+    trend is fitted on the months before, and its forecast is set against the
+    spend those months actually recorded.
+    """
+    pl = publisher_lines(spark, folder).where(F.col("payment_month").isNotNull())
+    monthly = pl.groupBy("publisher_id", "payment_month").agg(F.sum("amount").alias("spend"))
+    return backtest(monthly, "publisher_id", holdout, window_months)

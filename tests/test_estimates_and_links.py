@@ -153,3 +153,23 @@ def test_sketches_on_built_rows_with_odd_values(spark):
             lo = np.searchsorted(values, v, "left") + 1
             hi = np.searchsorted(values, v, "right")
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_backtest_matches_numpy(spark):
+    from ledgerlens.operators.forecast import backtest
+
+    months = [dt.date(2022 + (m // 12), m % 12 + 1, 1) for m in range(20)]
+    spend = [Decimal(5000 + 120 * i + (i % 4) * 35) for i in range(20)]
+    rows = [(7, m, s) for m, s in zip(months, spend)] + [(8, months[0], Decimal(10))]
+    df = spark.createDataFrame(rows, "pub int, payment_month date, spend decimal(28,2)")
+    got = {(r.pub, r.horizon): r for r in backtest(df, "pub", holdout=3).collect()}
+    x = np.array([d.year * 12 + d.month - 1 for d in months], dtype=float)
+    y = np.array([float(s) for s in spend])
+    b, a = np.polyfit(x[:17], y[:17], 1)
+    for h in (1, 2, 3):
+        r = got[(7, h)]
+        assert r.forecast_month == months[16 + h]
+        assert abs(r.forecast_spend - (a + b * x[16 + h])) < 0.01
+        assert r.actual_spend == y[16 + h]
+        assert abs(r.abs_error - abs(r.forecast_spend - y[16 + h])) < 1e-6
+    assert not [k for k in got if k[0] == 8]
