@@ -24,10 +24,15 @@ def lines_per_file(lines: DataFrame) -> DataFrame:
     return lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(F.col(ts), F.current_timezone()))
+
+
 def file_lateness(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Days from the end of each file's period to its arrival, with its line count."""
     counts = lines_per_file(lines).withColumnRenamed("source_file", "file_path")
-    days = F.datediff(F.to_date("received_at"), F.add_months("period_month", 1))
+    days = F.datediff(utc_date("received_at"), F.add_months("period_month", 1))
     return (files.join(counts, "file_path", "left")
                  .select("file_id", "publisher_id", "period_month", "version",
                          days.cast("int").alias("days_after_period"),

@@ -200,3 +200,17 @@ def test_quarantine_stream_restarts_without_repeats(spark, sf_small):
     got_good = spark.read.parquet(f"{base}/good").drop("batch_id")
     assert got_bad.exceptAll(bad).count() == 0 and bad.exceptAll(got_bad).count() == 0
     assert got_good.count() == good.count() and got_good.exceptAll(good).count() == 0
+
+
+def test_file_lateness_uses_utc_dates_in_any_session_zone(spark, sf_small):
+    from ledgerlens.operators.publishing import file_lateness
+
+    files = read_table(spark, sf_small, "ledger_files")
+    lines = read_table(spark, sf_small, "payment_lines")
+    utc = {r.file_id: r.days_after_period for r in file_lateness(files, lines).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        far = {r.file_id: r.days_after_period for r in file_lateness(files, lines).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert far == utc
