@@ -214,3 +214,32 @@ def test_file_lateness_uses_utc_dates_in_any_session_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert far == utc
+
+
+def test_ledger_as_of_after_every_arrival_equals_current(spark, sf_small):
+    import datetime as dt
+
+    from ledgerlens.plans.publishing import current_ledger, ledger_as_of
+
+    late = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    a = ledger_as_of(spark, sf_small, late)
+    b = current_ledger(spark, sf_small)
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    early = ledger_as_of(spark, sf_small, dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc))
+    assert 0 < early.count() < a.count()
+
+
+def test_refresh_run_writes_every_report(spark, sf_small):
+    from ledgerlens.plans.ingest import spend_refresh_run
+
+    out = tempfile.mkdtemp(prefix="refresh-")
+    summary = spend_refresh_run(spark, sf_small, out_dir=out).first()
+    assert summary.exported_rows == summary.clean_rows
+    assert summary.removed_rows == summary.raw_rows - summary.clean_rows
+    reports = {os.path.basename(p) for p in glob.glob(f"{out}/reports/*")}
+    assert reports == {"null_profile", "rows_per_file", "uncastable_amounts", "duplicate_keys",
+                       "duplicate_summary", "split_payments", "headline_kpis", "top_suppliers",
+                       "supplier_concentration", "monthly_trend", "expense_type_tiers"}
+    for folder in ("raw", "clean", "export"):
+        assert glob.glob(f"{out}/{folder}/part-*")
