@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import analysis, audit, profiling
 from ledgerlens.operators.cleaning import deduplicate, standardize
+from ledgerlens.operators.ranking import global_row_number
 from ledgerlens.plans.ledger import CLEAN_LEDGER_SQL, raw_lines, raw_table, sql_amount, with_ledger
 from ledgerlens.plans.publishing import RAW_LINE_COLUMNS
 from ledgerlens.plans.profiles import RAW_TEXT_COLUMNS
@@ -16,24 +19,29 @@ from ledgerlens.sources import writers
 from ledgerlens.sources.tables import read_table
 
 FILE_COLUMNS = ("file_id", "publisher_id", "version")
+PLAN_SCHEMA = ("file_id bigint, publisher_id bigint, version int, file_path string, "
+               "received_at timestamp, batch_id bigint")
 
 
 class FileIngest:
     """Append each delivered file's lines to a table exactly once, in arrival order.
 
     The table lives at ``<target>/lines``, one folder per batch; the log of
-    finished files at ``<target>/files_done``. A batch is written first
-    (replacing any partial folder a stopped run left), and its files are
+    finished files at ``<target>/files_done``. Each run finds the files not yet
+    logged in one pass, numbers them in arrival order (received_at, then
+    file_id) and writes that plan partitioned by batch, so a batch reads only
+    its own partition of the plan. A batch's lines are written first
+    (replacing any partial folder a stopped run left) and its files are
     logged only after the write commits. A restart therefore redoes at most
     the unlogged batch, into the same folder, so no file is lost or doubled.
-    Readers see only logged batches. Only the ids of one batch of files are
-    gathered on the driver, never lines.
+    Readers see only logged batches. Only counts reach the driver.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
-        self.lines_path = f"{target.rstrip('/')}/lines"
-        self.log_path = f"{target.rstrip('/')}/files_done"
+        self.target = target.rstrip("/")
+        self.lines_path = f"{self.target}/lines"
+        self.log_path = f"{self.target}/files_done"
 
     def _log(self) -> DataFrame | None:
         try:
@@ -43,28 +51,40 @@ class FileIngest:
                 return None
             raise
 
-    def run(self, files: DataFrame, lines: DataFrame, batch_files: int = 50,
+    def _plan(self, files: DataFrame, batch_files: int) -> tuple[str, int, int]:
+        """Write this run's pending files, numbered into batches; returns
+        (plan path, first batch id, number of batches)."""
+        log = self._log()
+        pending = files.select(*FILE_COLUMNS, "file_path", "received_at")
+        first = 0
+        if log is not None:
+            pending = pending.join(log.select("file_id"), "file_id", "left_anti")
+            first = (log.agg(F.max("batch_id")).first()[0] or -1) + 1
+        numbered = global_row_number(pending, [F.col("received_at"), F.col("file_id")], "_rn")
+        plan = numbered.withColumn(
+            "batch_id", (F.lit(first) + F.floor((F.col("_rn") - 1) / batch_files)).cast("bigint"))
+        path = f"{self.target}/plans/run-{uuid.uuid4().hex[:12]}"
+        plan.drop("_rn").write.partitionBy("batch_id").parquet(path)
+        total = self.spark.read.schema(PLAN_SCHEMA).parquet(path).count()
+        return path, first, -(-total // batch_files)
+
+    def run(self, files: DataFrame, lines: DataFrame, batch_files: int = 500,
             max_batches: int | None = None) -> int:
         """Ingest pending files in batches of ``batch_files``; returns batches written."""
-        written = 0
-        while max_batches is None or written < max_batches:
-            log = self._log()
-            pending = files if log is None else files.join(log.select("file_id"), "file_id",
-                                                           "left_anti")
-            batch = (pending.orderBy("received_at", "file_id").limit(batch_files)
-                            .select(*FILE_COLUMNS, "file_path").collect())
-            if not batch:
-                break
-            batch_id = 0 if log is None else (log.agg(F.max("batch_id")).first()[0] or 0) + 1
-            chosen = self.spark.createDataFrame(
-                batch, "file_id bigint, publisher_id bigint, version int, file_path string")
+        path, first, batches = self._plan(files, batch_files)
+        if max_batches is not None:
+            batches = min(batches, max_batches)
+        for batch_id in range(first, first + batches):
+            chosen = (self.spark.read.schema(PLAN_SCHEMA).parquet(path)
+                          .where(F.col("batch_id") == batch_id)
+                          .select(*FILE_COLUMNS, "file_path"))
+            # A batch holds at most batch_files files, so broadcasting it is bounded.
             out = (lines.join(F.broadcast(chosen), lines["source_file"] == chosen["file_path"])
                         .select(*FILE_COLUMNS, *[lines[c] for c in RAW_LINE_COLUMNS]))
             out.write.mode("overwrite").parquet(f"{self.lines_path}/batch_id={batch_id}")
             (chosen.select("file_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
                    .write.mode("append").parquet(self.log_path))
-            written += 1
-        return written
+        return batches
 
     def table(self, schema: str) -> DataFrame:
         """The ingested lines of logged batches."""

@@ -102,6 +102,7 @@ def test_ingest_survives_stops(spark, sf_small):
         f"{target}/lines/batch_id=2")
     resumed = FileIngest(spark, target)
     resumed.run(files, lines, batch_files=7)
+    assert FileIngest(spark, target).run(files, lines, batch_files=7) == 0
     got = resumed.table(ingested_schema(lines))
     expected = (lines.join(files.withColumnRenamed("file_path", "source_file"), "source_file")
                      .select(*got.columns))
