@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import fiscal_year_label
-from ledgerlens.session import checkpointed
 from ledgerlens.functions.money import (billions, exact_mean, millions,
                                         percent, ratio_double, round_half_up)
+from ledgerlens.operators.ranking import part_offsets, range_parts
 
 
 def group_totals(df: DataFrame, by: Sequence[str] | str, value: str = "amount",
@@ -262,35 +262,21 @@ def ranked_cumulative(totals: DataFrame, key: str, value: str = "spend",
     """Rank every group by ``value`` (descending, NULL last, ties by key) with the
     running share of the total.
 
-    A global running sum without a window over one partition: rows are
-    range-partitioned on the rank order, each partition ranks its own rows,
-    and a small table of per-partition counts and sums (one row per partition)
-    gives every partition its offset.
+    A global running sum without a window over one partition: each range
+    partition ranks and sums its own rows, and per-partition counts and sums
+    give every partition its offsets.
     """
     order = [F.col(value).desc_nulls_last(), F.col(key).asc_nulls_last()]
-    spark = totals.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Materialised once so every later read sees the same partition of each
-    # row, even if a stage is recomputed after an executor is lost.
-    parts = (totals.repartitionByRange(partitions, *order)
-                   .withColumn("_part", F.spark_partition_id()))
-    parts = checkpointed(parts)
+    parts = range_parts(totals, order, partitions)
     w = Window.partitionBy("_part").orderBy(*order)
+    zero = F.lit(Decimal(0))
     local = (parts.withColumn("_rank", F.row_number().over(w))
-                  .withColumn("_running", F.sum(F.coalesce(F.col(value), F.lit(Decimal(0))))
+                  .withColumn("_running", F.sum(F.coalesce(F.col(value), zero))
                               .over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    per_part = parts.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum(value), F.lit(Decimal(0))).alias("_s"))
-    pw = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(pw), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_s").over(pw), F.lit(Decimal(0))).alias("_s_before"),
-        F.sum("_s").over(Window.partitionBy()).alias("_grand"))
+    offsets = part_offsets(parts, {"_n": F.count(F.lit(1)),
+                                   "_s": F.coalesce(F.sum(value), zero)})
     return (local.join(F.broadcast(offsets), "_part")
                  .select(key, value,
                          (F.col("_rank") + F.col("_n_before")).cast("bigint").alias("rank"),
-                         ratio_double(F.col("_running") + F.col("_s_before"), "_grand")
+                         ratio_double(F.col("_running") + F.col("_s_before"), "_s_total")
                          .alias("cumulative_pct")))

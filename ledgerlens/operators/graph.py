@@ -40,8 +40,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                  .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                  .distinct())
     both = checkpointed(both)
-    labels = checkpointed(both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")))
+    labels = checkpointed(both.groupBy("src").agg(F.min("dst").alias("_m"))
+                              .select(F.col("src").alias("node"),
+                                      F.least("src", "_m").alias("label")))
     for _ in range(max_rounds):
         neighbour_min = (both.join(labels.withColumnRenamed("node", "dst")
                                          .withColumnRenamed("label", "nlabel"), "dst")

@@ -1,8 +1,9 @@
-"""A global row number without a one-partition window.
+"""Global ranks and running totals without a one-partition window.
 
-Rows are range-partitioned on the order and materialised; each partition
-numbers its own rows, and a table with one row per partition (its count)
-gives every partition its offset. Only that small table is broadcast.
+Rows are range-partitioned on the order and materialised, so every later read
+sees each row in the same partition. Each partition ranks its own rows; a
+table with one row per partition (its count and sums) gives every partition
+its offsets. Only that small table is broadcast.
 """
 
 from __future__ import annotations
@@ -13,19 +14,33 @@ from pyspark.sql import functions as F
 from ledgerlens.session import checkpointed
 
 
+def range_parts(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``order``, with its partition number in ``_part``."""
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(df.repartitionByRange(partitions, *order)
+                          .withColumn("_part", F.spark_partition_id()))
+
+
+def part_offsets(parts: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Per partition: each measure summed over all earlier partitions
+    (``<name>_before``) and over every partition (``<name>_total``)."""
+    per_part = parts.groupBy("_part").agg(*[m.alias(n) for n, m in measures.items()])
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    return per_part.select(
+        "_part",
+        *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before") for n in measures],
+        *[F.sum(n).over(everything).alias(f"{n}_total") for n in measures])
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... in ``order`` (which must be a total order)."""
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = checkpointed(df.repartitionByRange(partitions, *order)
-                           .withColumn("_part", F.spark_partition_id()))
+    parts = range_parts(df, order, partitions)
     local = parts.withColumn("_local", F.row_number().over(
         Window.partitionBy("_part").orderBy(*order)))
-    counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_before"))
+    offsets = part_offsets(parts, {"_n": F.count(F.lit(1))})
     return (local.join(F.broadcast(offsets), "_part")
-                 .withColumn(name, (F.col("_local") + F.col("_before")).cast("bigint"))
-                 .drop("_part", "_local", "_before"))
+                 .withColumn(name, (F.col("_local") + F.col("_n_before")).cast("bigint"))
+                 .drop("_part", "_local", "_n_before", "_n_total"))
