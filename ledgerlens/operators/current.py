@@ -1,24 +1,30 @@
-"""The current ledger kept as an upserted table: one partition per publisher-month.
+"""The current ledger kept as an upserted table, one entry per publisher-month.
 
 Each arriving batch of files is reduced to the highest version per
-publisher-month; a publisher-month is rewritten only when that version is
+publisher-month; a publisher-month is replaced only when that version is
 higher than the one the table holds, so an older delivery arriving late never
-replaces a newer one. Lines are written with dynamic partition overwrite, so
-only the affected publisher-months are touched. A small table of current
-versions (one row per publisher-month, written as a new snapshot each batch)
-decides what readers see: lines of a superseded version, including those left
-in a partition when the new version is header-only, are never returned.
+replaces a newer one. Storage is append-only: a batch writes the lines of the
+publisher-months it replaces to a fresh attempt folder, partitioned by
+publisher and month, and then a new snapshot of the version table (one row
+per publisher-month: version and the attempt holding its lines). Readers take
+from each publisher-month only the attempt its current version names, so
+superseded lines, lines of a header-only replacement's predecessor and
+attempts a stopped batch left behind are never returned, and nothing is
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.publishing import current_files
 
 KEYS = ("publisher_id", "period_month")
+VERSIONS_SCHEMA = "publisher_id bigint, period_month date, version int, attempt string"
 
 
 class CurrentLedger:
@@ -30,53 +36,62 @@ class CurrentLedger:
         self.versions_root = f"{path.rstrip('/')}/versions"
         self._snapshot = self._latest_snapshot()
 
-    def _latest_snapshot(self) -> int:
-        """The newest committed snapshot of versions on storage (0 when none)."""
+    def _latest_snapshot(self) -> str | None:
+        """The newest committed snapshot of versions on storage.
+
+        Snapshot names are a zero-padded sequence number and a random suffix,
+        so the newest sorts last and a folder a stopped write left half done
+        (it holds no committed rows) is never taken or reused.
+        """
         try:
-            snaps = (self.spark.read.schema(
-                         "publisher_id bigint, period_month date, version int, snapshot int")
+            snaps = (self.spark.read.schema(VERSIONS_SCHEMA + ", snapshot string")
                      .parquet(self.versions_root))
-            return snaps.agg(F.max("snapshot")).first()[0] or 0
+            return snaps.agg(F.max("snapshot")).first()[0]
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc):
-                return 0
+                return None
             raise
 
     def _versions(self) -> DataFrame | None:
-        if self._snapshot == 0:
+        if self._snapshot is None:
             return None
-        return (self.spark.read.schema("publisher_id bigint, period_month date, version int")
+        return (self.spark.read.schema(VERSIONS_SCHEMA)
                     .parquet(f"{self.versions_root}/snapshot={self._snapshot}"))
 
     def apply(self, files: DataFrame, lines: DataFrame) -> None:
         """Upsert one batch of delivered files (manifest rows) and their lines."""
+        attempt = uuid.uuid4().hex
         incoming = current_files(files).select(*KEYS, "version", "file_path")
         known = self._versions()
         if known is None:
             winners = incoming
-            merged = incoming.select(*KEYS, "version")
         else:
-            old = known.withColumnRenamed("version", "held")
-            winners = (incoming.join(old, list(KEYS), "left")
+            held = known.select(*KEYS, F.col("version").alias("held"))
+            winners = (incoming.join(held, list(KEYS), "left")
                                .where(F.col("held").isNull() | (F.col("version") > F.col("held")))
                                .drop("held"))
-            merged = (known.unionByName(incoming.select(*KEYS, "version"))
-                           .groupBy(*KEYS).agg(F.max("version").alias("version")))
         new_lines = (winners.select(F.col("file_path").alias("source_file"), *KEYS, "version")
                             .join(lines, "source_file"))
         # Clustered by publisher-month so each partition is written by one task
         # as one file; a publisher-month is one delivered file's lines.
-        (new_lines.repartition(*KEYS).write.mode("overwrite")
-                  .option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(*KEYS).parquet(self.lines_path))
-        self._snapshot += 1
-        merged.write.mode("overwrite").parquet(f"{self.versions_root}/snapshot={self._snapshot}")
+        (new_lines.repartition(*KEYS).write.mode("errorifexists")
+                  .partitionBy(*KEYS).parquet(f"{self.lines_path}/attempt={attempt}"))
+        replaced = winners.select(*KEYS, "version", F.lit(attempt).alias("attempt"))
+        if known is None:
+            merged = replaced
+        else:
+            merged = known.join(replaced.select(*KEYS), list(KEYS), "left_anti").unionByName(replaced)
+        number = 1 if self._snapshot is None else int(self._snapshot.split("-")[0]) + 1
+        name = f"{number:012d}-{attempt[:8]}"
+        merged.write.mode("errorifexists").parquet(f"{self.versions_root}/snapshot={name}")
+        self._snapshot = name
 
     def table(self, line_schema: str) -> DataFrame:
         """Lines of the current version of every publisher-month."""
         known = self._versions()
-        schema = f"{line_schema}, version int, publisher_id bigint, period_month date"
+        schema = (f"{line_schema}, version int, attempt string, publisher_id bigint, "
+                  "period_month date")
         if known is None:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).drop("attempt")
         stored = self.spark.read.schema(schema).parquet(self.lines_path)
-        return stored.join(known, [*KEYS, "version"], "left_semi")
+        return stored.join(known, [*KEYS, "version", "attempt"], "left_semi").drop("attempt")

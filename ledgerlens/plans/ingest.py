@@ -19,6 +19,7 @@ from ledgerlens.sources import writers
 from ledgerlens.sources.tables import read_table
 
 FILE_COLUMNS = ("file_id", "publisher_id", "version")
+LOG_SCHEMA = "file_id bigint, batch_id bigint, attempt string"
 PLAN_SCHEMA = ("file_id bigint, publisher_id bigint, version int, file_path string, "
                "received_at timestamp, batch_id bigint")
 
@@ -26,15 +27,16 @@ PLAN_SCHEMA = ("file_id bigint, publisher_id bigint, version int, file_path stri
 class FileIngest:
     """Append each delivered file's lines to a table exactly once, in arrival order.
 
-    The table lives at ``<target>/lines``, one folder per batch; the log of
-    finished files at ``<target>/files_done``. Each run finds the files not yet
-    logged in one pass, numbers them in arrival order (received_at, then
-    file_id) and writes that plan partitioned by batch, so a batch reads only
-    its own partition of the plan. A batch's lines are written first
-    (replacing any partial folder a stopped run left) and its files are
-    logged only after the write commits. A restart therefore redoes at most
-    the unlogged batch, into the same folder, so no file is lost or doubled.
-    Readers see only logged batches. Only counts reach the driver.
+    The table lives at ``<target>/lines``, one new folder per batch attempt;
+    the log of finished files, with the attempt that holds their lines, at
+    ``<target>/files_done``. Each run finds the files not yet logged in one
+    pass, numbers them in arrival order (received_at, then file_id) and
+    writes that plan partitioned by batch, so a batch reads only its own
+    partition of the plan. A batch's lines are written to a fresh attempt
+    folder first, and its files are logged only after that write commits.
+    A stop between the two leaves an attempt nobody reads; the restart plans
+    those files again and writes a new attempt. Nothing is ever overwritten or
+    deleted, and no file is lost or doubled. Only counts reach the driver.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -45,7 +47,7 @@ class FileIngest:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("file_id bigint, batch_id bigint").parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc):
                 return None
@@ -81,20 +83,22 @@ class FileIngest:
             # A batch holds at most batch_files files, so broadcasting it is bounded.
             out = (lines.join(F.broadcast(chosen), lines["source_file"] == chosen["file_path"])
                         .select(*FILE_COLUMNS, *[lines[c] for c in RAW_LINE_COLUMNS]))
-            out.write.mode("overwrite").parquet(f"{self.lines_path}/batch_id={batch_id}")
-            (chosen.select("file_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            attempt = uuid.uuid4().hex
+            out.write.mode("errorifexists").parquet(f"{self.lines_path}/attempt={attempt}")
+            (chosen.select("file_id", F.lit(batch_id).cast("bigint").alias("batch_id"),
+                           F.lit(attempt).alias("attempt"))
                    .write.mode("append").parquet(self.log_path))
         return batches
 
     def table(self, schema: str) -> DataFrame:
-        """The ingested lines of logged batches."""
+        """The ingested lines of logged attempts."""
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], schema)
-        done = log.select("batch_id").distinct()
-        return (self.spark.read.schema(schema + ", batch_id bigint").parquet(self.lines_path)
-                    .join(F.broadcast(done), "batch_id", "left_semi")
-                    .drop("batch_id"))
+        done = log.select("attempt").distinct()
+        return (self.spark.read.schema(schema + ", attempt string").parquet(self.lines_path)
+                    .join(done, "attempt", "left_semi")
+                    .drop("attempt"))
 
 
 def ingested_schema(lines: DataFrame) -> str:

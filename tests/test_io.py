@@ -94,12 +94,12 @@ def test_ingest_survives_stops(spark, sf_small):
     target = tempfile.mkdtemp(prefix="ingest-")
     job = FileIngest(spark, target)
     assert job.run(files, lines, batch_files=5, max_batches=2) == 2
-    # A stopped batch: its folder was written but its files were never logged.
+    # A stopped batch: its lines were written but its files were never logged.
     files.orderBy("received_at", "file_id").limit(99).join(
         lines.withColumnRenamed("source_file", "file_path"), "file_path").limit(7).select(
         "file_id", "publisher_id", "version", F.col("file_path").alias("source_file"),
-        *[c for c in lines.columns if c != "source_file"]).write.mode("overwrite").parquet(
-        f"{target}/lines/batch_id=2")
+        *[c for c in lines.columns if c != "source_file"]).write.parquet(
+        f"{target}/lines/attempt=stopped")
     resumed = FileIngest(spark, target)
     resumed.run(files, lines, batch_files=7)
     assert FileIngest(spark, target).run(files, lines, batch_files=7) == 0
