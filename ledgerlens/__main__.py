@@ -45,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding the ledger's Parquet tables")
     run.add_argument("--output", help="write the result here instead of showing it")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    run.add_argument("--replace", action="store_true",
+                     help="replace what is at --output (by default an existing output is an error)")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     run.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job outputs")
@@ -65,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = registry[args.job](spark, args.folder)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("overwrite" if args.replace else "errorifexists")
         if args.format == "csv":
             writer.option("header", True).option("escape", '"').csv(args.output)
         else:

@@ -75,9 +75,10 @@ def streaming_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     base = new_work_dir(spark, "stream-quarantine")
     ls.finish(ls.quarantine_stream(stream, f"{base}/typed",
                                    f"{base}/quarantine", f"{base}/checkpoint"))
-    return spark.read.schema(
+    return ls.committed_batches(
+        spark, f"{base}/quarantine",
         "source_file string, line_no int, raw_amount string, raw_payment_date string, "
-        "reason string, batch_id bigint").parquet(f"{base}/quarantine").drop("batch_id")
+        "reason string").drop("batch_id")
 
 
 # What each stream holds once every landed line is processed.

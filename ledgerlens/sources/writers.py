@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.cleaning import TYPED_COLUMNS
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once as Parquet (replacing what was there) and read it back.
+def stage(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` once as Parquet and read it back.
 
     Later queries read the fixed, columnar copy instead of recomputing the
-    input, and the copy's lineage starts at the files.
+    input, and the copy's lineage starts at the files. An existing ``path``
+    is an error unless the caller passes ``mode="overwrite"``.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -24,15 +25,17 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_by_month(clean: DataFrame, path: str, month_col: str = "payment_month") -> DataFrame:
-    """Write a table partitioned by month, replacing any earlier run, and read it back.
+def write_by_month(clean: DataFrame, path: str, month_col: str = "payment_month",
+                   mode: str = "errorifexists") -> DataFrame:
+    """Write a table partitioned by month and read it back.
 
     Each month's rows land in their own folder (NULL months in Spark's
     default-partition folder), so a report on some months reads only those.
     Rows are clustered by month before the write, so each task writes few
-    files.
+    files. ``mode="overwrite"`` replaces an earlier run's table at ``path``
+    rather than adding to it; by default an existing ``path`` is an error.
     """
-    (clean.repartition(month_col).write.mode("overwrite")
+    (clean.repartition(month_col).write.mode(mode)
           .partitionBy(month_col).parquet(path))
     back = clean.sparkSession.read.schema(clean.schema).parquet(path)
     return back.select(*clean.columns)
@@ -47,20 +50,21 @@ CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str, order_by: str = "payment_date",
-               single_file: bool = False) -> int:
+               single_file: bool = False, mode: str = "errorifexists") -> int:
     """Write ``df`` as CSV with a header, sorted by ``order_by`` (NULL last).
 
     Spark range-partitions the sort, so the part files, read in name order,
     are in order; ``single_file`` gathers them into one file for tools that
     need one. Amounts are written as plain decimals. Returns the number of
-    rows written, counted while writing.
+    rows written, counted while writing. An existing ``path`` is an error
+    unless the caller passes ``mode="overwrite"``.
     """
     obs = Observation("export")
     out = df.orderBy(F.col(order_by).asc_nulls_last())
     if single_file:
         out = out.coalesce(1)
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode(mode)
     for k, v in CSV_OPTIONS.items():
         if k != "multiLine":
             writer = writer.option(k, v)

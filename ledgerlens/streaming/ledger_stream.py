@@ -3,13 +3,17 @@ and quarantine.
 
 Every job reads new Parquet files of raw lines as they land, keeps progress
 and state in a checkpoint folder on shared storage, and writes to sinks that
-make each micro-batch idempotent: the file sink's own commit log, or a folder
-per batch id that a retried batch replaces. A stop at any point and a restart
-from the same checkpoint therefore neither lose nor repeat a row.
+make each micro-batch idempotent without overwriting anything: the file
+sink's own commit log, or, for batch-wise sinks, a new attempt folder under
+the batch id, of which readers take one committed attempt per batch (a
+replayed batch holds the same rows). A stop at any point and a restart from
+the same checkpoint therefore neither lose nor repeat a row.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,13 +67,29 @@ def ingest_lines(stream: DataFrame, sink: str, checkpoint: str,
     return q.start()
 
 
+def _attempt_path(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def _write_batch(path: str):
-    """A foreachBatch writer that puts each batch in its own folder, replaced on retry."""
+    """A foreachBatch writer that puts each batch attempt in a new folder."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        df.write.mode("errorifexists").parquet(_attempt_path(path, batch_id))
     return write
 
 
+def committed_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a batch-wise sink, one committed attempt per batch, with ``batch_id``.
+
+    Only attempts whose write committed hold data files, and attempts of one
+    batch hold the same rows, so the least attempt of each batch is taken.
+    """
+    rows = spark.read.schema(schema + ", batch_id bigint, attempt string").parquet(path)
+    chosen = (rows.select("batch_id", "attempt").distinct()
+                  .groupBy("batch_id").agg(F.min("attempt").alias("attempt")))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def running_totals(stream: DataFrame, key: str, sink: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Lines and exact spend per ``key`` of the typed stream, kept up to date.
@@ -90,7 +110,7 @@ def running_totals(stream: DataFrame, key: str, sink: str, checkpoint: str,
 
 def latest_totals(spark: SparkSession, sink: str, key: str, schema: str) -> DataFrame:
     """The current value of every key: its row from the latest batch that updated it."""
-    updates = spark.read.schema(schema + ", batch_id bigint").parquet(sink)
+    updates = committed_batches(spark, sink, schema)
     w = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
     return (updates.withColumn("_rn", F.row_number().over(w))
                    .where(F.col("_rn") == 1).drop("_rn", "batch_id"))
@@ -114,17 +134,17 @@ def quarantine_stream(stream: DataFrame, good_sink: str, bad_sink: str, checkpoi
                       available_now: bool = True) -> StreamingQuery:
     """Route lines with an unreadable amount or date to a quarantine, good lines on.
 
-    Both outputs of a batch go to that batch's own folders, which a retried
-    batch replaces, so a restart repeats nothing.
+    Both outputs of a batch go to a new attempt folder under the batch id;
+    read them with :func:`committed_batches`, so a replayed batch counts once.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         tagged = with_fault_reason(df)
         (tagged.where(F.col("reason").isNull()).select(*typed_columns())
-               .write.mode("overwrite").parquet(f"{good_sink}/batch_id={batch_id}"))
+               .write.mode("errorifexists").parquet(_attempt_path(good_sink, batch_id)))
         (tagged.where(F.col("reason").isNotNull())
                .select("source_file", "line_no", F.col("amount").alias("raw_amount"),
                        F.col("payment_date").alias("raw_payment_date"), "reason")
-               .write.mode("overwrite").parquet(f"{bad_sink}/batch_id={batch_id}"))
+               .write.mode("errorifexists").parquet(_attempt_path(bad_sink, batch_id)))
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q
     return q.start()

@@ -80,7 +80,7 @@ def test_month_table_replaces_on_rerun(spark, sf_small):
     clean = _clean_sample(spark, sf_small)
     path = tempfile.mkdtemp(prefix="by-month-") + "/t"
     write_by_month(clean, path)
-    back = write_by_month(clean, path)
+    back = write_by_month(clean, path, mode="overwrite")
     assert back.count() == clean.count()
     assert back.exceptAll(clean).count() == 0
     assert back.columns == list(TYPED_COLUMNS)
@@ -197,8 +197,11 @@ def test_quarantine_stream_restarts_without_repeats(spark, sf_small):
         stream = ls.line_stream(spark, landing, lines.schema)
         ls.finish(ls.quarantine_stream(stream, f"{base}/good", f"{base}/bad", f"{base}/ck"))
     good, bad = quarantine(lines)
-    got_bad = spark.read.parquet(f"{base}/bad").drop("batch_id")
-    got_good = spark.read.parquet(f"{base}/good").drop("batch_id")
+    bad_schema = ("source_file string, line_no int, raw_amount string, "
+                  "raw_payment_date string, reason string")
+    got_bad = ls.committed_batches(spark, f"{base}/bad", bad_schema).drop("batch_id")
+    good_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in good.schema.fields)
+    got_good = ls.committed_batches(spark, f"{base}/good", good_schema).drop("batch_id")
     assert got_bad.exceptAll(bad).count() == 0 and bad.exceptAll(got_bad).count() == 0
     assert got_good.count() == good.count() and got_good.exceptAll(good).count() == 0
 
@@ -244,3 +247,14 @@ def test_refresh_run_writes_every_report(spark, sf_small):
                        "supplier_concentration", "monthly_trend", "expense_type_tiers"}
     for folder in ("raw", "clean", "export"):
         assert glob.glob(f"{out}/{folder}/part-*")
+
+
+def test_replayed_stream_batch_counts_once(spark):
+    path = tempfile.mkdtemp(prefix="attempts-") + "/sink"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    rows.write.parquet(f"{path}/batch_id=0/attempt=aaa")
+    rows.write.parquet(f"{path}/batch_id=0/attempt=bbb")
+    rows.limit(1).write.parquet(f"{path}/batch_id=1/attempt=ccc")
+    got = ls.committed_batches(spark, path, "k string, v int")
+    assert sorted((r.batch_id, r.k, r.v) for r in got.collect()) == \
+        [(0, "a", 1), (0, "b", 2), (1, "a", 1)]
