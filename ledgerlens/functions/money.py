@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import _col, trim_spaces
 
 MONEY_TYPE = "decimal(18,2)"
-SUM_TYPE = "decimal(28,2)"
 # Characters removed wherever they occur before an amount is read: the
 # thousands separator and the pound sign.
 AMOUNT_STRIP = ",£"

@@ -16,11 +16,6 @@ TYPED_COLUMNS = (
     "payment_date", "payment_month", "supplier", "expense_type", "expense_area",
     "supplier_type", "supplier_post_code", "amount", "transaction_number", "description",
 )
-# The raw text columns the typed ledger is made from.
-RAW_SOURCE_COLUMNS = (
-    "payment_date", "supplier", "expense_type", "expense_area", "supplier_type",
-    "supplier_post_code", "amount", "transaction_number", "description",
-)
 
 
 def typed_columns(raw_date: Column | str = "payment_date",

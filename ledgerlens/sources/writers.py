@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cleaning import TYPED_COLUMNS
 
 
 def stage(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -78,7 +77,3 @@ def read_export(spark, path: str, schema) -> DataFrame:
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
     return reader.csv(path)
-
-
-def typed_schema(df: DataFrame):
-    return df.select(*TYPED_COLUMNS).schema
