@@ -125,9 +125,11 @@ INCREMENTAL_FILE_INGEST_SQL = (
 def spend_refresh_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load, profile, clean, audit, report and export in one call.
 
-    Writes under ``out_dir`` (a fresh shared folder by default): the staged raw
-    table, the profiling and audit reports, the clean table, the five KPI
-    reports and the CSV export. Returns a one-row summary of the run.
+    Writes under ``out_dir`` (a fresh shared folder by default; a given folder
+    must not hold an earlier run's outputs, which are never replaced): the
+    staged raw table, the profiling and audit reports, the clean table (also
+    published as the ``clean_ledger`` view), the five KPI reports and the CSV
+    export. Returns a one-row summary of the run.
     """
     base = (out_dir or new_work_dir(spark, "refresh-run")).rstrip("/")
     raw = writers.stage(raw_lines(spark, folder), f"{base}/raw")
