@@ -258,3 +258,12 @@ def test_replayed_stream_batch_counts_once(spark):
     got = ls.committed_batches(spark, path, "k string, v int")
     assert sorted((r.batch_id, r.k, r.v) for r in got.collect()) == \
         [(0, "a", 1), (0, "b", 2), (1, "a", 1)]
+
+
+def test_folder_read_strips_byte_order_mark(spark):
+    root = tempfile.mkdtemp(prefix="ledger-bom-")
+    # Made-up file saved with a byte-order mark before its header.
+    _write(f"{root}/m.csv", "Supplier,Amount\r\n\"Zoë, Ltd\",\"1,000\"\r\n", "utf-8-sig")
+    df = read_csv_folder(spark, root, encoding="utf-8-sig")
+    assert [(r.filename, r.supplier, r.amount) for r in df.collect()] == \
+        [("m.csv", "Zoë, Ltd", "1,000")]
