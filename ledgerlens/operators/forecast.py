@@ -1,8 +1,11 @@
-"""Monthly spend forecasts per series, from a least-squares trend.
+"""Monthly spend forecasts per series: a trailing mean or a least-squares trend.
 
-Each series (for example one publisher) is reduced to five sums over its
-months, so fitting costs one grouped aggregate however long the history is;
-the forecast months are a calendar-sized grid joined to the fitted lines.
+Each series (for example one publisher) is reduced to a few sums over its
+recent months, so fitting costs one grouped aggregate however long the
+history is; the forecast months are a calendar-sized grid per series. The
+trailing mean of a full year is the default: monthly spend is lumpy, and in
+rolling back-tests on ledger data it forecast better than a fitted trend,
+which chases single large months.
 """
 
 from __future__ import annotations
@@ -44,27 +47,57 @@ def linear_trend_forecast(monthly: DataFrame, key: str, horizon: int = 3,
     return out.select(
         key, month.alias("forecast_month"), F.col("horizon").cast("int"),
         F.round(F.col("intercept") + F.col("slope") * xf, 2).alias("forecast_spend"),
-        F.col("slope").alias("monthly_trend"), F.col("n").alias("history_months"))
+        F.lit("linear_trend").alias("method"), F.col("n").alias("history_months"))
 
 
-def backtest(monthly: DataFrame, key: str, holdout: int = 3,
-             window_months: int = 24) -> DataFrame:
-    """Score :func:`linear_trend_forecast` on each series' last ``holdout`` months.
+def trailing_mean_forecast(monthly: DataFrame, key: str, horizon: int = 3,
+                           window_months: int = 12) -> DataFrame:
+    """Forecast each of the next ``horizon`` months at the series' mean monthly
+    spend over its last ``window_months`` calendar months (months with spend)."""
+    m = monthly.where(F.col("spend").isNotNull()).withColumn("x", month_index("payment_month"))
+    last = m.groupBy(key).agg(F.max("x").alias("x_last"))
+    recent = m.join(last, key).where(F.col("x") > F.col("x_last") - window_months)
+    level = recent.groupBy(key, "x_last").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("spend").cast("double")).alias("level"))
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
+    out = level.select(key, "x_last", "n", "level", steps)
+    xf = F.col("x_last") + F.col("horizon")
+    month = F.make_date(F.floor(xf / 12).cast("int"), (xf % 12 + 1).cast("int"), F.lit(1))
+    return out.select(
+        key, month.alias("forecast_month"), F.col("horizon").cast("int"),
+        F.round("level", 2).alias("forecast_spend"),
+        F.lit("trailing_mean").alias("method"), F.col("n").alias("history_months"))
+
+
+def forecast(monthly: DataFrame, key: str, horizon: int = 3, method: str = "trailing_mean",
+             window_months: int | None = None) -> DataFrame:
+    """Forecast by ``method``: 'trailing_mean' (default window 12 months) or
+    'linear_trend' (default window 24 months)."""
+    if method == "trailing_mean":
+        return trailing_mean_forecast(monthly, key, horizon, window_months or 12)
+    if method == "linear_trend":
+        return linear_trend_forecast(monthly, key, horizon, window_months or 24)
+    raise ValueError(f"unknown forecast method {method!r}")
+
+
+def backtest(monthly: DataFrame, key: str, holdout: int = 3, method: str = "trailing_mean",
+             window_months: int | None = None) -> DataFrame:
+    """Score :func:`forecast` on each series' last ``holdout`` months.
 
-    The trend is fitted on the months before them, projected over them and
-    compared with the spend actually recorded: absolute error, and error in
-    percent of the actual (NULL when the actual is zero or missing).
+    The forecast is made from the months before them and compared with the
+    spend actually recorded: absolute error, and error in percent of the
+    actual (NULL when the actual is zero or missing).
     """
     m = monthly.where(F.col("spend").isNotNull()).withColumn("x", month_index("payment_month"))
     last = m.groupBy(key).agg(F.max("x").alias("_x_last"))
     train = (m.join(last, key).where(F.col("x") <= F.col("_x_last") - holdout)
               .select(key, "payment_month", "spend"))
-    fc = linear_trend_forecast(train, key, holdout, window_months)
+    fc = forecast(train, key, holdout, method, window_months)
     actual = monthly.select(key, F.col("payment_month").alias("forecast_month"),
                             F.col("spend").cast("double").alias("actual_spend"))
     err = F.col("forecast_spend") - F.col("actual_spend")
     return (fc.join(actual, [key, "forecast_month"], "left")
-              .select(key, "forecast_month", "horizon", "actual_spend", "forecast_spend",
-                      F.abs(err).alias("abs_error"),
+              .select(key, "forecast_month", "horizon", "method", "actual_spend",
+                      "forecast_spend", F.abs(err).alias("abs_error"),
                       F.when(F.col("actual_spend") != 0,
                              100 * F.abs(err) / F.abs(F.col("actual_spend"))).alias("pct_error")))

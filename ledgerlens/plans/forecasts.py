@@ -5,30 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.forecast import backtest, linear_trend_forecast
+from ledgerlens.operators.forecast import backtest, forecast
 from ledgerlens.plans.ledger import publisher_lines
 
 
+def _monthly(spark: SparkSession, folder: str) -> DataFrame:
+    pl = publisher_lines(spark, folder).where(F.col("payment_month").isNotNull())
+    return pl.groupBy("publisher_id", "payment_month").agg(F.sum("amount").alias("spend"))
+
+
 def monthly_spend_forecast(spark: SparkSession, folder: str, horizon: int = 3,
-                           window_months: int = 24) -> DataFrame:
-    """Next ``horizon`` months' spend per publisher from a trend over recent months.
+                           method: str = "trailing_mean",
+                           window_months: int | None = None) -> DataFrame:
+    """Next ``horizon`` months' spend per publisher, for budget smoothing.
 
-    History is each publisher's clean lines by payment month; the trend is a
-    least-squares line over its last ``window_months`` months with spend.
+    History is each publisher's clean lines by payment month. By default each
+    month ahead is forecast at the mean of the last 12 months with spend;
+    ``method='linear_trend'`` fits a least-squares line to the last 24.
     """
-    pl = publisher_lines(spark, folder).where(F.col("payment_month").isNotNull())
-    monthly = pl.groupBy("publisher_id", "payment_month").agg(F.sum("amount").alias("spend"))
-    return linear_trend_forecast(monthly, "publisher_id", horizon, window_months)
+    return forecast(_monthly(spark, folder), "publisher_id", horizon, method, window_months)
 
 
 def forecast_backtest(spark: SparkSession, folder: str, holdout: int = 3,
-                      window_months: int = 24) -> DataFrame:
-    """How well the monthly trend forecast would have done per publisher.
+                      method: str = "trailing_mean",
+                      window_months: int | None = None) -> DataFrame:
+    """How well the monthly forecast would have done per publisher.
 
     Each publisher's last ``holdout`` months with spend are held back, the
-    trend is fitted on the months before, and its forecast is set against the
-    spend those months actually recorded.
+    forecast is made from the months before, and it is set against the spend
+    those months actually recorded.
     """
-    pl = publisher_lines(spark, folder).where(F.col("payment_month").isNotNull())
-    monthly = pl.groupBy("publisher_id", "payment_month").agg(F.sum("amount").alias("spend"))
-    return backtest(monthly, "publisher_id", holdout, window_months)
+    return backtest(_monthly(spark, folder), "publisher_id", holdout, method, window_months)

@@ -162,7 +162,8 @@ def test_backtest_matches_numpy(spark):
     spend = [Decimal(5000 + 120 * i + (i % 4) * 35) for i in range(20)]
     rows = [(7, m, s) for m, s in zip(months, spend)] + [(8, months[0], Decimal(10))]
     df = spark.createDataFrame(rows, "pub int, payment_month date, spend decimal(28,2)")
-    got = {(r.pub, r.horizon): r for r in backtest(df, "pub", holdout=3).collect()}
+    got = {(r.pub, r.horizon): r for r in
+           backtest(df, "pub", holdout=3, method="linear_trend").collect()}
     x = np.array([d.year * 12 + d.month - 1 for d in months], dtype=float)
     y = np.array([float(s) for s in spend])
     b, a = np.polyfit(x[:17], y[:17], 1)
@@ -173,3 +174,18 @@ def test_backtest_matches_numpy(spark):
         assert r.actual_spend == y[16 + h]
         assert abs(r.abs_error - abs(r.forecast_spend - y[16 + h])) < 1e-6
     assert not [k for k in got if k[0] == 8]
+
+
+def test_trailing_mean_forecast_matches_numpy(spark):
+    from ledgerlens.operators.forecast import forecast
+
+    # A gap month (no spend) and a NULL month spend are left out of the mean.
+    months = [dt.date(2023, m, 1) for m in range(1, 13)] + [dt.date(2024, 2, 1)]
+    spend = [Decimal(100 * m) for m in range(1, 13)] + [Decimal(50)]
+    rows = [(1, m, s) for m, s in zip(months, spend)] + [(1, dt.date(2024, 1, 1), None)]
+    df = spark.createDataFrame(rows, "pub int, payment_month date, spend decimal(28,2)")
+    got = forecast(df, "pub", horizon=2).orderBy("horizon").collect()
+    window = [float(s) for m, s in zip(months, spend) if m > dt.date(2023, 2, 1)]
+    assert [r.forecast_month for r in got] == [dt.date(2024, 3, 1), dt.date(2024, 4, 1)]
+    assert all(abs(r.forecast_spend - round(float(np.mean(window)), 2)) < 1e-9 for r in got)
+    assert {r.method for r in got} == {"trailing_mean"} and got[0].history_months == len(window)
