@@ -46,6 +46,7 @@ def test_amounts(spark):
 
 
 def test_names_and_blanks(spark):
+    # Made-up payee names with padding and a no-break space.
     nbsp = " "
     assert one(spark, normalize_name("v"), ["acme", " ACME ", "acme" + nbsp, "A  CME", "crème"]) \
         == ["ACME", "ACME", "ACME", "A  CME", "CRÈME"]
@@ -55,6 +56,7 @@ def test_names_and_blanks(spark):
 
 
 def test_standardize_keeps_rows_and_dedup_keeps_split_payments(spark):
+    # Made-up ledger lines: one payee spelled three ways, a split payment and a copy.
     rows = [
         ("f1", 1, "01/02/2024", "Acme", "Fees ", "Area", "Vendor", "PC1", "1,000", "T1", "a"),
         ("f1", 2, "01/02/2024", " ACME", "Fees", "Area", "Vendor", "PC1", "1000.00", "T1", "a"),

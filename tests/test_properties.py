@@ -14,6 +14,7 @@ RAW = ("source_file string, line_no int, payment_date string, supplier string, "
        "expense_type string, expense_area string, supplier_type string, "
        "supplier_post_code string, amount string, transaction_number string, description string")
 
+# Made-up values for generated ledgers, including blanks and untidy spellings.
 text = st.sampled_from([None, "", " ", "Acme", "acme ", "ACME", "Beta Ltd", "beta  ltd"])
 dates = st.sampled_from([None, "01/02/2024", "2024-02-01", "31/02/2024", "15/03/2024", "TBC"])
 amounts = st.sampled_from([None, "1,000", "1000.00", "£25.50", "-5", "0", "n/a", "12d", "7"])
