@@ -87,11 +87,20 @@ class CurrentLedger:
         self._snapshot = name
 
     def table(self, line_schema: str) -> DataFrame:
-        """Lines of the current version of every publisher-month."""
+        """Lines of the current version of every publisher-month.
+
+        Only the attempt folders the current snapshot names are read (their ids,
+        one per applied batch, are the only thing gathered on the driver), so
+        superseded and abandoned attempts cost nothing to skip.
+        """
         known = self._versions()
         schema = (f"{line_schema}, version int, attempt string, publisher_id bigint, "
                   "period_month date")
         if known is None:
             return self.spark.createDataFrame([], schema).drop("attempt")
-        stored = self.spark.read.schema(schema).parquet(self.lines_path)
+        attempts = [r[0] for r in known.select("attempt").distinct().collect()]
+        if not attempts:
+            return self.spark.createDataFrame([], schema).drop("attempt")
+        stored = (self.spark.read.schema(schema).option("basePath", self.lines_path)
+                      .parquet(*[f"{self.lines_path}/attempt={a}" for a in attempts]))
         return stored.join(known, [*KEYS, "version", "attempt"], "left_semi").drop("attempt")
