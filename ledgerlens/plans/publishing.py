@@ -234,7 +234,8 @@ def period_total_revisions(spark: SparkSession, folder: str) -> DataFrame:
 PERIOD_TOTAL_REVISIONS_SQL = f"""
 WITH t AS (SELECT source_file, count(*) AS n, sum({sql_amount('amount')}) AS total
            FROM payment_lines GROUP BY source_file),
-b AS (SELECT file_id, publisher_id, period_month, version, received_at,
+b AS (SELECT file_id, publisher_id, period_month, version,
+             timezone('UTC', received_at) AS received_at,
              CAST(coalesce(n, 0) AS BIGINT) AS lines, CAST(total AS DECIMAL(28,2)) AS total
       FROM ledger_files LEFT JOIN t ON t.source_file = file_path)
 SELECT b.file_id, b.publisher_id, b.period_month, b.version, b.received_at, b.lines, b.total,
