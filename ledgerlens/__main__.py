@@ -3,6 +3,7 @@
     python -m ledgerlens list
     python -m ledgerlens run top_suppliers /data/ledger --show 20
     python -m ledgerlens run supplier_profile /data/ledger --output /shared/out --format parquet
+    python -m ledgerlens load /data/csv /data/ledger/payment_lines.parquet --encoding latin-1
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerlens.session import build_session
+from ledgerlens.sources.csv_ledger import read_csv_folder
 
 JOB_MODULES = ("reports", "profiles", "publishing", "categories", "estimates", "links",
                "forecasts", "outputs", "ingest", "streams")
@@ -50,8 +52,24 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     run.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job outputs")
+    load = sub.add_parser("load", help="read a folder of ledger CSV files into a raw Parquet table")
+    load.add_argument("csv_folder")
+    load.add_argument("output", help="where to write the raw table (must not exist)")
+    load.add_argument("--glob", default="*.csv", help="file names to read, e.g. '*.csv'")
+    load.add_argument("--encoding", default="latin-1",
+                      help="encoding of every file: latin-1, utf-8, utf-8-sig or windows-1252")
+    load.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     args = parser.parse_args(argv)
 
+    if args.command == "load":
+        existing = SparkSession.getActiveSession()
+        spark = build_session("ledgerlens-load", master=args.master)
+        raw = read_csv_folder(spark, args.csv_folder, args.glob, args.encoding, "source_file",
+                              line_numbers=True)
+        raw.write.mode("errorifexists").parquet(args.output)
+        if existing is None:
+            spark.stop()
+        return 0
     registry = jobs()
     if args.command == "list":
         for name in sorted(registry):

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,7 +80,8 @@ def layout_groups(manifest: DataFrame) -> list[tuple[str, list[str], list[str]]]
 
 
 def read_layout(spark: SparkSession, root: str, encoding: str, header: list[str],
-                paths: list[str], source_col: str = "filename") -> DataFrame:
+                paths: list[str], source_col: str = "filename",
+                positions: bool = False) -> DataFrame:
     """One scan of the files sharing one header layout and encoding."""
     enc = encoding.lower()
     charset = SPARK_CHARSETS.get(enc)
@@ -103,6 +104,9 @@ def read_layout(spark: SparkSession, root: str, encoding: str, header: list[str]
         if enc in _WINDOWS_1252:
             c = F.translate(c, _C1_SRC, _C1_DST)
         cols.append(c.alias(HEADER_COLUMNS[h]))
+    if positions:
+        # A file is never split (multiLine), so its rows keep file order in one task.
+        cols.append(F.monotonically_increasing_id().alias("_pos"))
     return df.select(F.expr(_rel_expr(base)).alias(source_col), *cols)
 
 
@@ -121,24 +125,32 @@ def _rel_expr(base: str) -> str:
 
 
 def read_ledger_csvs(spark: SparkSession, root: str, manifest: DataFrame,
-                     source_col: str = "filename") -> DataFrame:
+                     source_col: str = "filename", line_numbers: bool = False) -> DataFrame:
     """All files of ``manifest`` (file_path relative to ``root``, encoding,
     header) as one raw table tagged with each row's relative path.
 
     Every raw column is present, in table order; a column missing from a
-    file's header is NULL on its rows. Header-only files give no rows.
+    file's header is NULL on its rows. Header-only files give no rows. With
+    ``line_numbers``, ``line_no`` numbers each file's data lines from 1.
     """
+    extra = ["_pos"] if line_numbers else []
     parts = []
     for encoding, header, paths in layout_groups(manifest):
-        df = read_layout(spark, root, encoding, header, paths, source_col)
+        df = read_layout(spark, root, encoding, header, paths, source_col, line_numbers)
         missing = [c for c in RAW_COLUMNS if c not in df.columns]
         parts.append(df.select(source_col, *[c for c in RAW_COLUMNS if c in df.columns],
-                               *[F.lit(None).cast("string").alias(c) for c in missing])
-                       .select(source_col, *RAW_COLUMNS))
+                               *[F.lit(None).cast("string").alias(c) for c in missing], *extra)
+                       .select(source_col, *RAW_COLUMNS, *extra))
     if not parts:
-        schema = ", ".join([f"{source_col} string"] + [f"{c} string" for c in RAW_COLUMNS])
+        cols = [f"{source_col} string"] + (["line_no int"] if line_numbers else [])
+        schema = ", ".join(cols + [f"{c} string" for c in RAW_COLUMNS])
         return spark.createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    raw = reduce(lambda a, b: a.unionByName(b), parts)
+    if not line_numbers:
+        return raw
+    # One file's lines form one group; a file is bounded, whatever the folder's size.
+    number = F.row_number().over(Window.partitionBy(source_col).orderBy("_pos"))
+    return raw.select(source_col, number.cast("int").alias("line_no"), *RAW_COLUMNS)
 
 
 def discover_files(spark: SparkSession, root: str, file_glob: str = "*.csv",
@@ -164,7 +176,8 @@ def discover_files(spark: SparkSession, root: str, file_glob: str = "*.csv",
 
 
 def read_csv_folder(spark: SparkSession, root: str, file_glob: str = "*.csv",
-                    encoding: str = "latin-1", source_col: str = "filename") -> DataFrame:
+                    encoding: str = "latin-1", source_col: str = "filename",
+                    line_numbers: bool = False) -> DataFrame:
     """Every CSV file under ``root`` as one raw table, headers discovered from the files."""
     return read_ledger_csvs(spark, root, discover_files(spark, root, file_glob, encoding),
-                            source_col)
+                            source_col, line_numbers)

@@ -21,3 +21,17 @@ def test_list_and_run(spark, sf_small, capsys):
     out = tempfile.mkdtemp(prefix="cli-") + "/kpis"
     assert main(["run", "headline_kpis", sf_small, "--output", out]) == 0
     assert main(["run", "no_such_job", sf_small]) == 2
+
+
+def test_load_a_csv_folder(spark):
+    import os
+
+    root = tempfile.mkdtemp(prefix="cli-csv-")
+    # Made-up monthly file.
+    with open(os.path.join(root, "jan.csv"), "wb") as fh:
+        fh.write("Supplier,Amount\nAcme Ltd,\"1,000\"\nBeta,\"2\nx\"\n".encode("latin-1"))
+    out = tempfile.mkdtemp(prefix="cli-raw-") + "/payment_lines.parquet"
+    assert main(["load", root, out]) == 0
+    rows = spark.read.parquet(out).orderBy("line_no").collect()
+    assert [(r.source_file, r.line_no, r.supplier, r.amount) for r in rows] == \
+        [("jan.csv", 1, "Acme Ltd", "1,000"), ("jan.csv", 2, "Beta", "2\nx")]
