@@ -1,10 +1,13 @@
 """Connected components of a large, sparse graph with DataFrame joins.
 
-Each round, every node takes the least label among itself and its
-neighbours, then jumps to its label's own label (pointer jumping), which
-halves the length of label chains; rounds stop when no label changes. Labels
-are checkpointed every round, so lineage stays short and a lost executor only
-repeats one round. Only a count of changed labels goes to the driver.
+Edges are rewired by alternating star operations: the large star links every
+greater neighbour of a node to the least node in reach, and the small star does
+the same for the lesser neighbours. Each pair of operations shortens every chain,
+so the number of rounds grows with the logarithm of the longest chain and the
+loop runs until nothing changes. Edges never grow in number, a node's neighbours
+are never gathered in one place, and every round is checkpointed, so a lost
+executor repeats one round at most. Only a row count and a checksum reach Spark's
+driver.
 """
 
 from __future__ import annotations
@@ -31,36 +34,43 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
                  .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's greater neighbours to the least node among it and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_least"))
+    return (both.where(F.col("dst") > F.col("src")).join(least, "src")
+                .select(F.col("dst").alias("src"), F.least("src", "_least").alias("dst"))
+                .distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_least"))
+    moved = (edges.join(least, "src").where(F.col("dst") != F.col("_least"))
+                  .select(F.col("dst").alias("src"), F.col("_least").alias("dst")))
+    return moved.unionByName(least.select("src", F.col("_least").alias("dst"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list (src, dst).
 
-    The component id is the least node of the component.
+    The component id is the least node of the component. Edges with a NULL end
+    are ignored; a node linked only to itself forms its own component.
     """
-    both = (edges.select("src", "dst")
-                 .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                 .distinct())
-    both = checkpointed(both)
-    labels = checkpointed(both.groupBy("src").agg(F.min("dst").alias("_m"))
-                              .select(F.col("src").alias("node"),
-                                      F.least("src", "_m").alias("label")))
-    for _ in range(max_rounds):
-        neighbour_min = (both.join(labels.withColumnRenamed("node", "dst")
-                                         .withColumnRenamed("label", "nlabel"), "dst")
-                             .groupBy(F.col("src").alias("node"))
-                             .agg(F.min("nlabel").alias("nmin")))
-        step = (labels.join(neighbour_min, "node", "left")
-                      .select("node", F.least("label", F.coalesce("nmin", "label")).alias("label")))
-        jump = (step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                    .select(F.col("a.node").alias("node"),
-                            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                            .alias("label")))
-        jump = checkpointed(jump)
-        changed = (jump.join(labels.withColumnRenamed("label", "old"), "node")
-                       .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jump
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    alone = edges.where("src = dst").select(F.col("src").alias("node"), F.col("src").alias("component"))
+    stars = checkpointed(edges.where("src <> dst")
+                              .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                              .distinct())
+    before = None
+    while True:
+        seen = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if seen == before or seen[0] == 0:
+            break
+        before, stars = seen, checkpointed(_small_star(_large_star(stars)))
+    linked = stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    hubs = stars.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
+    return linked.unionByName(hubs).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
 
 
 def linked_groups(memberships: DataFrame, node: str, group: str) -> DataFrame:
