@@ -57,11 +57,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component id is the least node of the component. Edges with a NULL end
     are ignored; a node linked only to itself forms its own component.
     """
-    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
-    alone = edges.where("src = dst").select(F.col("src").alias("node"), F.col("src").alias("component"))
-    stars = checkpointed(edges.where("src <> dst")
+    pairs = checkpointed(edges.where("src IS NOT NULL AND dst IS NOT NULL")
                               .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
                               .distinct())
+    alone = pairs.where("src = dst").select(F.col("src").alias("node"), F.col("src").alias("component"))
+    stars = pairs.where("src <> dst")
     before = None
     while True:
         seen = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
