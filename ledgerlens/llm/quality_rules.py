@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.line_dedup import BLANKS
+from ledgerlens.llm.tables import let
 
 #: Very common words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -39,11 +40,31 @@ DEFAULT_RULES = (
     Rule("mean_word_chars", low=2, high=12),
     Rule("symbol_ratio", high=0.1),
     Rule("stop_word_ratio", low=0.02),
-    Rule("dup_line_ratio", high=0.3),
+    Rule("dup_line_ratio", high=0.5),
 )
 
 
 
+def _repeated_words(words: Column) -> Column:
+    """Words in three-word windows that occur twice or more, the first one included."""
+    def covered(ordered: Column) -> Column:
+        same = lambda x, i: F.coalesce(F.get(ordered, i)["h"] == x["h"], F.lit(False))
+        places = F.transform(F.filter(ordered, lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["i"])
+        # Windows overlap: each adds the words from the end of the last one on.
+        return F.aggregate(F.sort_array(places), F.struct(F.lit(0).alias("to"), F.lit(0).alias("n")),
+                           lambda a, i: F.struct((i + 3).alias("to"), (a["n"] + i + 3 - F.greatest(a["to"], i)).alias("n")),
+                           lambda a: a["n"])
+
+    def repeats(triples: Column) -> Column:
+        # Only texts with a repeated window are sorted to find where the repeats are.
+        placed = F.transform(triples, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+        return F.when(F.size(F.array_distinct(triples)) < F.size(triples), let(F.sort_array(placed), covered)).otherwise(0)
+
+    return let(words, lambda w: let(
+        F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
+                    lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))), repeats))
+
+
 def text_metrics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add counts and ratios of each text, with built-in functions only.
 
@@ -59,20 +80,6 @@ def text_metrics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = docs.select(F.struct(*kept).alias("record"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.select("*", F.filter(F.split(F.btrim("text", blank), r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"),
                        F.filter(F.split("text", "\n"), lambda x: F.btrim(x, blank) != "").alias("lines"))
-    triples = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
-                          lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    rows = rows.select("*", triples.alias("triples"))
-    # Only texts with a repeated window are sorted to find where the repeats are.
-    ordered = F.when(F.size(F.array_distinct("triples")) < F.size("triples"),
-                     F.sort_array(F.transform("triples", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
-    rows = rows.select("record", "text", "words", "lines", ordered.alias("ordered"))
-    found = F.filter("ordered", lambda x, i: F.coalesce(F.get("ordered", i - 1)["h"] == x["h"], F.lit(False))
-                     | F.coalesce(F.get("ordered", i + 1)["h"] == x["h"], F.lit(False)))
-    rows = rows.select("record", "text", "words", "lines",
-                       F.sort_array(F.transform(found, lambda x: x["i"])).alias("repeats"))
-    # Windows overlap: each adds the words from the end of the last one on.
-    covered = F.aggregate("repeats", F.struct(F.lit(0).alias("to"), F.lit(0).alias("n")),
-                          lambda a, i: F.struct((i + 3).alias("to"), (a["n"] + i + 3 - F.greatest(a["to"], i)).alias("n")))
     stops = F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS)))
     counted = rows.select(
         "record.*", F.size("words").cast("long").alias("n_words"),
@@ -80,7 +87,7 @@ def text_metrics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered["n"], F.lit(0)).cast("long").alias("n_repeat_words"), stops.alias("stops"))
+        _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"), stops.alias("stops"))
     per = lambda count, base: F.coalesce(F.col(count) / F.nullif(F.col(base), F.lit(0)), F.lit(0.0))
     return counted.select("*", per("word_chars", "n_words").alias("mean_word_chars"),
                           per("n_symbols", "n_words").alias("symbol_ratio"), per("stops", "n_words").alias("stop_word_ratio"),

@@ -6,10 +6,15 @@ ids, counts and digests, so results stay small enough to compare between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from ledgerlens.llm.language_id import identify_language, train_language_model
 from ledgerlens.llm.line_dedup import drop_shared_lines
+from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality_rules import judge_quality
 from ledgerlens.llm.secret_scan import scan_secrets
 from ledgerlens.llm.sharding import text_bytes, write_shuffled_shards
@@ -55,3 +60,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("passes")).alias("kept"))
+
+
+def tokens_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document under the multilingual vocabulary, and the bytes they decode to."""
+    pieces = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    coded = decode_ids(encode_texts(documents(spark, folder).select("doc_id", "text"), pieces), pieces)
+    return coded.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    return pack_documents(documents(spark, folder).select("doc_id", "text"), keep_ids=False) \
+        .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = documents(spark, folder)
+    model = train_language_model(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text"), model) \
+        .select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))

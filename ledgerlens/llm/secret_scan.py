@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.tables import let
+
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_RUN = "[0-9a-f]{24,}"
@@ -80,11 +82,12 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         match_spans(text, CANDIDATE).alias("candidates"))
     named = lambda spans, kind, order: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind")))
-    long_enough = F.filter("assign", lambda s, i: F.length(F.get("values", i)) >= 6)
+    long_enough = let(F.col("values"), lambda v: F.filter("assign", lambda s, i: F.length(F.get(v, i)) >= 6))
     rows = rows.select("record", "candidates", F.concat(
         named(long_enough, "assign", 0), named("access", "access", 1), named("hex", "hex", 2)).alias("known"))
-    fresh = F.filter("candidates", lambda s: ~F.regexp_like(s["found"], F.lit(f"^({'|'.join(ALLOWED)})$"))
-                     & ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    unlisted = F.filter("candidates", lambda s: ~F.regexp_like(s["found"], F.lit(f"^({'|'.join(ALLOWED)})$")))
+    fresh = let(F.col("known"), lambda known: F.filter(unlisted, lambda s: ~F.exists(
+        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))
     scored = F.transform(fresh, lambda s: F.struct(s["start"].alias("start"), _random_part(s["found"]).alias("part")))
     random = F.transform(F.filter(scored, lambda s: s["part"]["low"].isNotNull()), lambda s: F.struct(
         (s["start"] + s["part"]["low"]).alias("start"), F.lit(3).alias("order"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import table_path
@@ -15,6 +17,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with the value computed once per row.
+
+    A column used inside a function over array items would be computed again for every
+    item once a later filter is pushed below the projection that names it.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
@@ -26,6 +37,24 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def add_columns(df: DataFrame, source: str, schema: str, values: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """Add the columns of ``schema``, computed from one column in Arrow batches.
+
+    Columns of ``df`` with the same names are replaced.
+    """
+    added = T.StructType.fromDDL(schema)
+    names = {f.name.lower() for f in added}
+    kept = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in names],
+                     F.col(source).alias("_source"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [*batch.columns[:-1], *values(batch.column(batch.num_columns - 1))]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], *added.names])
+
+    return kept.mapInArrow(run, T.StructType([*kept.schema[:-1], *added]))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches that come sorted by ``key`` so that no key spans two tables."""
     held: list[pa.RecordBatch] = []
