@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from ledgerlens.llm.language_id import identify_language, train_language_model
 from ledgerlens.llm.line_dedup import drop_shared_lines
+from ledgerlens.llm.nearest_neighbours import nearest_neighbours
 from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.passage_dedup import drop_repeated_passages
 from ledgerlens.llm.quality_rules import judge_quality
 from ledgerlens.llm.secret_scan import scan_secrets
 from ledgerlens.llm.sharding import text_bytes, write_shuffled_shards
 from ledgerlens.llm.shingle_join import link_similar
 from ledgerlens.llm.tables import documents
 from ledgerlens.session import new_work_dir
+from ledgerlens.sources.tables import table_path
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +86,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_language_model(docs.where(~held_out))
     return identify_language(docs.select("doc_id", "text"), model) \
         .select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without 100-byte passages that occur earlier."""
+    cut = drop_repeated_passages(documents(spark, folder).select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings")).select("vec_id", "embedding")
+    return nearest_neighbours(vectors, "vec_id % 20 = 0", k=20)
