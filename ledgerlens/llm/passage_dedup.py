@@ -139,7 +139,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "do
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     repeats = saved(_repeats(_phrases(texts, length)), "passages")
-    partly = _shared_windows(texts, repeats.where("NOT seen"), length)
+    partly = saved(_shared_windows(texts, repeats.where("NOT seen"), length), "passage-parts")
     cuts = (repeats.where("seen").select("id", "start", "n").unionByName(partly)
                    .groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("cuts")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"),

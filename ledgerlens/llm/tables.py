@@ -32,9 +32,16 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     Later steps read fixed rows from shared storage, so a lost executor repeats
     only its own tasks, and plans see the table's true size.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, label)
+    # Shuffle files are of no use once the table is written, so they leave the disk at once.
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def add_columns(df: DataFrame, source: str, schema: str, values: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
