@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import _col, trim_spaces
 
 MONEY_TYPE = "decimal(18,2)"
+# Sums are narrowed to this before a division: a quotient of the widest decimals keeps
+# six places only, and would be rounded twice.
+SUM_TYPE = "decimal(26,2)"
 # Characters removed wherever they occur before an amount is read: the
 # thousands separator and the pound sign.
 AMOUNT_STRIP = ",£"
-# A readable amount: optional minus, digits, optional point with one or two digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# A readable amount: optional minus, digits, optional point with one or two digits,
+# and nothing after them, not even a line break.
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def amount_text(c: Column | str) -> Column:
@@ -28,8 +32,8 @@ def amount_text(c: Column | str) -> Column:
 
 
 def amount_is_readable(c: Column | str) -> Column:
-    """True when the raw text is a readable amount; NULL text gives NULL."""
-    return F.regexp_like(amount_text(c), F.lit(AMOUNT_PATTERN))
+    """True when the raw text is an amount that fits the money type; NULL text gives NULL."""
+    return F.when(_col(c).isNotNull(), parse_amount(c).isNotNull())
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -45,12 +49,12 @@ def round_half_up(c: Column | str, places: int) -> Column:
 
 def millions(c: Column | str, places: int = 1) -> Column:
     """An exact sum in millions, rounded half away from zero."""
-    return round_half_up(_col(c) / F.lit(Decimal(10**6)), places)
+    return round_half_up(_col(c).cast(SUM_TYPE) / F.lit(Decimal(10**6)), places)
 
 
 def billions(c: Column | str, places: int = 2) -> Column:
     """An exact sum in billions, rounded half away from zero."""
-    return round_half_up(_col(c) / F.lit(Decimal(10**9)), places)
+    return round_half_up(_col(c).cast(SUM_TYPE) / F.lit(Decimal(10**9)), places)
 
 
 def exact_ratio(num: Column | str, den: Column | str, scale: int = 100) -> Column:

@@ -72,9 +72,8 @@ class CurrentLedger:
                                .drop("held"))
         new_lines = (winners.select(F.col("file_path").alias("source_file"), *KEYS, "version")
                             .join(lines, "source_file"))
-        # Clustered by publisher-month so each partition is written by one task
-        # as one file; a publisher-month is one delivered file's lines.
-        (new_lines.repartition(*KEYS).write.mode("errorifexists")
+        # Clustered by publisher-month, so a partition gets few files; large ones are split.
+        (new_lines.hint("rebalance", *KEYS).write.mode("errorifexists")
                   .partitionBy(*KEYS).parquet(f"{self.lines_path}/attempt={attempt}"))
         replaced = winners.select(*KEYS, "version", F.lit(attempt).alias("attempt"))
         if known is None:
@@ -83,7 +82,8 @@ class CurrentLedger:
             merged = known.join(replaced.select(*KEYS), list(KEYS), "left_anti").unionByName(replaced)
         number = 1 if self._snapshot is None else int(self._snapshot.split("-")[0]) + 1
         name = f"{number:012d}-{attempt[:8]}"
-        merged.write.mode("errorifexists").parquet(f"{self.versions_root}/snapshot={name}")
+        # One file, which appears whole or not at all: a stop never leaves half a snapshot.
+        merged.repartition(1).write.mode("errorifexists").parquet(f"{self.versions_root}/snapshot={name}")
         self._snapshot = name
 
     def table(self, line_schema: str) -> DataFrame:

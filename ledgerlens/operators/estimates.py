@@ -58,8 +58,9 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01,
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col(col).isNull()).alias("_nulls"),
         F.expr(f"approx_top_k({col}, {k}, {max_items_tracked})").alias("_top"))
-    items = sketch.select("_n", F.explode("_top").alias("_it")).select(
-        "_n", F.col("_it.item").alias(col), F.col("_it.count").cast("bigint").alias(name))
+    items = (sketch.select("_n", F.explode("_top").alias("_it"))
+                   .where(F.col("_it.item").isNotNull())
+                   .select("_n", F.col("_it.item").alias(col), F.col("_it.count").cast("bigint").alias(name)))
     nulls = sketch.select("_n", F.lit(None).cast(df.schema[col].dataType).alias(col),
                           F.col("_nulls").cast("bigint").alias(name))
     both = items.unionByName(nulls)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import analysis, categories, classify
 from ledgerlens.operators.cleaning import TYPED_COLUMNS
-from ledgerlens.plans.ledger import CLEAN_LEDGER_SQL, clean_ledger, sql_trim, with_ledger
+from ledgerlens.plans.ledger import (CLEAN_LEDGER_SQL, clean_ledger, sql_trim, typed_ledger,
+                                     with_ledger)
 from ledgerlens.plans.reports import _concentration_sql
 from ledgerlens.sources.tables import read_table
 
@@ -56,4 +57,4 @@ PROCUREMENT_CONCENTRATION_SQL = with_ledger(
 
 def spend_class_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted spend class of every clean expense category the mapping leaves unlabelled."""
-    return classify.predict_unlabelled(clean_ledger(spark, folder), _categories(spark, folder))
+    return classify.predict_unlabelled(typed_ledger(spark, folder), _categories(spark, folder))

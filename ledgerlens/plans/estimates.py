@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import estimates
-from ledgerlens.plans.ledger import clean_ledger
+from ledgerlens.plans.ledger import clean_ledger, typed_ledger
 
 
 def approx_suppliers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct suppliers paid in each month (HyperLogLog++, 1% deviation)."""
-    return estimates.approx_distinct_by(clean_ledger(spark, folder), "payment_month",
+    return estimates.approx_distinct_by(typed_ledger(spark, folder), "payment_month",
                                         "supplier", "approx_suppliers", rsd=0.01)
 
 

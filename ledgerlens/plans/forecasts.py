@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import TYPED_COLUMNS
 from ledgerlens.operators.forecast import backtest, forecast
-from ledgerlens.plans.ledger import publisher_lines
+from ledgerlens.operators.publishing import current_files
+from ledgerlens.plans.ledger import typed_ledger
+from ledgerlens.sources.tables import read_table
 
 
 def _monthly(spark: SparkSession, folder: str) -> DataFrame:
-    pl = publisher_lines(spark, folder).where(F.col("payment_month").isNotNull())
-    return pl.groupBy("publisher_id", "payment_month").agg(F.sum("amount").alias("spend"))
+    """Spend per publisher and payment month, from the latest version of every file."""
+    files = current_files(read_table(spark, folder, "ledger_files")).select(
+        F.col("file_path").alias("source_file"), "publisher_id")
+    lines = (typed_ledger(spark, folder, keep=("source_file",)).join(files, "source_file")
+             .select("publisher_id", *TYPED_COLUMNS).distinct().where(F.col("payment_month").isNotNull()))
+    return lines.groupBy("publisher_id", "payment_month").agg(F.sum("amount").alias("spend"))
 
 
 def monthly_spend_forecast(spark: SparkSession, folder: str, horizon: int = 3,

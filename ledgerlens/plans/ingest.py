@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import analysis, audit, profiling
 from ledgerlens.operators.cleaning import deduplicate, standardize
 from ledgerlens.operators.ranking import global_row_number
-from ledgerlens.plans.ledger import CLEAN_LEDGER_SQL, raw_lines, raw_table, sql_amount, with_ledger
+from ledgerlens.plans.ledger import CLEAN_LEDGER_SQL, raw_lines, sql_amount, with_ledger
 from ledgerlens.plans.publishing import RAW_LINE_COLUMNS
 from ledgerlens.plans.profiles import RAW_TEXT_COLUMNS
 from ledgerlens.session import new_work_dir
@@ -61,7 +61,8 @@ class FileIngest:
         first = 0
         if log is not None:
             pending = pending.join(log.select("file_id"), "file_id", "left_anti")
-            first = (log.agg(F.max("batch_id")).first()[0] or -1) + 1
+            last = log.agg(F.max("batch_id")).first()[0]
+            first = 0 if last is None else last + 1
         numbered = global_row_number(pending, [F.col("received_at"), F.col("file_id")], "_rn")
         plan = numbered.withColumn(
             "batch_id", (F.lit(first) + F.floor((F.col("_rn") - 1) / batch_files)).cast("bigint"))
@@ -87,7 +88,8 @@ class FileIngest:
             out.write.mode("errorifexists").parquet(f"{self.lines_path}/attempt={attempt}")
             (chosen.select("file_id", F.lit(batch_id).cast("bigint").alias("batch_id"),
                            F.lit(attempt).alias("attempt"))
-                   .write.mode("append").parquet(self.log_path))
+                   # One file, which appears whole or not at all, so a batch is never half logged.
+                   .repartition(1).write.mode("append").parquet(self.log_path))
         return batches
 
     def table(self, schema: str) -> DataFrame:
@@ -107,11 +109,15 @@ def ingested_schema(lines: DataFrame) -> str:
     return ", ".join(fields)
 
 
-def incremental_file_ingest(spark: SparkSession, folder: str, batch_files: int = 500) -> DataFrame:
-    """Ingest every delivered file once, in received order, and return the table."""
+def incremental_file_ingest(spark: SparkSession, folder: str, batch_files: int = 500,
+                            target: str | None = None) -> DataFrame:
+    """Ingest every delivered file once, in received order, and return the table.
+
+    Given the ``target`` folder of an earlier run, it goes on where that run stopped.
+    """
     files = read_table(spark, folder, "ledger_files")
-    lines = raw_table(spark, folder)
-    job = FileIngest(spark, new_work_dir(spark, "file-ingest"))
+    lines = raw_lines(spark, folder)
+    job = FileIngest(spark, target or new_work_dir(spark, "file-ingest"))
     job.run(files, lines, batch_files)
     return job.table(ingested_schema(lines))
 

@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import SPACE_SEPARATORS
 from ledgerlens.operators.cleaning import TYPED_COLUMNS, deduplicate, standardize
-from ledgerlens.sources.tables import read_table, spread
+from ledgerlens.sources.tables import read_table
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines, spread over the cluster when stored as a few large splits,
-    for jobs that work on every line's text."""
-    return spread(read_table(spark, folder, "payment_lines"))
-
-
-def raw_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines as stored, for jobs that only move or count whole lines."""
+    """The raw lines as stored."""
     return read_table(spark, folder, "payment_lines")
 
 

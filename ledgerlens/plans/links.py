@@ -14,7 +14,7 @@ def linked_supplier_groups(spark: SparkSession, folder: str) -> DataFrame:
     Such groups often are aliases of one payee; each supplier of a group of
     two or more gets the group's least name as its id and the group's size.
     """
-    return linked_groups(clean_ledger(spark, folder), "supplier", "transaction_number")
+    return linked_groups(typed_ledger(spark, folder), "supplier", "transaction_number")
 
 
 # Components by transitive closure over shared transaction numbers; every

@@ -33,22 +33,22 @@ def deduplicate_ledger(spark: SparkSession, folder: str) -> DataFrame:
 DEDUPLICATE_LEDGER_SQL = with_ledger("SELECT * FROM clean", CLEAN_LEDGER_SQL)
 
 
-def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+def export_clean_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Export the clean ledger as date-ordered CSV and return the files' contents.
 
     The number of rows written, counted while writing, is logged.
     """
     clean = clean_ledger(spark, folder)
-    path = new_work_dir(spark, "export-csv")
+    path = path or new_work_dir(spark, "export-csv")
     written = writers.export_csv(clean, path)
     log.info("exported %d clean rows to %s", written, path)
     return writers.read_export(spark, path, clean.schema)
 
 
-def export_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def export_by_month(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the clean ledger partitioned by payment month and read it back."""
     return writers.write_by_month(clean_ledger(spark, folder),
-                                  new_work_dir(spark, "clean-by-month"))
+                                  path or new_work_dir(spark, "clean-by-month"))
 
 
 EXPORT_BY_MONTH_SQL = DEDUPLICATE_LEDGER_SQL

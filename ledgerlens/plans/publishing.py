@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.money import mean_double, parse_amount, percent
 from ledgerlens.operators import analysis, publishing
 from ledgerlens.operators.current import CurrentLedger
-from ledgerlens.plans.ledger import (PUBLISHER_LINES_SQL, publisher_lines, raw_lines, raw_table,
-                                     sql_amount, sql_date, sql_round_ratio, with_ledger)
+from ledgerlens.plans.ledger import (PUBLISHER_LINES_SQL, publisher_lines, raw_lines, sql_amount,
+                                     sql_date, sql_round_ratio, with_ledger)
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def period_completeness(spark: SparkSession, folder: str,
                         end: dt.date = DEFAULT_SPAN[1]) -> DataFrame:
     """Files and lines for every publisher and month of the span, flagging gaps."""
     return publishing.period_completeness(read_table(spark, folder, "publishers"),
-                                          _files(spark, folder), raw_table(spark, folder),
+                                          _files(spark, folder), raw_lines(spark, folder),
                                           start, end)
 
 
@@ -139,7 +139,7 @@ FROM grid g LEFT JOIN pm USING (publisher_id, period_month)"""
 
 def file_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Days each file arrived after its reported month, with its line count."""
-    return publishing.file_lateness(_files(spark, folder), raw_table(spark, folder))
+    return publishing.file_lateness(_files(spark, folder), raw_lines(spark, folder))
 
 
 FILE_LATENESS_SQL = """
@@ -189,7 +189,7 @@ def current_ledger(spark: SparkSession, folder: str, batch_by: str | None = None
     of arrival periods reaches the driver.
     """
     files = _files(spark, folder)
-    lines = raw_table(spark, folder).select(*RAW_LINE_COLUMNS)
+    lines = raw_lines(spark, folder).select(*RAW_LINE_COLUMNS)
     table = CurrentLedger(spark, new_work_dir(spark, "current-ledger"))
     if batch_by is None:
         table.apply(files, lines)
@@ -220,7 +220,7 @@ def ledger_as_of(spark: SparkSession, folder: str,
                  as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The ledger as it stood at ``as_of``: latest versions among files received by then."""
     cur = publishing.current_files(_files(spark, folder), as_of)
-    return publishing.lines_of_files(cur, raw_table(spark, folder).select(*RAW_LINE_COLUMNS))
+    return publishing.lines_of_files(cur, raw_lines(spark, folder).select(*RAW_LINE_COLUMNS))
 
 
 LEDGER_AS_OF_SQL = _current_sql("WHERE received_at <= TIMESTAMPTZ '2024-06-30 23:59:59+00'")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import analysis, audit
-from ledgerlens.plans.ledger import (CLEAN_LEDGER_SQL, clean_ledger, sql_billions,
-                                     sql_millions, sql_ratio, sql_round_mean,
-                                     sql_round_ratio, with_ledger)
+from ledgerlens.plans.ledger import (CLEAN_LEDGER_SQL, clean_ledger, sql_billions, sql_millions,
+                                     sql_ratio, sql_round_mean, sql_round_ratio, typed_ledger,
+                                     with_ledger)
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,7 +255,7 @@ FROM y GROUP BY fiscal_year""", CLEAN_LEDGER_SQL)
 
 def new_suppliers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers active each month and those paid for the first time."""
-    return analysis.new_suppliers_by_month(clean_ledger(spark, folder))
+    return analysis.new_suppliers_by_month(typed_ledger(spark, folder))
 
 
 NEW_SUPPLIERS_BY_MONTH_SQL = with_ledger("""

@@ -20,19 +20,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table of a data folder."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster's cores before row-by-row work.
-
-    A table stored as a few large Parquet row groups scans as a few tasks, so
-    the per-line typing would run on a few cores. When the scan has fewer
-    partitions than the cluster has cores, rows are dealt round-robin to one
-    partition per core (Spark sorts before dealing, so a retried task gets the
-    same rows). A large table already scans as thousands of splits and is left
-    alone, costing no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -31,10 +31,10 @@ def write_by_month(clean: DataFrame, path: str, month_col: str = "payment_month"
     Each month's rows land in their own folder (NULL months in Spark's
     default-partition folder), so a report on some months reads only those.
     Rows are clustered by month before the write, so each task writes few
-    files. ``mode="overwrite"`` replaces an earlier run's table at ``path``
+    files, and a month too large for one task is split over several. ``mode="overwrite"`` replaces an earlier run's table at ``path``
     rather than adding to it; by default an existing ``path`` is an error.
     """
-    (clean.repartition(month_col).write.mode(mode)
+    (clean.hint("rebalance", month_col).write.mode(mode)
           .partitionBy(month_col).parquet(path))
     back = clean.sparkSession.read.schema(clean.schema).parquet(path)
     return back.select(*clean.columns)
@@ -59,7 +59,9 @@ def export_csv(df: DataFrame, path: str, order_by: str = "payment_date",
     unless the caller passes ``mode="overwrite"``.
     """
     obs = Observation("export")
-    out = df.orderBy(F.col(order_by).asc_nulls_last())
+    # Order within a date is free, and further columns let a busy date spread over tasks.
+    others = [F.col(c) for c in df.columns if c != order_by]
+    out = df.orderBy(F.col(order_by).asc_nulls_last(), *others)
     if single_file:
         out = out.coalesce(1)
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))

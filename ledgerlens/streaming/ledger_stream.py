@@ -67,25 +67,36 @@ def ingest_lines(stream: DataFrame, sink: str, checkpoint: str,
     return q.start()
 
 
-def _attempt_path(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+COMMITS_SCHEMA = "batch_id bigint, attempt string"
 
 
 def _write_batch(path: str):
     """A foreachBatch writer that puts each batch attempt in a new folder."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(_attempt_path(path, batch_id))
+        write_attempt(df, path, batch_id)
     return write
 
 
+def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one attempt of a batch, then record it as complete.
+
+    The record is a single file written last, so an attempt that a stop left half
+    visible has none and is never read.
+    """
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+    (df.sparkSession.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA).coalesce(1)
+       .write.mode("append").parquet(f"{path.rstrip('/')}-commits"))
+
+
 def committed_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of a batch-wise sink, one committed attempt per batch, with ``batch_id``.
 
-    Only attempts whose write committed hold data files, and attempts of one
-    batch hold the same rows, so the least attempt of each batch is taken.
+    Only attempts recorded as complete are read, and attempts of one batch hold
+    the same rows, so the least attempt of each batch is taken.
     """
     rows = spark.read.schema(schema + ", batch_id bigint, attempt string").parquet(path)
-    chosen = (rows.select("batch_id", "attempt").distinct()
+    chosen = (spark.read.schema(COMMITS_SCHEMA).parquet(f"{path.rstrip('/')}-commits")
                   .groupBy("batch_id").agg(F.min("attempt").alias("attempt")))
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
@@ -139,12 +150,10 @@ def quarantine_stream(stream: DataFrame, good_sink: str, bad_sink: str, checkpoi
     """
     def write(df: DataFrame, batch_id: int) -> None:
         tagged = with_fault_reason(df)
-        (tagged.where(F.col("reason").isNull()).select(*typed_columns())
-               .write.mode("errorifexists").parquet(_attempt_path(good_sink, batch_id)))
-        (tagged.where(F.col("reason").isNotNull())
-               .select("source_file", "line_no", F.col("amount").alias("raw_amount"),
-                       F.col("payment_date").alias("raw_payment_date"), "reason")
-               .write.mode("errorifexists").parquet(_attempt_path(bad_sink, batch_id)))
+        write_attempt(tagged.where(F.col("reason").isNull()).select(*typed_columns()), good_sink, batch_id)
+        write_attempt(tagged.where(F.col("reason").isNotNull())
+                            .select("source_file", "line_no", F.col("amount").alias("raw_amount"),
+                                    F.col("payment_date").alias("raw_payment_date"), "reason"), bad_sink, batch_id)
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q
     return q.start()

@@ -249,12 +249,14 @@ def test_refresh_run_writes_every_report(spark, sf_small):
         assert glob.glob(f"{out}/{folder}/part-*")
 
 
-def test_replayed_stream_batch_counts_once(spark):
+def test_replayed_and_half_written_stream_batches(spark):
     path = tempfile.mkdtemp(prefix="attempts-") + "/sink"
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    rows.write.parquet(f"{path}/batch_id=0/attempt=aaa")
-    rows.write.parquet(f"{path}/batch_id=0/attempt=bbb")
-    rows.limit(1).write.parquet(f"{path}/batch_id=1/attempt=ccc")
+    ls.write_attempt(rows, path, 0)
+    ls.write_attempt(rows, path, 0)
+    ls.write_attempt(rows.limit(1), path, 1)
+    # A stop left part of an attempt visible, without a record of its completion.
+    rows.limit(1).write.parquet(f"{path}/batch_id=0/attempt=000")
     got = ls.committed_batches(spark, path, "k string, v int")
     assert sorted((r.batch_id, r.k, r.v) for r in got.collect()) == \
         [(0, "a", 1), (0, "b", 2), (1, "a", 1)]
