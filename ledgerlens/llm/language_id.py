@@ -61,7 +61,7 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     scripts: np.ndarray
-    switch_penalty: float = 15.0
+    switch_penalty: float = 30.0
     _known: dict[str, int] = field(default_factory=dict, repr=False)
     _rows: np.ndarray | None = field(default=None, repr=False)
 
@@ -69,16 +69,17 @@ class LanguageModel:
         """One row of scores per word, computed once for words seen before."""
         new = [w for w in dict.fromkeys(words) if w not in self._known]
         if self._rows is None or len(self._known) + len(new) > CACHED_WORDS:
-            self._known, self._rows = {}, np.zeros((0, len(self.languages)))
-            new = list(dict.fromkeys(words))
+            new, self._known = list(dict.fromkeys(words)), {}
+            self._rows = np.empty((max(CACHED_WORDS, len(new)), len(self.languages)))
         if new:
             owner, bucket, script = _grams(new)
             scores = np.stack([np.bincount(owner, self.weights[bucket, i], len(new))
                                for i in range(len(self.languages))], axis=1)
             usable = self.scripts[script]
             scores[~usable & usable.any(axis=1)[:, None]] -= 1e6
-            self._known.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-            self._rows = np.concatenate([self._rows, scores])
+            first = len(self._known)
+            self._rows[first:first + len(new)] = scores
+            self._known.update(zip(new, range(first, first + len(new))))
         return self._rows[[self._known[w] for w in words]]
 
     def labels(self, scores: np.ndarray) -> np.ndarray:
