@@ -67,38 +67,59 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """One row of scores per word, computed once for words seen before."""
-        new = [w for w in dict.fromkeys(words) if w not in self._known]
-        if self._rows is None or len(self._known) + len(new) > CACHED_WORDS:
-            new, self._known = list(dict.fromkeys(words)), {}
-            self._rows = np.empty((max(CACHED_WORDS, len(new)), len(self.languages)))
-        if new:
+        places = list(map(self._known.get, words))
+        if self._rows is None or None in places:
+            new = [w for w in dict.fromkeys(words) if w not in self._known]
+            if self._rows is None or len(self._known) + len(new) > CACHED_WORDS:
+                new, self._known = list(dict.fromkeys(words)), {}
+                self._rows = np.empty((max(CACHED_WORDS, len(new)), len(self.languages)))
             owner, bucket, script = _grams(new)
-            scores = np.stack([np.bincount(owner, self.weights[bucket, i], len(new))
-                               for i in range(len(self.languages))], axis=1)
+            weights = self.weights.take(bucket, axis=0)
+            scores = np.stack([np.bincount(owner, column, len(new)) for column in weights.T], axis=1)
             usable = self.scripts[script]
             scores[~usable & usable.any(axis=1)[:, None]] -= 1e6
             first = len(self._known)
             self._rows[first:first + len(new)] = scores
             self._known.update(zip(new, range(first, first + len(new))))
-        return self._rows[[self._known[w] for w in words]]
+            places = list(map(self._known.get, words))
+        return self._rows.take(places, axis=0)
 
     def labels(self, scores: np.ndarray) -> np.ndarray:
-        """The best language of each word when every change costs the penalty (Viterbi)."""
-        best = int(scores.sum(axis=0).argmax())
-        gain = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, [best]]]), axis=0)
-        # If no stretch gains half a penalty in another language, changing never pays.
-        if (gain - np.minimum.accumulate(gain, axis=0)).max() <= self.switch_penalty / 2:
-            return np.full(len(scores), best)
-        total, back = scores[0].tolist(), []
-        for row in scores[1:].tolist():
-            top = max(total)
-            leader, after = total.index(top), top - self.switch_penalty
-            back.append([i if t >= after else leader for i, t in enumerate(total)])
-            total = [max(t, after) + x for t, x in zip(total, row)]
-        path = [total.index(max(total))]
-        for came in reversed(back):
-            path.append(came[path[-1]])
-        return np.array(path[::-1])
+        """The best language of each word when every change costs the penalty (Viterbi).
+
+        While one language leads, any other lags by a walk that never starts further back
+        than the penalty, as a change from the leader is always open. Running sums give
+        that walk for many words at once, up to the word where another language leads.
+        """
+        penalty, words = self.switch_penalty, len(scores)
+        # Where the stretch of each language that reaches a word began, and who led there.
+        began, leaders = np.zeros(scores.shape, np.int64), np.empty(words, np.int64)
+        leader = leaders[0] = int(scores[0].argmax())
+        lag, at, window = scores[0] - scores[0, leader], 1, 512
+        while at < words:
+            ahead = scores[at:at + window]
+            sums = np.cumsum(ahead - ahead[:, [leader]], axis=0)
+            before = np.vstack([np.zeros(len(lag)), sums[:-1]])
+            lags = sums + np.maximum(lag, -penalty - np.minimum.accumulate(before, axis=0))
+            overtaken = lags.max(axis=1) > 0
+            size = int(overtaken.argmax()) + 1 if overtaken.any() else len(ahead)
+            changed = np.vstack([lag, lags[:size - 1]]) < -penalty
+            places = np.where(changed, np.arange(at, at + size)[:, None], began[at - 1])
+            began[at:at + size] = np.maximum.accumulate(places, axis=0)
+            leaders[at:at + size] = leader
+            at += size
+            lag = lags[size - 1]
+            if overtaken.any():
+                leader = leaders[at - 1] = int(lag.argmax())
+                lag, window = lag - lag[leader], 64
+            else:
+                window = min(2 * window, 4096)
+        chosen, end = np.empty(words, np.int64), words
+        while end > 0:
+            label = leaders[end - 1]
+            start = began[end - 1, label]
+            chosen[start:end], end = label, start
+        return chosen
 
     def predict(self, text: str | None) -> tuple[str, float, list[dict]]:
         """(main language, its share of the letters, spans); ``und`` without letters."""
@@ -106,7 +127,7 @@ class LanguageModel:
         if not words or not self.languages:
             return "und", 0.0, []
         labels = self.labels(self.word_scores(words))
-        sizes = np.bincount(labels, [len(w) for w in words], len(self.languages))
+        sizes = np.bincount(labels, list(map(len, words)), len(self.languages))
         main = int(sizes.argmax())
         changes = (np.flatnonzero(labels[1:] != labels[:-1]) + 1).tolist()
         starts = [0]
