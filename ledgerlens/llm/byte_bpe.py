@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import struct
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -65,10 +66,9 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
 
 
 class ByteBpe:
-    """Encodes texts to little-endian unsigned 32-bit ids, and back."""
+    """Encodes texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, pieces: list[bytes]):
-        self.pieces = pieces
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.letters = {b: letter for b, letter in BYTE_LETTERS.items()}
@@ -85,18 +85,16 @@ class ByteBpe:
             known[part] = struct.pack(f"<{len(ids)}I", *ids)
         return b"".join([known[p] for p in parts])
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+_loaded: dict[str, ByteBpe] = {}
 
-_loaded: dict[int, ByteBpe] = {}
 
-
-def _tokenizer(shared) -> ByteBpe:
-    """One tokenizer per Python worker and vocabulary."""
-    if id(shared.value) not in _loaded:
-        _loaded[id(shared.value)] = ByteBpe(shared.value)
-    return _loaded[id(shared.value)]
+def _tokenizer(pieces: list[bytes], vocabulary: str) -> ByteBpe:
+    """The tokenizer of a Python worker, which keeps the one of its last vocabulary only."""
+    if vocabulary not in _loaded:
+        _loaded.clear()
+        _loaded[vocabulary] = ByteBpe(pieces)
+    return _loaded[vocabulary]
 
 
 def encode_texts(docs: DataFrame, pieces: list[bytes], text_col: str = "text") -> DataFrame:
@@ -105,9 +103,10 @@ def encode_texts(docs: DataFrame, pieces: list[bytes], text_col: str = "text") -
     A null text gives no ids, like an empty one. A column named ``ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    vocabulary = sha256(b"".join(struct.pack("<I", len(p)) + p for p in pieces)).hexdigest()
 
     def ids(texts: pa.Array) -> list[pa.Array]:
-        encode = _tokenizer(shared).encode
+        encode = _tokenizer(shared.value, vocabulary).encode
         return [pa.array([encode(t.as_py() or "") for t in texts], pa.binary())]
 
     return add_columns(docs, text_col, "ids binary", ids)
@@ -118,7 +117,7 @@ def decode_ids(docs: DataFrame, pieces: list[bytes], ids_col: str = "ids") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def decoded(ids: pa.Array) -> list[pa.Array]:
-        decode = _tokenizer(shared).decode
-        return [pa.array([decode(x.as_py() or b"") for x in ids], pa.binary())]
+        piece = shared.value.__getitem__
+        return [pa.array([b"".join(map(piece, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in ids], pa.binary())]
 
     return add_columns(docs, ids_col, "decoded binary", decoded)
