@@ -22,11 +22,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_hashes import FOLDED_CODES, mixed, range_hashes, running_hash, text_chunks
-from ledgerlens.llm.tables import saved, whole_groups
+from ledgerlens.llm.tables import bound_batches, saved, whole_groups
 from ledgerlens.operators.graph import connected_components
 
 #: Sizes of a band lie within this ratio of each other.
@@ -193,21 +193,26 @@ def _verified(sets: DataFrame, clusters: DataFrame, bands: _Bands) -> DataFrame:
     band = F.expr(f"array_position(transform(array({','.join(map(str, edges))}), e -> e <= n), false) - 2")
     band = F.when(F.col("n") >= edges[-1], len(edges) - 1).otherwise(band).cast("int")
     placed = sets.select("digest", "n", "shingles", "component", band.alias("band"))
-    counts = (placed.groupBy("component", "band").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("members"))
-                    .select("component", "band", F.ceil(F.greatest(F.col("total") / TILE_SHINGLES,
+    # A cluster that fits into one tile is compared as it is, so each of its sets is sent once.
+    cluster = Window.partitionBy("component")
+    whole = F.sum("members").over(cluster) * F.max("largest").over(cluster) <= TILE_SHINGLES
+    whole &= F.sum("members").over(cluster) <= 2000
+    counts = (placed.groupBy("component", "band")
+                    .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("members"), F.max("n").alias("largest"))
+                    .select("component", "band", whole.alias("whole"), F.ceil(F.greatest(F.col("total") / TILE_SHINGLES,
                                                                    F.col("members") / 2000)).cast("int").alias("tiles")))
     reach = int(np.ceil(np.log(float(1 / threshold)) / np.log(BAND_RATIO))) + 1
-    near = (counts.select("component", F.col("band").alias("other"), "tiles",
+    near = (counts.select("component", F.col("band").alias("other"), "tiles", "whole",
                           F.explode(F.sequence(F.col("band") - reach, F.col("band") + reach)).alias("band"))
                   .groupBy("component", "band")
-                  .agg(F.collect_list(F.struct("other", "tiles")).alias("near")))
+                  .agg(F.collect_list(F.struct("other", "tiles")).alias("near"), F.first("whole").alias("whole")))
     own = F.pmod(F.xxhash64("digest"), F.lit(1 << 30))
     # One row per pair of tiles that a set takes part in: (band, tile) with (other band, other tile).
-    pairs = F.expr("""flatten(transform(near, o -> transform(sequence(0, o.tiles - 1), t ->
+    pairs = F.expr("""if(whole, array(struct(0 as band1, 0 as tile1, 0 as band2, 0 as tile2, 2 as side)), flatten(transform(near, o -> transform(sequence(0, o.tiles - 1), t ->
         if(struct(o.other, t) < struct(band, tile),
            struct(o.other as band1, t as tile1, band as band2, tile as tile2, 1 as side),
            struct(band as band1, tile as tile1, o.other as band2, t as tile2,
-                  if(o.other = band and t = tile, 2, 0) as side)))))""")
+                  if(o.other = band and t = tile, 2, 0) as side))))))""")
     dealt = (placed.join(near, ["component", "band"])
                    .withColumn("tile", (own % F.expr("filter(near, o -> o.other = band)[0].tiles")).cast("int"))
                    .select("digest", "shingles", "component", F.explode(pairs).alias("p"))
@@ -240,6 +245,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     are kept; a null id is never a component's id unless the component has no other.
     Other columns of ``docs`` are ignored. Texts are compared by 64-bit hashes.
     """
+    bound_batches(docs.sparkSession)
     threshold = Fraction(str(threshold))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 

@@ -44,11 +44,23 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of a few megabytes, unless the session sets a size.
+
+    By default a batch holds 10,000 rows, however long; each task keeps several copies of
+    a batch. The setting stays in the session, as Spark reads it when a job starts.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "4m")
+
+
 def add_columns(df: DataFrame, source: str, schema: str, values: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """Add the columns of ``schema``, computed from one column in Arrow batches.
 
     Columns of ``df`` with the same names are replaced.
     """
+    bound_batches(df.sparkSession)
     added = T.StructType.fromDDL(schema)
     names = {f.name.lower() for f in added}
     kept = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in names],
