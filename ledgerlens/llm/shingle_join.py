@@ -150,7 +150,7 @@ def _clusters(keys: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["src", "dst"])
 
     dealt = keys.repartition("key").sortWithinPartitions("key", "digest")
-    return connected_components(dealt.mapInArrow(stars, "src long, dst long").distinct())
+    return connected_components(saved(dealt.mapInArrow(stars, "src long, dst long"), "shingle-stars"))
 
 
 def _tile_links(members: list[tuple[int, int, np.ndarray]], threshold: Fraction) -> list[tuple[int, int]]:
@@ -187,12 +187,12 @@ def _tile_links(members: list[tuple[int, int, np.ndarray]], threshold: Fraction)
     return links
 
 
-def _verified(sets: DataFrame, clusters: DataFrame, bands: _Bands) -> DataFrame:
-    """Links between sets of a cluster that reach the threshold."""
-    edges, threshold = bands.edges.tolist(), bands.threshold
+def _tiles(classes: DataFrame, bands: _Bands) -> DataFrame:
+    """(id, tiles): the tile pairs that each class takes part in, from its size and cluster alone."""
+    edges = bands.edges.tolist()
     band = F.expr(f"array_position(transform(array({','.join(map(str, edges))}), e -> e <= n), false) - 2")
     band = F.when(F.col("n") >= edges[-1], len(edges) - 1).otherwise(band).cast("int")
-    placed = sets.select("digest", "n", "shingles", "component", band.alias("band"))
+    placed = classes.select("id", "digest", "n", "component", band.alias("band"))
     # A cluster that fits into one tile is compared as it is, so each of its sets is sent once.
     cluster = Window.partitionBy("component")
     whole = F.sum("members").over(cluster) * F.max("largest").over(cluster) <= TILE_SHINGLES
@@ -201,7 +201,7 @@ def _verified(sets: DataFrame, clusters: DataFrame, bands: _Bands) -> DataFrame:
                     .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("members"), F.max("n").alias("largest"))
                     .select("component", "band", whole.alias("whole"), F.ceil(F.greatest(F.col("total") / TILE_SHINGLES,
                                                                    F.col("members") / 2000)).cast("int").alias("tiles")))
-    reach = int(np.ceil(np.log(float(1 / threshold)) / np.log(BAND_RATIO))) + 1
+    reach = int(np.ceil(np.log(float(1 / bands.threshold)) / np.log(BAND_RATIO))) + 1
     near = (counts.select("component", F.col("band").alias("other"), "tiles", "whole",
                           F.explode(F.sequence(F.col("band") - reach, F.col("band") + reach)).alias("band"))
                   .groupBy("component", "band")
@@ -213,12 +213,14 @@ def _verified(sets: DataFrame, clusters: DataFrame, bands: _Bands) -> DataFrame:
            struct(o.other as band1, t as tile1, band as band2, tile as tile2, 1 as side),
            struct(band as band1, tile as tile1, o.other as band2, t as tile2,
                   if(o.other = band and t = tile, 2, 0) as side))))))""")
-    dealt = (placed.join(near, ["component", "band"])
-                   .withColumn("tile", (own % F.expr("filter(near, o -> o.other = band)[0].tiles")).cast("int"))
-                   .select("digest", "shingles", "component", F.explode(pairs).alias("p"))
-                   .select(F.xxhash64("component", "p.band1", "p.tile1", "p.band2", "p.tile2").alias("pair"),
-                           F.col("p.side").alias("side"), "digest", "shingles"))
+    named = "transform(pairs, p -> struct(xxhash64(component, p.band1, p.tile1, p.band2, p.tile2) as pair, p.side as side))"
+    return (placed.join(near, ["component", "band"])
+                  .withColumn("tile", (own % F.expr("filter(near, o -> o.other = band)[0].tiles")).cast("int"))
+                  .withColumn("pairs", pairs).select("id", F.expr(named).alias("tiles")))
 
+
+def _verified(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links that reach the threshold between sets (tiles, digest, shingles) of the same tile pair."""
     def compare(batches):
         for table in whole_groups(batches, "pair"):
             pair = table.column("pair").to_numpy()
@@ -232,6 +234,7 @@ def _verified(sets: DataFrame, clusters: DataFrame, bands: _Bands) -> DataFrame:
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["src", "dst"])
 
+    dealt = sets.select("digest", "shingles", F.explode("tiles").alias("tile")).select("tile.*", "digest", "shingles")
     return dealt.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "src long, dst long")
 
 
@@ -260,24 +263,22 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     measured = saved(docs.mapInArrow(measure, f"id {id_type}, n long, digest long"), "shingle-sizes")
     classes = measured.where("n > 0").groupBy("digest").agg(F.min("id").alias("least"), F.max("n").alias("n"))
     bands = _Bands(threshold, measured.agg(F.max("n")).first()[0] or 1)
-    clusters = saved(_clusters(_shared_keys(docs, "id", "text", width, bands)), "shingle-clusters")
-
-    chosen = (classes.join(clusters, classes["digest"] == clusters["node"])
-                     .select(F.col("least").alias("id"), "component"))
+    clusters = _clusters(_shared_keys(docs, "id", "text", width, bands))
+    clustered = saved(classes.join(clusters, classes["digest"] == clusters["node"])
+                             .select(F.col("least").alias("id"), "digest", "n", "component"), "shingle-clusters")
 
     def gather(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), width))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([digest(s) for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["component", "digest", "n", "shingles"])
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["tiles", "digest", "shingles"])
 
     # The least id of a class stands for it; a repeated id may bring other texts, which do no harm.
-    sets = (docs.join(chosen, "id").select("component", "text")
-                .mapInArrow(gather, "component long, digest long, n long, shingles binary")
-                .where("n > 0"))
-    links = _verified(saved(sets, "shingle-sets"), clusters, bands)
+    sets = (docs.join(_tiles(clustered, bands), "id").select("tiles", "text")
+                .mapInArrow(gather, "tiles array<struct<pair:long,side:int>>, digest long, shingles binary")
+                .where("octet_length(shingles) > 0"))
+    links = saved(_verified(sets, threshold), "shingle-links")
     groups = connected_components(links)
     least = (groups.join(classes, groups["node"] == classes["digest"])
                    .select("node", "component", F.col("least").alias("id")))
