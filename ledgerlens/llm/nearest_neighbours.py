@@ -24,12 +24,15 @@ from ledgerlens.llm.tables import saved, whole_groups
 BLOCK = 1024
 #: Times that vectors are dealt into blocks, links per vector, and closest links that are joined.
 DEALS, DEGREE, JOINED = 32, 24, 8
+#: Deals made at once, each of which takes a copy of all vectors on disk.
+DEALS_AT_ONCE = 8
 ROUNDS, HOPS, BEAM = 1, 2, 16
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
+    """Stored half-precision vectors, precise enough to find candidates."""
     data = b"".join(column.to_pylist())
-    return np.frombuffer(data, np.float32).reshape(len(column), -1)
+    return np.frombuffer(data, np.float16).astype(np.float32).reshape(len(column), -1)
 
 
 def _closest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,14 +89,14 @@ def _best(links: DataFrame, k: int) -> DataFrame:
     return links.repartition("node").sortWithinPartitions("node").mapInArrow(choose, LINKS)
 
 
-def _start(nodes: DataFrame, dimensions: int, count: int) -> DataFrame:
-    """Links found in random blocks of nearby vectors."""
+def _start(nodes: DataFrame, dimensions: int, count: int, turns: range) -> DataFrame:
+    """Links found in random blocks of nearby vectors, dealt anew for each turn."""
     levels = max(1, int(np.ceil(np.log(max(2, count / BLOCK)) / np.log(32))))
 
     def deal(batches):
         for batch in batches:
             vector = _vectors(batch.column("vector"))
-            for turn in range(DEALS):
+            for turn in turns:
                 directions = np.random.default_rng(turn).standard_normal((levels, 32, dimensions)).astype(np.float32)
                 key = np.full(len(vector), turn, np.int64)
                 for level in directions:
@@ -171,21 +174,27 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, id_col: s
     valid = F.forall(item, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(item, lambda x: x != 0)
     rows = vectors.where(F.col(id_col).isNotNull() & F.coalesce(valid, F.lit(False))) \
                   .select(F.col(id_col).alias("id"), F.col(vector_col).alias("exact"), F.expr(is_query).alias("query"))
-    sizes = rows.groupBy(F.size("exact").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimensions, count = (sizes["size"], sizes["count"]) if sizes else (1, 0)
+    largest = F.max(F.array_max(F.transform("exact", lambda x: F.abs(x.cast("double"))))).alias("largest")
+    sizes = rows.groupBy(F.size("exact").alias("size")).agg(F.count(F.lit(1)).alias("n"), largest) \
+                .orderBy(F.desc("n"), "size").first()
+    dimensions, count, largest = sizes or (1, 0, 1.0)
     rows = rows.where(F.size("exact") == dimensions)
 
     def packed(batches):
         for batch in batches:
             vector = batch.column("exact")
-            flat = vector.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(vector), -1)
+            flat = vector.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vector), -1)
+            flat = (flat / largest).astype(np.float16)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([v.tobytes() for v in flat], pa.binary())],
                                              ["node", "query", "vector"])
 
     # The least id of equal vectors stands for them all.
     alike = rows.groupBy("exact").agg(F.min("id").alias("node"), F.max("query").alias("query"))
     nodes = saved(alike.select("node", "query", "exact").mapInArrow(packed, "node long, query boolean, vector binary"), "vectors")
-    graph = saved(_best(_start(nodes, dimensions, count), DEGREE), "neighbour-graph")
+    graph = None
+    for first in range(0, DEALS, DEALS_AT_ONCE):
+        links = _start(nodes, dimensions, count, range(first, first + DEALS_AT_ONCE))
+        graph = saved(_best(links if graph is None else graph.unionByName(links), DEGREE), "neighbour-graph")
     for _ in range(ROUNDS):
         graph = saved(_best(graph.unionByName(_descend(graph, nodes)), DEGREE), "neighbour-graph")
     found = _search(graph, nodes, nodes.where("query").select("node"), k + 4)
