@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.graph import linked_groups
-from ledgerlens.plans.ledger import CLEAN_LEDGER_SQL, clean_ledger, with_ledger
+from ledgerlens.plans.ledger import CLEAN_LEDGER_SQL, typed_ledger, with_ledger
 
 
 def linked_supplier_groups(spark: SparkSession, folder: str) -> DataFrame:

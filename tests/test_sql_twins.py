@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_matches_sql
 
-MODULES = ["reports", "profiles", "publishing", "categories", "outputs", "ingest", "streams"]
+MODULES = ["reports", "profiles", "publishing", "categories", "links", "outputs", "ingest", "streams"]
 SHARED = {"TYPED_LEDGER_SQL", "CLEAN_LEDGER_SQL", "PUBLISHER_LINES_SQL"}
 
 
