@@ -26,9 +26,13 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and those where no language makes up half of the letters."""
+    """Drop texts in which no span of any language is found, which are those without letters.
+
+    Mixed texts stay, whatever the share of their main language, and so do all texts with
+    letters when no document has a language to learn from.
+    """
     found = identify_language(docs, train_language_model(docs))
-    return found.where("lang_pred <> 'und' AND lang_score >= 0.5").select(docs.columns)
+    return found.where(F.size("lang_spans") > 0).select(docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -122,10 +122,12 @@ class LanguageModel:
         return chosen
 
     def predict(self, text: str | None) -> tuple[str, float, list[dict]]:
-        """(main language, its share of the letters, spans); ``und`` without letters."""
+        """(main language, its share of the letters, spans); ``und`` without letters or languages."""
         words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        if not words:
             return "und", 0.0, []
+        if not self.languages:
+            return "und", 0.0, [{"start": 0, "end": len(text), "lang": "und"}]
         labels = self.labels(self.word_scores(words))
         sizes = np.bincount(labels, list(map(len, words)), len(self.languages))
         main = int(sizes.argmax())
@@ -179,7 +181,8 @@ def train_language_model(labelled: DataFrame, lang_col: str = "lang", text_col:
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_spans``, from the text alone.
 
-    A text that is null or has no letters is ``und`` with score 0 and no spans. Columns of
+    A text that is null or has no letters is ``und`` with score 0 and no spans. If the model
+    knows no languages, every other text is ``und`` with score 0 and one span. Columns of
     these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

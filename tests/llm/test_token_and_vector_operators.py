@@ -9,7 +9,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import tiktoken
 import tokenizers
+from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from ledgerlens.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from ledgerlens.llm.language_id import identify_language, train_language_model
 from ledgerlens.llm.nearest_neighbours import nearest_neighbours
@@ -82,6 +84,23 @@ def test_languages_are_told_apart_and_mixed_text_is_split(spark):
     assert row.lang_pred == "en" and [s.lang for s in row.lang_spans] == ["en", "de"]
 
 
+def test_mixed_and_unlabelled_texts_stay_in_the_corpus(spark):
+    rng = random.Random(4)
+    # Made-up texts of common words.
+    words = {"en": "the water and that other thing which they should have with these".split(),
+             "de": "der und nicht eine Straße werden zwischen möchte schön über durch".split(),
+             "fr": "les une dans être avec où très même leur français pourquoi beaucoup".split()}
+    text = lambda lang, n: " ".join(rng.choice(words[lang]) for _ in range(n))
+    rows = [(i, text(lang, 60), lang) for i, lang in enumerate([*words] * 40)]
+    rows += [(500, f"{text('en', 80)} {text('de', 50)} {text('fr', 60)}", None), (501, "12 + 3 = 15", None), (502, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mixed = identify_language(docs.where("doc_id = 500"), train_language_model(docs)).first()
+    assert mixed.lang_score < 0.5 and len(mixed.lang_spans) == 3
+    for given in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = {r.doc_id for r in keep_known_languages(spark, given, "").collect()}
+        assert kept == {*range(120), 500}
+
+
 def test_most_true_neighbours_are_found(spark):
     rng = np.random.default_rng(3)
     points = rng.standard_normal((3000, 16))
