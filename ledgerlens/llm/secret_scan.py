@@ -3,7 +3,8 @@
 Patterns catch assignments to secret names, access key ids and long hexadecimal runs.
 Other long strings are candidates: the Shannon entropy of a window sliding over them is
 kept up to date from the counts of the characters that leave and enter, and compared with
-the threshold of the string's character class. Strings on the allow list are passed over.
+the threshold of the string's character class. Where a pattern has matched inside a candidate,
+the parts around the match are candidates of their own. Strings on the allow list are passed over.
 All work is done by built-in functions on each row.
 """
 
@@ -67,6 +68,30 @@ def _random_part(found: Column) -> Column:
     return F.transform(F.array(F.split(found, "")), windows)[0]
 
 
+def _uncovered(candidate: Column, known: Column) -> Column:
+    """[(start, found, name)] of the parts of a candidate between known spans, which come sorted by start.
+
+    Parts shorter than a window are left out. ``name`` is what the allow list judges: a part
+    cut from a longer string comes without the characters that joined it to the rest.
+    """
+    begin, end = candidate["start"], candidate["end"]
+    state = F.struct(begin.alias("at"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("gaps"))
+    gap = lambda a, b: F.array(F.struct(a.alias("start"), b.alias("end")))
+    touching = F.filter(known, lambda k: (k["start"] < end) & (begin < k["end"]))
+    gaps = F.aggregate(touching, state,
+                       lambda a, k: F.struct(F.greatest(a["at"], k["end"]).alias("at"),
+                                             F.concat(a["gaps"], gap(a["at"], k["start"])).alias("gaps")),
+                       lambda a: F.concat(a["gaps"], gap(a["at"], end)))
+
+    def part(g: Column) -> Column:
+        found = F.substring(candidate["found"], g["start"] - begin + 1, g["end"] - g["start"])
+        cut = (g["start"] > begin) | (g["end"] < end)
+        name = F.when(cut, F.regexp_replace(found, "^[-+/_=]+|[-+/_=]+$", "")).otherwise(found)
+        return F.struct(g["start"].alias("start"), found.alias("found"), name.alias("name"))
+
+    return F.transform(F.filter(gaps, lambda g: g["end"] - g["start"] >= WINDOW), part)
+
+
 def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``secrets``: [(kind, start, end)] in order of start, kinds assign, access, hex, entropy.
 
@@ -83,12 +108,11 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     named = lambda spans, kind, order: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind")))
     long_enough = let(F.col("values"), lambda v: F.filter("assign", lambda s, i: F.length(F.get(v, i)) >= 6))
-    rows = rows.select("record", "candidates", F.concat(
-        named(long_enough, "assign", 0), named("access", "access", 1), named("hex", "hex", 2)).alias("known"))
-    unlisted = F.filter("candidates", lambda s: ~F.regexp_like(s["found"], F.lit(f"^({'|'.join(ALLOWED)})$")))
-    fresh = let(F.col("known"), lambda known: F.filter(unlisted, lambda s: ~F.exists(
-        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))
-    scored = F.transform(fresh, lambda s: F.struct(s["start"].alias("start"), _random_part(s["found"]).alias("part")))
+    rows = rows.select("record", "candidates", F.sort_array(F.concat(
+        named(long_enough, "assign", 0), named("access", "access", 1), named("hex", "hex", 2))).alias("known"))
+    parts = let(F.col("known"), lambda known: F.flatten(F.transform("candidates", lambda s: _uncovered(s, known))))
+    unlisted = F.filter(parts, lambda s: ~F.regexp_like(s["name"], F.lit(f"^({'|'.join(ALLOWED)})$")))
+    scored = F.transform(unlisted, lambda s: F.struct(s["start"].alias("start"), _random_part(s["found"]).alias("part")))
     random = F.transform(F.filter(scored, lambda s: s["part"]["low"].isNotNull()), lambda s: F.struct(
         (s["start"] + s["part"]["low"]).alias("start"), F.lit(3).alias("order"),
         (s["start"] + s["part"]["high"]).alias("end"), F.lit("entropy").alias("kind")))
