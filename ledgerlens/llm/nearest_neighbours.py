@@ -29,10 +29,22 @@ DEALS_AT_ONCE = 8
 ROUNDS, HOPS, BEAM = 1, 2, 16
 
 
-def _vectors(column: pa.Array) -> np.ndarray:
-    """Stored half-precision vectors, precise enough to find candidates."""
-    data = b"".join(column.to_pylist())
-    return np.frombuffer(data, np.float16).astype(np.float32).reshape(len(column), -1)
+def _packed(vectors: np.ndarray) -> list[bytes]:
+    """Each vector in half precision, over its own largest component, which comes first."""
+    # Components outside this range, which only double precision can hold, count as its ends.
+    largest = np.clip(np.abs(vectors).max(axis=1, keepdims=True), 1e-35, 1e35)
+    scaled = np.clip(vectors / largest, -1, 1).astype(np.float16)
+    return [a.tobytes() + b.tobytes() for a, b in zip(largest.astype(np.float32), scaled)]
+
+
+def _vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(scaled vectors, their largest components), precise enough to find candidates.
+
+    Links are only compared with others of the same node, so a score leaves out the
+    largest component of the node's own vector.
+    """
+    data = np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1)
+    return data[:, 2:].astype(np.float32), np.ascontiguousarray(data[:, :2]).view(np.float32).ravel()
 
 
 def _closest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,13 +68,13 @@ def _in_blocks(rows: DataFrame, keep: int) -> DataFrame:
         held = None
         for batch in [*batches, None]:
             if batch is not None:
-                new = batch.column("node").to_numpy(), _vectors(batch.column("vector"))
+                new = batch.column("node").to_numpy(), *_vectors(batch.column("vector"))
                 held = new if held is None else tuple(map(np.concatenate, zip(held, new)))
             while held is not None and (len(held[0]) >= 2 * BLOCK or batch is None):
                 size = BLOCK if len(held[0]) >= 2 * BLOCK else len(held[0])
-                node, vector = (x[:size] for x in held)
+                node, vector, largest = (x[:size] for x in held)
                 held = tuple(x[size:] for x in held) if size < len(held[0]) else None
-                scores = vector @ vector.T
+                scores = vector @ vector.T * largest
                 scores[node[:, None] == node] = -np.inf
                 a, b = _closest(scores, keep)
                 fine = np.isfinite(scores[a, b])
@@ -95,7 +107,7 @@ def _start(nodes: DataFrame, dimensions: int, count: int, turns: range) -> DataF
 
     def deal(batches):
         for batch in batches:
-            vector = _vectors(batch.column("vector"))
+            vector, _ = _vectors(batch.column("vector"))
             for turn in turns:
                 directions = np.random.default_rng(turn).standard_normal((levels, 32, dimensions)).astype(np.float32)
                 key = np.full(len(vector), turn, np.int64)
@@ -119,13 +131,13 @@ def _descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     def around(batches):
         for table in whole_groups(batches, "key"):
             key, node = table.column("key").to_numpy(), table.column("node").to_numpy()
-            vector = _vectors(table.column("vector").combine_chunks())
+            vector, largest = _vectors(table.column("vector").combine_chunks())
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]).tolist()
             for start, stop in zip(starts, [*starts[1:], len(key)]):
                 for a in range(start, stop, BLOCK):
-                    own, mine = node[a:min(stop, a + BLOCK)], vector[a:min(stop, a + BLOCK)]
+                    own, mine, size = (x[a:min(stop, a + BLOCK)] for x in (node, vector, largest))
                     if len(own) > 1:
-                        scores = mine @ mine.T
+                        scores = mine @ mine.T * size
                         np.fill_diagonal(scores, -np.inf)
                         i, j = _closest(scores, min(4, len(own) - 1))
                         yield _links(own[i], own[j], scores[i, j])
@@ -153,8 +165,9 @@ def _search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, k: int) -> D
         def score(batches):
             for batch in batches:
                 if batch.num_rows:
-                    both = np.einsum("ij,ij->i", _vectors(batch.column("vector")), _vectors(batch.column("there")))
-                    yield _links(batch.column("node").to_numpy(), batch.column("other").to_numpy(), both)
+                    (vector, _), (there, largest) = _vectors(batch.column("vector")), _vectors(batch.column("there"))
+                    yield _links(batch.column("node").to_numpy(), batch.column("other").to_numpy(),
+                                 np.einsum("ij,ij->i", vector, there) * largest)
 
         found = saved(_best(found.unionByName(scored.mapInArrow(score, LINKS)), k), "search-found")
     return found
@@ -174,18 +187,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, id_col: s
     valid = F.forall(item, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(item, lambda x: x != 0)
     rows = vectors.where(F.col(id_col).isNotNull() & F.coalesce(valid, F.lit(False))) \
                   .select(F.col(id_col).alias("id"), F.col(vector_col).alias("exact"), F.expr(is_query).alias("query"))
-    largest = F.max(F.array_max(F.transform("exact", lambda x: F.abs(x.cast("double"))))).alias("largest")
-    sizes = rows.groupBy(F.size("exact").alias("size")).agg(F.count(F.lit(1)).alias("n"), largest) \
+    sizes = rows.groupBy(F.size("exact").alias("size")).agg(F.count(F.lit(1)).alias("n")) \
                 .orderBy(F.desc("n"), "size").first()
-    dimensions, count, largest = sizes or (1, 0, 1.0)
+    dimensions, count = sizes or (1, 0)
     rows = rows.where(F.size("exact") == dimensions)
 
     def packed(batches):
         for batch in batches:
             vector = batch.column("exact")
             flat = vector.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vector), -1)
-            flat = (flat / largest).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([v.tobytes() for v in flat], pa.binary())],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(_packed(flat), pa.binary())],
                                              ["node", "query", "vector"])
 
     # The least id of equal vectors stands for them all.

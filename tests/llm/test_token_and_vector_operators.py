@@ -119,3 +119,19 @@ def test_most_true_neighbours_are_found(spark):
     assert len(got) == 150 and right >= 0.9 * 1500
     assert got[0] == list(range(100, 110))
     assert nearest_neighbours(table.limit(0), "vec_id % 20 = 0").count() == 0
+
+
+def test_one_huge_vector_hides_no_other_neighbours(spark):
+    rng = np.random.default_rng(6)
+    # Made-up unit vectors, and one a hundred million times as long.
+    points = rng.standard_normal((3000, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    points[7] *= 1e8
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in nearest_neighbours(table, "vec_id % 20 = 0", k=10).collect():
+        got[r.query_id].add(r.vec_id)
+    scores, right = points @ points.T, 0
+    for q in range(0, 3000, 20):
+        right += len(set([i for i in np.argsort(-scores[q]).tolist() if i != q][:10]) & got[q])
+    assert right >= 0.9 * 1500
