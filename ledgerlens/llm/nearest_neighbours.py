@@ -3,9 +3,9 @@
 Every vector starts with the closest vectors it meets in random blocks: vectors are sorted
 by the random directions they point to most, and cut into blocks of fixed size. NN-descent
 then joins neighbours of neighbours: around each vector, all that are linked to it are
-compared with each other, and each keeps the closest it has met. A query starts at its
-own place in the graph and moves greedily: it compares the neighbours of the closest
-vectors found so far, and stops when none of those is new.
+compared with each other, and each keeps the closest it has met. Rounds go on until few links
+change. A query starts at its own place in the graph and moves greedily: it compares the
+neighbours of the closest vectors found so far, and stops when none of those is new.
 
 Blocks and joins have bounded size however vectors cluster, since sorted rows are cut
 every ``BLOCK`` rows. Equal vectors are one node of the graph and come back as single
@@ -26,7 +26,10 @@ BLOCK = 1024
 DEALS, DEGREE, JOINED = 32, 24, 8
 #: Deals made at once, each of which takes a copy of all vectors on disk.
 DEALS_AT_ONCE = 8
-ROUNDS, HOPS, BEAM = 1, 2, 16
+#: Joining ends with the round that changes no more than this share of the links.
+FEW = 0.001
+#: Closest vectors that a query keeps and looks around while it searches.
+WIDTH = 64
 
 
 def _packed(vectors: np.ndarray) -> list[bytes]:
@@ -54,12 +57,14 @@ def _closest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(scores)), k), columns.ravel()
 
 
-def _links(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score.astype(np.float32))],
-                                      ["node", "other", "score"])
+def _links(node: np.ndarray, other: np.ndarray, score: np.ndarray, fresh: np.ndarray | None = None) -> pa.RecordBatch:
+    """Links, which are fresh until the vectors around them have been compared."""
+    fresh = np.ones(len(node), bool) if fresh is None else fresh
+    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score.astype(np.float32)), pa.array(fresh)],
+                                      ["node", "other", "score", "fresh"])
 
 
-LINKS = "node long, other long, score float"
+LINKS = "node long, other long, score float, fresh boolean"
 
 
 def _in_blocks(rows: DataFrame, keep: int) -> DataFrame:
@@ -87,16 +92,17 @@ def _best(links: DataFrame, k: int) -> DataFrame:
     """The k closest distinct others of each node, as arrays in order."""
     def choose(batches):
         for table in whole_groups(batches, "node"):
-            node, other, score = (table.column(c).to_numpy() for c in ("node", "other", "score"))
+            links = [table.column(c).to_numpy() for c in ("node", "other", "score", "fresh")]
+            # Equal links have equal scores up to rounding; one that is not fresh stays.
+            order = np.lexsort((links[3], links[1], links[0]))
+            node, other = links[0][order], links[1][order]
+            order = order[np.r_[True, (node[1:] != node[:-1]) | (other[1:] != other[:-1])]]
+            node, other, score, fresh = (x[order] for x in links)
             order = np.lexsort((other, -score, node))
-            node, other, score = node[order], other[order], score[order]
-            # Equal links have equal scores up to rounding; the first one stays.
-            _, first = np.unique(np.stack([node, other]), axis=1, return_index=True)
-            first.sort()
-            node, other, score = node[first], other[first], score[first]
+            node, other, score, fresh = node[order], other[order], score[order], fresh[order]
             starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
             place = np.arange(len(node)) - np.repeat(starts, np.diff(np.r_[starts, len(node)]))
-            yield _links(node[place < k], other[place < k], score[place < k])
+            yield _links(node[place < k], other[place < k], score[place < k], fresh[place < k])
 
     return links.repartition("node").sortWithinPartitions("node").mapInArrow(choose, LINKS)
 
@@ -122,41 +128,57 @@ def _start(nodes: DataFrame, dimensions: int, count: int, turns: range) -> DataF
 
 
 def _descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round of NN-descent: compare all vectors linked to the same one."""
+    """One round of NN-descent: compare vectors linked to the same one, unless both links are old.
+
+    Only links closer than the last one that a node has are returned.
+    """
     nearest = Window.partitionBy("node").orderBy(F.desc("score"), "other")
     close = graph.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= JOINED)
-    members = (close.select(F.col("node").alias("key"), F.col("other").alias("node"))
-                    .unionByName(close.select(F.col("other").alias("key"), "node")).distinct())
+    members = (close.select(F.col("node").alias("key"), F.col("other").alias("node"), "fresh")
+                    .unionByName(close.select(F.col("other").alias("key"), "node", "fresh"))
+                    .groupBy("key", "node").agg(F.max("fresh").alias("fresh")))
+    last = graph.groupBy("node").agg(F.when(F.count(F.lit(1)) >= DEGREE, F.min("score")).alias("last"))
+    known = nodes.select("node", "vector").join(last, "node", "left") \
+                 .select("node", "vector", F.coalesce("last", F.lit(float("-inf")).cast("float")).alias("last"))
 
     def around(batches):
         for table in whole_groups(batches, "key"):
-            key, node = table.column("key").to_numpy(), table.column("node").to_numpy()
+            key, node, fresh, last = (table.column(c).to_numpy() for c in ("key", "node", "fresh", "last"))
             vector, largest = _vectors(table.column("vector").combine_chunks())
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]).tolist()
+            found = []
             for start, stop in zip(starts, [*starts[1:], len(key)]):
                 for a in range(start, stop, BLOCK):
-                    own, mine, size = (x[a:min(stop, a + BLOCK)] for x in (node, vector, largest))
-                    if len(own) > 1:
-                        scores = mine @ mine.T * size
-                        np.fill_diagonal(scores, -np.inf)
-                        i, j = _closest(scores, min(4, len(own) - 1))
-                        yield _links(own[i], own[j], scores[i, j])
-
-    met = members.join(nodes.select("node", "vector"), "node").select("key", "node", "vector")
+                    part = slice(a, min(stop, a + BLOCK))
+                    if fresh[part].any():
+                        scores = vector[part] @ vector[part].T * largest[part]
+                        closer = (scores > last[part, None]) & (fresh[part, None] | fresh[part])
+                        np.fill_diagonal(closer, False)
+                        i, j = np.nonzero(closer)
+                        found.append((node[a + i], node[a + j], scores[i, j]))
+            if found:
+                yield _links(*map(np.concatenate, zip(*found)))
+
+    met = members.join(known, "node").select("key", "node", "fresh", "last", "vector")
     return met.repartition("key").sortWithinPartitions("key", "node").mapInArrow(around, LINKS)
 
 
+def _converged(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The graph after as many rounds of NN-descent as it takes until few links change."""
+    old, links = F.lit(False).alias("fresh"), graph.count()
+    while True:
+        met = _descend(graph, nodes)
+        graph = saved(_best(graph.select("node", "other", "score", old).unionByName(met), DEGREE), "neighbour-graph")
+        if graph.where("fresh").count() <= FEW * links:
+            return graph
+
+
 def _search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Greedy search from each query's own links; (node, other, score) with the query as node."""
-    found = saved(graph.join(queries, "node", "left_semi"), "search-start")
-    opened = None
-    for _ in range(HOPS):
-        order = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-        front = found if opened is None else found.join(opened, ["node", "other"], "left_anti")
-        front = saved(front.withColumn("place", F.row_number().over(order)).where(F.col("place") <= BEAM)
-                           .select("node", "other"), "search-front")
-        opened = front if opened is None else opened.unionByName(front)
-        reached = (front.select(F.col("node").alias("query"), F.col("other").alias("node")).join(graph, "node")
+    found = saved(graph.join(queries, "node", "left_semi").withColumn("fresh", F.lit(True)), "search-start")
+    while not (front := found.where("fresh")).isEmpty():
+        reached = (front.select(F.col("node").alias("query"), F.col("other").alias("node"))
+                        .join(graph.select("node", "other"), "node")
                         .select(F.col("query").alias("node"), "other").distinct().where("node <> other")
                         .join(found.select("node", "other"), ["node", "other"], "left_anti"))
         scored = (reached.join(nodes.select(F.col("node").alias("other"), F.col("vector").alias("there")), "other")
@@ -169,7 +191,8 @@ def _search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, k: int) -> D
                     yield _links(batch.column("node").to_numpy(), batch.column("other").to_numpy(),
                                  np.einsum("ij,ij->i", vector, there) * largest)
 
-        found = saved(_best(found.unionByName(scored.mapInArrow(score, LINKS)), k), "search-found")
+        seen = found.withColumn("fresh", F.lit(False))
+        found = saved(_best(seen.unionByName(scored.mapInArrow(score, LINKS)), k), "search-found")
     return found
 
 
@@ -206,9 +229,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, id_col: s
     for first in range(0, DEALS, DEALS_AT_ONCE):
         links = _start(nodes, dimensions, count, range(first, first + DEALS_AT_ONCE))
         graph = saved(_best(links if graph is None else graph.unionByName(links), DEGREE), "neighbour-graph")
-    for _ in range(ROUNDS):
-        graph = saved(_best(graph.unionByName(_descend(graph, nodes)), DEGREE), "neighbour-graph")
-    found = _search(graph, nodes, nodes.where("query").select("node"), k + 4)
+    graph = _converged(graph, nodes)
+    found = _search(graph, nodes, nodes.where("query").select("node"), max(WIDTH, k + 4))
 
     members = saved(rows.join(alike.select("exact", "node"), "exact").select("id", "node", "query", "exact"), "members")
     # Of equal vectors, only the k + 1 smallest ids can be among the nearest.
