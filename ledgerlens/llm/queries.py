@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from ledgerlens.llm.decontaminate import remove_benchmark_text
 from ledgerlens.llm.language_id import identify_language, train_language_model
 from ledgerlens.llm.line_dedup import drop_shared_lines
 from ledgerlens.llm.nearest_neighbours import nearest_neighbours
@@ -98,3 +99,12 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth embedding."""
     vectors = spark.read.parquet(table_path(folder, "embeddings")).select("vec_id", "embedding")
     return nearest_neighbours(vectors, "vec_id % 20 = 0", k=20)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat a benchmark item, and the items they come from."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    found = remove_benchmark_text(documents(spark, folder).select("doc_id", "text"), items)
+    return found.select("doc_id", "n_words", "n_hit", F.size("leaked_items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("leaked_items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
