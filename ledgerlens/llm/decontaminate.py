@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import let, saved
 from ledgerlens.llm.words import lower_ascii
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Said as what it holds: Java takes over twenty times as long for the same class said as what it leaves out.
+_LETTER = r"a-zA-Z0-9\x80-\x{10FFFF}"
+WORD = f"[{_LETTER}]+"
 # Each word with what stands before it; what follows the last word is a piece of its own.
 _BREAK = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_PIECE = rf"[{_BREAK}]*+[^{_BREAK}]++|[{_BREAK}]++"
+_PIECE = f"[{_BREAK}]*+[{_LETTER}]++|[{_BREAK}]++"
 # A broadcast hash entry with its words takes about 200 bytes, so one block stays near 100 MB.
 BLOCK_WINDOWS = 500_000
 
 
 def words_of(text: Column) -> Column:
     """Words of letters, digits and characters beyond ASCII, with A-Z taken as a-z."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0))
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lower_ascii)
 
 
 def _windows(words: Column, length: Column | int) -> Column:
@@ -92,7 +94,7 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, width: int = 10, id
     kept = [c for c in docs.columns if c.lower() not in added]
     text = F.col(f"`{text_col}`")
     digest = F.xxhash64(text)
-    count_words = F.coalesce(F.regexp_count(lower_ascii(text), F.lit(WORD)), F.lit(0)).cast("long")
+    count_words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     texts = docs.select(F.col(f"`{id_col}`").alias("doc"), digest.alias("digest"), words_of(text).alias("words"))
     blocks = max(1, -(-sum(r["count"] for r in sizes) // block_windows))
     lengths = sorted(r["length"] for r in sizes) or [width]

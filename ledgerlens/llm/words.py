@@ -9,6 +9,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def lower_ascii(text: Column) -> Column:
-    """The text with A-Z taken as a-z and every other letter as it is."""
-    # lower() is faster than translate() but would also change letters beyond A-Z.
+    """The text with A-Z taken as a-z and every other letter as it is.
+
+    lower() would also change letters beyond A-Z, and translate() is slow, so it is best
+    used on single words, of which few need translate().
+    """
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
