@@ -1,23 +1,27 @@
 """Read a folder of ledger CSV files whose headers and encodings vary.
 
-Spark binds CSV columns by position, so files are read in groups that share
-one header layout and encoding. Each group is one parallel scan whose schema
-carries the header names, and Spark checks every file's own header against
-them (``enforceSchema=false``), so a file is never read by position alone.
-The groups are then aligned by column name and unioned; a column a layout
-lacks is NULL. Quoted commas, doubled quotes and line breaks stay inside one
-value (``multiLine``), values are not trimmed, and a UTF-8 byte-order mark is
-dropped by the reader.
+Spark binds CSV columns by position, so each file's own header is read first; only the
+beginning of a file is touched for that. Files are then scanned together with all others
+that have as many columns, and each value goes to the column its file's header names.
+Headers nobody listed become further columns, and a column a file lacks is NULL. Quoted
+commas, doubled quotes and line breaks stay inside one value (``multiLine``), values are
+not trimmed, and a UTF-8 byte-order mark is dropped.
 """
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import checkpointed
+
 # Published header names and the raw-table columns they load into.
 HEADER_COLUMNS = {
     "Date of Payment": "payment_date",
@@ -42,13 +46,11 @@ HEADER_COLUMNS = {
 }
 RAW_COLUMNS = tuple(HEADER_COLUMNS.values())
 
-# Declared encodings and the charset Spark's reader is given. Windows-1252 is
-# read as ISO-8859-1 and its extra letters restored afterwards.
-SPARK_CHARSETS = {
-    "latin-1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1", "windows-1252": "ISO-8859-1",
-    "cp1252": "ISO-8859-1", "utf-8": "UTF-8", "utf-8-sig": "UTF-8",
-}
-_WINDOWS_1252 = {"windows-1252", "cp1252"}
+# Every file is parsed as ISO-8859-1, which keeps all bytes apart, as commas, quotes and line
+# ends are the same bytes in all these encodings. Values are then read in the file's own one.
+_UTF_8 = ("utf-8", "utf-8-sig")
+_WINDOWS_1252 = ("windows-1252", "cp1252")
+ENCODINGS = ("latin-1", "iso-8859-1", *_UTF_8, *_WINDOWS_1252)
 
 
 def _c1_to_windows_1252() -> tuple[str, str]:
@@ -67,49 +69,6 @@ def _c1_to_windows_1252() -> tuple[str, str]:
 _C1_SRC, _C1_DST = _c1_to_windows_1252()
 
 
-def layout_groups(manifest: DataFrame) -> list[tuple[str, list[str], list[str]]]:
-    """(encoding, header, file paths) per distinct layout of the manifest.
-
-    Only file metadata reaches the driver: Spark's file sources plan from a
-    list of paths in any case. Paths are sorted so column order is stable.
-    """
-    groups = (manifest.groupBy("encoding", "header")
-                      .agg(F.array_sort(F.collect_list("file_path")).alias("paths"))
-                      .collect())
-    return [(g["encoding"], list(g["header"]), list(g["paths"])) for g in groups]
-
-
-def read_layout(spark: SparkSession, root: str, encoding: str, header: list[str],
-                paths: list[str], source_col: str = "filename",
-                positions: bool = False) -> DataFrame:
-    """One scan of the files sharing one header layout and encoding."""
-    enc = encoding.lower()
-    charset = SPARK_CHARSETS.get(enc)
-    if charset is None:
-        raise ValueError(f"unsupported file encoding: {encoding}")
-    unknown = [h for h in header if h not in HEADER_COLUMNS]
-    if unknown:
-        raise ValueError(f"unknown header names {unknown}")
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
-    base = root.rstrip("/")
-    df = (spark.read.schema(schema)
-          .option("header", True).option("enforceSchema", False)
-          .option("multiLine", True).option("escape", '"').option("encoding", charset)
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("mode", "FAILFAST")
-          .csv([f"{base}/{p}" for p in paths]))
-    cols = []
-    for h in header:
-        c = F.col(f"`{h}`")
-        if enc in _WINDOWS_1252:
-            c = F.translate(c, _C1_SRC, _C1_DST)
-        cols.append(c.alias(HEADER_COLUMNS[h]))
-    if positions:
-        # A file is never split (multiLine), so its rows keep file order in one task.
-        cols.append(F.monotonically_increasing_id().alias("_pos"))
-    return df.select(F.expr(_rel_expr(base)).alias(source_col), *cols)
-
-
 def _strip_scheme(path: str) -> str:
     return path.split("://", 1)[-1] if "://" in path else path.removeprefix("file:")
 
@@ -124,60 +83,130 @@ def _rel_expr(base: str) -> str:
             f"length('{quoted}') + 2)")
 
 
+def _decoded(value: Column, encoding: Column) -> Column:
+    """A value parsed as ISO-8859-1, read in its file's own encoding."""
+    return (F.when(F.octet_length(value) == F.length(value), value)
+             .when(encoding.isin(*_UTF_8), F.decode(F.encode(value, "ISO-8859-1"), "UTF-8"))
+             .when(encoding.isin(*_WINDOWS_1252), F.translate(value, _C1_SRC, _C1_DST))
+             .otherwise(value))
+
+
+def _first_record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The header of the file whose beginning a task reads; the rest of the file is left unread."""
+    rows = chain.from_iterable(zip(*(batch.column(c).to_pylist() for c in ("file_path", "start", "line"))) for batch in batches)
+    for path, start, line in rows:
+        if start:
+            return
+        first = line.removeprefix(b"\xef\xbb\xbf")
+        # A quoted name may go on over the next lines.
+        text = (part.decode("latin-1") + "\n" for part in chain([first], (later for *_, later in rows)))
+        names = next(csv.reader(text), [])
+        yield pa.RecordBatch.from_pydict({"file_path": [path], "names": [names]},
+                                         pa.schema([("file_path", pa.string()), ("names", pa.list_(pa.string()))]))
+        return
+
+
+def read_headers(spark: SparkSession, root: str, file_glob: str = "*") -> DataFrame:
+    """(file_path, names): the header of every file under ``root`` that is not empty.
+
+    Each file gets tasks of its own, which stop after the header, so large files cost no
+    more than small ones. Names are still as parsed in ISO-8859-1.
+    """
+    setting, split = "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
+    under = {"recursiveFileLookup": "true", "pathGlobFilter": file_glob}
+    before = spark.conf.get(setting)
+    # Spark packs files into one task until their sizes and opening costs fill a split.
+    spark.conf.set(setting, spark.conf.get(split))
+    try:
+        lines = (spark.read.options(**under).text(root)
+                      .select(F.expr(_rel_expr(root)).alias("file_path"), F.col("_metadata.file_block_start").alias("start"),
+                              F.col("value").cast("binary").alias("line")))
+        headers = checkpointed(lines.mapInArrow(_first_record, "file_path string, names array<string>"))
+    finally:
+        spark.conf.set(setting, before)
+    files = spark.read.format("binaryFile").options(**under).load(root).where("length > 0").select("path").count()
+    if headers.count() != files:
+        raise RuntimeError(f"headers of {headers.count()} files were read, but {root} holds {files} files")
+    return headers
+
+
+def _column_names(names: Column, encoding: Column) -> Column:
+    """Raw-table columns for the names of one header.
+
+    A listed header has its own column. Any other is lower-cased, with each run of other
+    characters than letters and digits made one '_'; a blank one is 'unnamed'. A name that
+    comes again in the same header gets its place added, so that no column is lost.
+    """
+    listed = F.create_map(*[F.lit(x) for pair in HEADER_COLUMNS.items() for x in pair])
+
+    def column(name: Column) -> Column:
+        plain = F.trim(_decoded(name, encoding))
+        made = F.regexp_replace(F.lower(plain), r"[^\p{L}\p{Nd}]+", "_")
+        return F.coalesce(listed[plain], F.when(made == "", "unnamed").otherwise(made))
+
+    columns = F.transform(names, column)
+    again = lambda c, i: F.array_position(columns, c) <= i
+    return F.transform(columns, lambda c, i: F.when(again(c, i), F.concat_ws("_", c, i + 1)).otherwise(c))
+
+
 def read_ledger_csvs(spark: SparkSession, root: str, manifest: DataFrame,
                      source_col: str = "filename", line_numbers: bool = False) -> DataFrame:
-    """All files of ``manifest`` (file_path relative to ``root``, encoding,
-    header) as one raw table tagged with each row's relative path.
-
-    Every raw column is present, in table order; a column missing from a
-    file's header is NULL on its rows. Header-only files give no rows. With
-    ``line_numbers``, ``line_no`` numbers each file's data lines from 1.
+    """All files of ``manifest`` (file_path relative to ``root``, encoding) as one raw
+    table tagged with each row's relative path.
+
+    Every listed raw column is present, in table order, then every unlisted one found in
+    any file, in the order in which they stand in the files; a column missing from a
+    file's header is NULL on its rows. Header-only files give no rows. A line with more or
+    fewer values than its header stops the load, as does an unknown encoding or a file
+    that is not there. With ``line_numbers``, ``line_no`` numbers each file's data lines
+    from 1.
     """
+    base = root.rstrip("/")
+    encoding = F.lower("encoding")
+    wanted = manifest.select("file_path", F.when(encoding.isin(*ENCODINGS), encoding).otherwise(
+        F.raise_error(F.concat(F.lit("unsupported file encoding: "), "encoding"))).alias("encoding"))
+    found = read_headers(spark, base)
+    files = checkpointed(wanted.join(found, "file_path", "left").select(
+        "file_path", "encoding", F.size("names").alias("width"),
+        _column_names(F.col("names"), F.col("encoding")).alias("columns")))
+    # Only names and paths reach the driver: Spark plans a scan from a list of paths in any case.
+    placed = files.select(F.posexplode("columns").alias("place", "column")).groupBy("column").agg(F.min("place").alias("place"))
+    unlisted = [r["column"] for r in placed.orderBy("place", "column").collect() if r["column"] not in RAW_COLUMNS]
+    columns = [*RAW_COLUMNS, *unlisted]
+    groups = files.groupBy("width").agg(F.array_sort(F.collect_list("file_path")).alias("paths")).orderBy("width").collect()
+    places = F.transform(F.array(*[F.lit(c) for c in columns]), lambda c: F.array_position("columns", c).cast("int") - 1)
+    layouts = files.select(F.col("file_path").alias(source_col), "encoding", places.alias("places"))
+
     extra = ["_pos"] if line_numbers else []
     parts = []
-    for encoding, header, paths in layout_groups(manifest):
-        df = read_layout(spark, root, encoding, header, paths, source_col, line_numbers)
-        missing = [c for c in RAW_COLUMNS if c not in df.columns]
-        parts.append(df.select(source_col, *[c for c in RAW_COLUMNS if c in df.columns],
-                               *[F.lit(None).cast("string").alias(c) for c in missing], *extra)
-                       .select(source_col, *RAW_COLUMNS, *extra))
+    for width, paths in groups:
+        if width is None or width < 0:
+            raise FileNotFoundError(f"no readable header under {root} for {paths[:5]}")
+        schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(width)])
+        lines = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+                      .option("encoding", "ISO-8859-1").option("mode", "FAILFAST")
+                      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                      .csv([f"{base}/{p}" for p in paths]))
+        # A file is never split (multiLine), so its rows keep file order in one task.
+        parts.append(lines.select(F.expr(_rel_expr(base)).alias(source_col), F.array(*schema.names).alias("_values"),
+                                  *[F.monotonically_increasing_id().alias(c) for c in extra]))
     if not parts:
         cols = [f"{source_col} string"] + (["line_no int"] if line_numbers else [])
-        schema = ", ".join(cols + [f"{c} string" for c in RAW_COLUMNS])
-        return spark.createDataFrame([], schema)
-    raw = reduce(lambda a, b: a.unionByName(b), parts)
+        return spark.createDataFrame([], ", ".join(cols + [f"{c} string" for c in RAW_COLUMNS]))
+    lines = reduce(DataFrame.unionByName, parts).join(layouts, source_col)
+    raw = lines.select(source_col, *extra, *[_decoded(F.get("_values", F.get("places", F.lit(i))), F.col("encoding")).alias(c)
+                                             for i, c in enumerate(columns)])
     if not line_numbers:
         return raw
     # One file's lines form one group; a file is bounded, whatever the folder's size.
     number = F.row_number().over(Window.partitionBy(source_col).orderBy("_pos"))
-    return raw.select(source_col, number.cast("int").alias("line_no"), *RAW_COLUMNS)
-
-
-def discover_files(spark: SparkSession, root: str, file_glob: str = "*.csv",
-                   encoding: str = "latin-1") -> DataFrame:
-    """A manifest (file_path, encoding, header) for files under ``root`` that
-    arrive without one, every file taken to be in ``encoding``.
-
-    Each file's header is its first line, found in one text scan: lines of a
-    file's first split keep their order, so the first of them is the header.
-    Header names are plain ASCII, so the line is readable whatever the file's
-    encoding; a byte-order mark, a carriage return and quotes are stripped.
-    """
-    text = (spark.read.option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", file_glob).text(root)
-                 .where(F.col("_metadata.file_block_start") == 0)
-                 .select(F.expr(_rel_expr(root)).alias("file_path"), "value",
-                         F.monotonically_increasing_id().alias("_pos")))
-    first = text.groupBy("file_path").agg(F.min_by("value", "_pos").alias("line"))
-    line = F.regexp_replace(F.col("line"), "^\ufeff|\r$", "")
-    names = F.transform(F.split(line, ","),
-                        lambda h: F.regexp_replace(F.trim(h), '^"|"$', ""))
-    return first.select("file_path", F.lit(encoding).alias("encoding"), names.alias("header"))
+    return raw.select(source_col, number.cast("int").alias("line_no"), *[F.col(f"`{c}`") for c in columns])
 
 
 def read_csv_folder(spark: SparkSession, root: str, file_glob: str = "*.csv",
                     encoding: str = "latin-1", source_col: str = "filename",
                     line_numbers: bool = False) -> DataFrame:
-    """Every CSV file under ``root`` as one raw table, headers discovered from the files."""
-    return read_ledger_csvs(spark, root, discover_files(spark, root, file_glob, encoding),
-                            source_col, line_numbers)
+    """Every CSV file under ``root`` as one raw table, every file taken to be in ``encoding``."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob)
+                  .load(root).where("length > 0").select(F.expr(_rel_expr(root)).alias("file_path"), F.lit(encoding).alias("encoding")))
+    return read_ledger_csvs(spark, root, files, source_col, line_numbers)

@@ -52,6 +52,50 @@ def test_loader_aligns_headers_and_decodes(spark):
     assert rows[("b/mar.csv", "€uro Ltd")].payment_date is None
 
 
+def test_loader_keeps_columns_nobody_listed(spark):
+    root = tempfile.mkdtemp(prefix="ledger-unlisted-")
+    # Made-up files: a quoted comma and a line break in headers, repeated, blank and accented names.
+    _write(f"{root}/a.csv", '"Checked by, date",Supplier,Amount\n7,Acme,"1,000"\n', "utf-8-sig")
+    _write(f"{root}/b/b.csv", "Supplier,Batch,Batch,,Équipe\nBé,1,2,3,4\n,5,,,\n", "latin-1")
+    _write(f"{root}/c.csv", '"Two\nlines", Amount \n"a\nb",5\n', "latin-1")
+    _write(f"{root}/d.csv", "Équipe,Supplier\né€,x\n", "utf-8")
+    # One long file, read in several splits.
+    _write(f"{root}/e.csv", "Amount,Batch\n" + "1,9\n" * 40_000, "utf-8")
+    _write(f"{root}/nothing.csv", "", "utf-8")
+    manifest = spark.createDataFrame([("a.csv", "utf-8-sig"), ("b/b.csv", "latin-1"), ("c.csv", "latin-1"),
+                                      ("d.csv", "utf-8"), ("e.csv", "utf-8")], "file_path string, encoding string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        df = read_ledger_csvs(spark, root, manifest, line_numbers=True)
+        got = df.where("filename <> 'e.csv'").collect()
+        assert df.where("batch = '9' AND amount = '1'").count() == 40_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    extra = ["checked_by_date", "two_lines", "équipe", "batch", "batch_3", "unnamed"]
+    assert df.columns == ["filename", "line_no", *RAW_COLUMNS, *extra]
+    rows = {(r.filename, r.line_no, r.supplier, r.amount, *(r[c] for c in extra)) for r in got}
+    assert rows == {
+        ("a.csv", 1, "Acme", "1,000", "7", None, None, None, None, None),
+        ("b/b.csv", 1, "Bé", None, None, None, "4", "1", "2", "3"),
+        ("b/b.csv", 2, None, None, None, None, None, "5", None, None),
+        ("c.csv", 1, None, "5", None, "a\nb", None, None, None, None),
+        ("d.csv", 1, "x", None, None, None, "é€", None, None, None)}
+
+
+def test_loader_stops_at_faulty_files(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="ledger-faulty-")
+    # Made-up files.
+    _write(f"{root}/short.csv", "Supplier,Amount\nonly one value\n", "utf-8")
+    _write(f"{root}/fine.csv", "Supplier,Amount\na,1\n", "utf-8")
+    for path, encoding in (("short.csv", "utf-8"), ("absent.csv", "utf-8"), ("fine.csv", "ebcdic")):
+        manifest = spark.createDataFrame([(path, encoding)], "file_path string, encoding string")
+        with pytest.raises(Exception):
+            read_ledger_csvs(spark, root, manifest).collect()
+    assert read_ledger_csvs(spark, root, manifest.limit(0)).count() == 0
+
+
 def _clean_sample(spark, sf_small):
     return deduplicate(standardize(read_table(spark, sf_small, "payment_lines")))
 
