@@ -1,12 +1,12 @@
 """The current ledger kept as an upserted table, one entry per publisher-month.
 
 Each arriving batch of files is reduced to the highest version per
-publisher-month; a publisher-month is replaced only when that version is
-higher than the one the table holds, so an older delivery arriving late never
-replaces a newer one. Storage is append-only: a batch writes the lines of the
+publisher-month (of equal versions, the greatest file id); a publisher-month is
+replaced only when that file comes after the one the table holds, so an older
+delivery arriving late never replaces a newer one. Storage is append-only: a batch writes the lines of the
 publisher-months it replaces to a fresh attempt folder, partitioned by
 publisher and month, and then a new snapshot of the version table (one row
-per publisher-month: version and the attempt holding its lines). Readers take
+per publisher-month: version, file and the attempt holding its lines). Readers take
 from each publisher-month only the attempt its current version names, so
 superseded lines, lines of a header-only replacement's predecessor and
 attempts a stopped batch left behind are never returned, and nothing is
@@ -16,15 +16,16 @@ overwritten or deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.publishing import current_files
+from ledgerlens.operators.publishing import current_files, utc_date
 
 KEYS = ("publisher_id", "period_month")
-VERSIONS_SCHEMA = "publisher_id bigint, period_month date, version int, attempt string"
+VERSIONS_SCHEMA = "publisher_id bigint, period_month date, version int, file_id bigint, attempt string"
 
 
 class CurrentLedger:
@@ -34,7 +35,11 @@ class CurrentLedger:
         self.spark = spark
         self.lines_path = f"{path.rstrip('/')}/lines"
         self.versions_root = f"{path.rstrip('/')}/versions"
-        self._snapshot = self._latest_snapshot()
+        self.snapshot = self._latest_snapshot()
+        # Attempts that any snapshot names; those that stopped before theirs are not among them.
+        # One id per applied batch is all that is gathered on the driver.
+        self.attempts = set() if self.snapshot is None else {
+            r[0] for r in spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_root).select("attempt").distinct().collect()}
 
     def _latest_snapshot(self) -> str | None:
         """The newest committed snapshot of versions on storage.
@@ -52,55 +57,58 @@ class CurrentLedger:
                 return None
             raise
 
-    def _versions(self) -> DataFrame | None:
-        if self._snapshot is None:
-            return None
-        return (self.spark.read.schema(VERSIONS_SCHEMA)
-                    .parquet(f"{self.versions_root}/snapshot={self._snapshot}"))
+    def versions(self, snapshot: str | None = None) -> DataFrame:
+        """The file applied to each publisher-month, now or as of an earlier snapshot."""
+        snapshot = snapshot or self.snapshot
+        if snapshot is None:
+            return self.spark.createDataFrame([], VERSIONS_SCHEMA)
+        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(f"{self.versions_root}/snapshot={snapshot}")
 
     def apply(self, files: DataFrame, lines: DataFrame) -> None:
         """Upsert one batch of delivered files (manifest rows) and their lines."""
         attempt = uuid.uuid4().hex
-        incoming = current_files(files).select(*KEYS, "version", "file_path")
-        known = self._versions()
-        if known is None:
-            winners = incoming
-        else:
-            held = known.select(*KEYS, F.col("version").alias("held"))
-            winners = (incoming.join(held, list(KEYS), "left")
-                               .where(F.col("held").isNull() | (F.col("version") > F.col("held")))
-                               .drop("held"))
+        known = self.versions()
+        held = known.select(*KEYS, F.struct("version", "file_id").alias("held"))
+        winners = (current_files(files).select(*KEYS, "version", "file_id", "file_path").join(held, list(KEYS), "left")
+                                       .where(F.col("held").isNull() | (F.struct("version", "file_id") > F.col("held")))
+                                       .drop("held"))
         new_lines = (winners.select(F.col("file_path").alias("source_file"), *KEYS, "version")
                             .join(lines, "source_file"))
         # Clustered by publisher-month, so a partition gets few files; large ones are split.
         (new_lines.hint("rebalance", *KEYS).write.mode("errorifexists")
                   .partitionBy(*KEYS).parquet(f"{self.lines_path}/attempt={attempt}"))
-        replaced = winners.select(*KEYS, "version", F.lit(attempt).alias("attempt"))
-        if known is None:
-            merged = replaced
-        else:
-            merged = known.join(replaced.select(*KEYS), list(KEYS), "left_anti").unionByName(replaced)
-        number = 1 if self._snapshot is None else int(self._snapshot.split("-")[0]) + 1
+        replaced = winners.select(*KEYS, "version", "file_id", F.lit(attempt).alias("attempt"))
+        merged = known.join(replaced.select(*KEYS), list(KEYS), "left_anti").unionByName(replaced)
+        number = 1 if self.snapshot is None else int(self.snapshot.split("-")[0]) + 1
         name = f"{number:012d}-{attempt[:8]}"
         # One file, which appears whole or not at all: a stop never leaves half a snapshot.
         merged.repartition(1).write.mode("errorifexists").parquet(f"{self.versions_root}/snapshot={name}")
-        self._snapshot = name
+        self.snapshot = name
+        self.attempts.add(attempt)
+
+    def stored(self, line_schema: str) -> DataFrame:
+        """All stored lines of the attempts this table has used, superseded ones included."""
+        schema = f"{line_schema}, version int, attempt string, publisher_id bigint, period_month date"
+        if not self.attempts:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", self.lines_path)
+                    .parquet(*[f"{self.lines_path}/attempt={a}" for a in sorted(self.attempts)]))
 
     def table(self, line_schema: str) -> DataFrame:
-        """Lines of the current version of every publisher-month.
+        """Lines of the current version of every publisher-month."""
+        known = self.versions().select(*KEYS, "attempt")
+        return self.stored(line_schema).join(known, [*KEYS, "attempt"], "left_semi").drop("attempt")
 
-        Only the attempt folders the current snapshot names are read (their ids,
-        one per applied batch, are the only thing gathered on the driver), so
-        superseded and abandoned attempts cost nothing to skip.
-        """
-        known = self._versions()
-        schema = (f"{line_schema}, version int, attempt string, publisher_id bigint, "
-                  "period_month date")
-        if known is None:
-            return self.spark.createDataFrame([], schema).drop("attempt")
-        attempts = [r[0] for r in known.select("attempt").distinct().collect()]
-        if not attempts:
-            return self.spark.createDataFrame([], schema).drop("attempt")
-        stored = (self.spark.read.schema(schema).option("basePath", self.lines_path)
-                      .parquet(*[f"{self.lines_path}/attempt={a}" for a in attempts]))
-        return stored.join(known, [*KEYS, "version", "attempt"], "left_semi").drop("attempt")
+
+def deliveries(files: DataFrame, lines: DataFrame, path: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Replay delivered files in batches, one per calendar month (UTC) of their arrival, oldest first.
+
+    Lines are dealt to their batches once, in a table at ``path``, so that a batch reads
+    only its own. Only the months of arrival reach the driver.
+    """
+    spark, arrival = files.sparkSession, F.trunc(utc_date("received_at"), "month")
+    dated = files.select(F.col("file_path").alias("source_file"), arrival.alias("arrival"))
+    lines.join(dated, "source_file").hint("rebalance", "arrival").write.partitionBy("arrival").parquet(path)
+    dealt = spark.read.schema(f"{lines.schema.toDDL()}, arrival date").parquet(path)
+    for (month,) in files.select(arrival.alias("arrival")).distinct().orderBy("arrival").collect():
+        yield files.where(arrival == F.lit(month)), dealt.where(F.col("arrival") == F.lit(month)).drop("arrival")

@@ -93,7 +93,8 @@ def period_completeness(publishers: DataFrame, files: DataFrame, lines: DataFram
 
 
 def current_files(files: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """The highest-version file of each publisher and month (received by ``as_of``).
+    """The highest-version file of each publisher and month (received by ``as_of``);
+    of equal versions, the one with the greatest file_id.
 
     Versions of one publisher-month are a handful of rows, so the window per
     group is small however many files there are.
@@ -101,7 +102,7 @@ def current_files(files: DataFrame, as_of: dt.datetime | None = None) -> DataFra
     if as_of is not None:
         files = files.where(F.col("received_at") <= F.lit(as_of))
     w = Window.partitionBy("publisher_id", "period_month").orderBy(F.col("version").desc(),
-                                                                   F.col("received_at").desc())
+                                                                   F.col("file_id").desc())
     return (files.withColumn("_rn", F.row_number().over(w))
                  .where(F.col("_rn") == 1).drop("_rn"))
 

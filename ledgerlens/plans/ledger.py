@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import SPACE_SEPARATORS
 from ledgerlens.operators.cleaning import TYPED_COLUMNS, deduplicate, standardize
+from ledgerlens.operators.publishing import current_files
 from ledgerlens.sources.tables import read_table
 
 
@@ -39,6 +40,14 @@ def publisher_lines(spark: SparkSession, folder: str) -> DataFrame:
                  .select("publisher_id", *TYPED_COLUMNS).distinct())
 
 
+def current_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`publisher_lines`, but only of each publisher-month's current file."""
+    files = current_files(read_table(spark, folder, "ledger_files")).select(
+        F.col("file_path").alias("source_file"), "publisher_id")
+    return (typed_ledger(spark, folder, keep=("source_file",)).join(files, "source_file")
+                 .select("publisher_id", *TYPED_COLUMNS).distinct())
+
+
 # Unicode space separators, as trimmed by the typed ledger.
 _SP = SPACE_SEPARATORS
 
@@ -129,6 +138,17 @@ PUBLISHER_LINES_SQL = """plines AS (
 )"""
 
 
+# Publisher lines of the current files only.
+CURRENT_LINES_SQL = """current_lines AS (
+  SELECT DISTINCT f.publisher_id, t.payment_date, t.payment_month, t.supplier, t.expense_type,
+         t.expense_area, t.supplier_type, t.supplier_post_code, t.amount,
+         t.transaction_number, t.description
+  FROM typed t JOIN (SELECT * FROM ledger_files QUALIFY row_number() OVER (
+         PARTITION BY publisher_id, period_month ORDER BY version DESC, file_id DESC) = 1) f
+    ON t.source_file = f.file_path
+)"""
+
+
 def with_ledger(body: str, *ctes: str, recursive: bool = False) -> str:
     """Prefix a query with the typed ledger and the given extra CTEs."""
     head = "WITH RECURSIVE " if recursive else "WITH "

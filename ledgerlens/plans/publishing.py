@@ -178,29 +178,16 @@ SELECT header, count(*) AS files, min(period_month) AS first_period,
 FROM ledger_files GROUP BY header"""
 
 
-def current_ledger(spark: SparkSession, folder: str, batch_by: str | None = None) -> DataFrame:
+def current_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the latest version of every publisher-month file.
 
-    Files are upserted into a current-ledger table (see
-    :class:`~ledgerlens.operators.current.CurrentLedger`): a higher version
-    replaces a publisher-month's lines, a lower one never does. A fresh table
-    takes every file delivered so far in one batch; ``batch_by`` ('month' or
-    'year') replays deliveries in arrival batches instead. Only the calendar
-    of arrival periods reaches the driver.
+    All files delivered so far are taken into a fresh current-ledger table in one batch
+    (see :class:`~ledgerlens.operators.current.CurrentLedger`).
     """
-    files = _files(spark, folder)
     lines = raw_lines(spark, folder).select(*RAW_LINE_COLUMNS)
     table = CurrentLedger(spark, new_work_dir(spark, "current-ledger"))
-    if batch_by is None:
-        table.apply(files, lines)
-    else:
-        arrival = F.trunc(F.to_date("received_at"), batch_by)
-        periods = [r[0] for r in files.select(arrival.alias("p")).distinct().orderBy("p").collect()]
-        for period in periods:
-            table.apply(files.where(arrival == F.lit(period)), lines)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema.fields)
-    out = table.table(schema)
-    return out.select("publisher_id", "period_month", "version", *RAW_LINE_COLUMNS)
+    table.apply(_files(spark, folder), lines)
+    return table.table(lines.schema.toDDL()).select("publisher_id", "period_month", "version", *RAW_LINE_COLUMNS)
 
 
 def _current_sql(where: str) -> str:
@@ -208,7 +195,7 @@ def _current_sql(where: str) -> str:
     return f"""
 WITH f AS (SELECT * FROM ledger_files {where}),
 c AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY publisher_id, period_month
-                                                 ORDER BY version DESC, received_at DESC) = 1)
+                                                 ORDER BY version DESC, file_id DESC) = 1)
 SELECT c.publisher_id, c.period_month, c.version, {cols}
 FROM c JOIN payment_lines p ON p.source_file = c.file_path"""
 
