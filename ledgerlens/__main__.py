@@ -19,7 +19,7 @@ from ledgerlens.session import build_session
 from ledgerlens.sources.csv_ledger import read_csv_folder
 
 JOB_MODULES = ("reports", "profiles", "publishing", "categories", "estimates", "links",
-               "forecasts", "outputs", "ingest", "streams")
+               "forecasts", "outputs", "ingest", "streams", "payments", "payees", "stored")
 
 
 def jobs() -> dict:

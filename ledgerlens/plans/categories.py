@@ -44,6 +44,21 @@ SELECT {_CLEAN_COLS}, coalesce(m.v, 'unclassified') AS spend_class
 FROM clean c LEFT JOIN m ON m.k = c.expense_type""", CLEAN_LEDGER_SQL, _map_cte("spend_class"))
 
 
+def labels_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines with the label and spend class their category had on the day of payment."""
+    return categories.label_by_date(clean_ledger(spark, folder), read_table(spark, folder, "category_changes"))
+
+
+LABELS_OVER_TIME_SQL = with_ledger(f"""
+SELECT {_CLEAN_COLS}, coalesce(e.readable_label, c.expense_type) AS expense_label,
+       coalesce(e.spend_class, 'unclassified') AS spend_class
+FROM clean c ASOF LEFT JOIN entries e ON e.category = c.expense_type AND c.payment_date >= e.effective_from""",
+    CLEAN_LEDGER_SQL, f"""entries AS (
+  SELECT {sql_trim('expense_type')} AS category, effective_from, readable_label, spend_class FROM category_changes
+  QUALIFY row_number() OVER (PARTITION BY category, effective_from ORDER BY change_id DESC) = 1
+)""")
+
+
 def procurement_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Top-10 and top-50 supplier shares of procurement spend only."""
     flagged = flag_transfers(spark, folder).where(F.col("spend_class") == "procurement")

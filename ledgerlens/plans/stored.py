@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import TYPED_COLUMNS
 from ledgerlens.operators.current import CurrentLedger, deliveries
 from ledgerlens.operators.monthly_figures import MonthlyFigures
 from ledgerlens.operators.publishing import current_files, lines_of_files
-from ledgerlens.plans.ledger import CURRENT_LINES_SQL, raw_lines, with_ledger
+from ledgerlens.operators.star_schema import StarSchema
+from ledgerlens.plans.categories import _map_cte
+from ledgerlens.plans.ledger import CURRENT_LINES_SQL, current_lines, raw_lines, with_ledger
 from ledgerlens.plans.publishing import CURRENT_LEDGER_SQL, RAW_LINE_COLUMNS
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table
@@ -59,3 +62,25 @@ REFRESH_MONTHLY_FIGURES_SQL = with_ledger("""
 SELECT publisher_id, payment_month, count(*) AS lines, count(DISTINCT supplier) AS suppliers,
        CAST(sum(amount) AS DECIMAL(28,2)) AS spend
 FROM current_lines GROUP BY publisher_id, payment_month""", CURRENT_LINES_SQL)
+
+
+def dashboard_star_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Payments of the current files as a fact table with dimensions, read back and joined."""
+    star = StarSchema(spark, target or new_work_dir(spark, "star-schema"))
+    star.write(current_lines(spark, folder), read_table(spark, folder, "publishers"), read_table(spark, folder, "expense_categories"))
+    return star.joined().select("publisher_id", "publisher_name", *TYPED_COLUMNS, "fiscal_year", "expense_label", "spend_class",
+                                "supplier_key")
+
+
+# Suppliers of a first run are numbered in binary order.
+DASHBOARD_STAR_SCHEMA_SQL = with_ledger("""
+, keys AS (SELECT supplier, row_number() OVER (ORDER BY supplier) AS supplier_key
+           FROM (SELECT DISTINCT supplier FROM current_lines WHERE supplier IS NOT NULL))
+SELECT c.publisher_id, p.publisher_name, c.* EXCLUDE (publisher_id),
+       'FY' || year(payment_month - INTERVAL 3 MONTH) || '-'
+         || lpad(CAST((year(payment_month - INTERVAL 3 MONTH) + 1) % 100 AS VARCHAR), 2, '0') AS fiscal_year,
+       coalesce(labels.v, c.expense_type) AS expense_label, coalesce(classes.v, 'unclassified') AS spend_class,
+       coalesce(keys.supplier_key, 0) AS supplier_key
+FROM current_lines c LEFT JOIN publishers p USING (publisher_id) LEFT JOIN keys ON keys.supplier = c.supplier
+     LEFT JOIN labels ON labels.k = c.expense_type LEFT JOIN classes ON classes.k = c.expense_type""",
+    CURRENT_LINES_SQL, _map_cte("readable_label").replace("m AS", "labels AS", 1), _map_cte("spend_class").replace("m AS", "classes AS", 1))

@@ -1,8 +1,8 @@
 """The ledger's stored tables.
 
 A data folder holds one Parquet table per name: ``payment_lines`` (raw lines
-as text), ``ledger_files`` (one row per delivered file), ``publishers`` and
-``expense_categories``. Reads are lazy, so Catalyst prunes columns and pushes
+as text), ``ledger_files`` (one row per delivered file), ``publishers``,
+``expense_categories`` and ``category_changes`` (dated entries of the mapping). Reads are lazy, so Catalyst prunes columns and pushes
 filters into the Parquet scan.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LEDGER_TABLES = ("payment_lines", "ledger_files", "publishers", "expense_categories")
+LEDGER_TABLES = ("payment_lines", "ledger_files", "publishers", "expense_categories", "category_changes")
 
 
 def table_path(folder: str, name: str) -> str:
