@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_mean, round_half_up
-from ledgerlens.operators.cleaning import TYPED_COLUMNS, amount_fault
+from ledgerlens.operators.cleaning import TYPED_COLUMNS, amount_fault, typed_columns
 
 DUPLICATE_KEY = ("supplier", "payment_date", "amount", "transaction_number")
 SEVEN_COLUMN_KEY = DUPLICATE_KEY + ("expense_type", "expense_area", "description")
@@ -118,24 +118,20 @@ def supplier_type_conflicts(typed: DataFrame) -> DataFrame:
                 .where(F.size("types") >= 2))
 
 
-def reconcile(raw: DataFrame, typed: DataFrame, clean: DataFrame) -> DataFrame:
-    """The cleaning step's hand checks as rows of (check, expected, actual, passed)."""
-    surplus = copy_groups(typed).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))
-                                     .cast("bigint").alias("v"))
-    typed_rows = typed.agg(F.count(F.lit(1)).alias("v"))
-    clean_stats = (clean.groupBy("supplier")
-                        .agg(F.count(F.lit(1)).alias("n"),
-                             F.count_if(F.col("amount") <= 0).alias("np"))
-                        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-                             F.count("supplier").alias("suppliers"),
-                             F.coalesce(F.sum("np"), F.lit(0)).alias("non_positive")))
-    typed_suppliers = typed.agg(F.count_distinct("supplier").alias("v"))
-    unreadable = raw.agg(F.count_if(amount_fault("amount")).alias("v"))
-    one = (typed_rows.select(F.col("v").alias("typed_rows"))
-           .crossJoin(surplus.select(F.col("v").alias("surplus")))
-           .crossJoin(clean_stats)
-           .crossJoin(typed_suppliers.select(F.col("v").alias("typed_suppliers")))
-           .crossJoin(unreadable.select(F.col("v").alias("unreadable"))))
+def reconcile(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """The cleaning step's hand checks as rows of (check, expected, actual, passed).
+
+    One pass over the raw lines counts what cleaning should give, one over the clean ones what it gave.
+    """
+    copies = (raw.select(*typed_columns(), amount_fault("amount").cast("int").alias("bad")).groupBy(*TYPED_COLUMNS)
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")))
+    none = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    should = (copies.groupBy("supplier").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("surplus"), F.sum("bad").alias("bad"))
+                    .agg(none("n").alias("typed_rows"), none("surplus").alias("surplus"), none("bad").alias("unreadable"),
+                         F.count("supplier").alias("typed_suppliers")))
+    gave = (clean.groupBy("supplier").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("amount") <= 0).alias("np"))
+                 .agg(none("n").alias("rows"), F.count("supplier").alias("suppliers"), none("np").alias("non_positive")))
+    one = should.crossJoin(gave)
     checks = F.array(
         F.struct(F.lit("rows_minus_duplicates").alias("check"),
                  (F.col("typed_rows") - F.col("surplus")).alias("expected"),

@@ -1,16 +1,11 @@
 """The ledger as a fact table with dimensions, for dashboards.
 
-Every run writes all tables to a new folder under the target and then names that folder in
-a small table of runs, so a reader always sees one whole run and a rerun takes the place of
-the one before. Suppliers and expense types get numbers that they keep: a run starts from
+A rerun takes the place of the run before (see :class:`~ledgerlens.sources.runs.Runs`). Suppliers and expense types get numbers that they keep: a run starts from
 the numbers of the run before and only numbers what is new.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +13,7 @@ from ledgerlens.functions.dates import fiscal_year_label
 from ledgerlens.operators.categories import flag_transfers, relabel
 from ledgerlens.operators.ranking import global_row_number
 from ledgerlens.session import checkpointed
+from ledgerlens.sources.runs import Runs
 from ledgerlens.sources.writers import stage
 
 TABLES = ("payments", "suppliers", "publishers", "expense_types", "payment_months")
@@ -42,25 +38,18 @@ class StarSchema:
     """Fact and dimension tables in the folder ``target``; reopening it finds the last whole run."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.spark, self.target = spark, target.rstrip("/")
-        try:
-            runs = spark.read.schema("number bigint, run string").parquet(f"{self.target}/runs")
-            self._last = runs.agg(F.max(F.struct("number", "run")).alias("last")).select("last.*").first()
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            self._last = (0, None)
+        self.spark, self.runs = spark, Runs(spark, target)
 
     def table(self, name: str) -> DataFrame:
         """One of ``TABLES`` as the last run wrote it."""
-        return self.spark.read.parquet(f"{self.target}/{self._last[1]}/{name}")
+        return self.spark.read.parquet(f"{self.runs.last}/{name}")
 
     def write(self, lines: DataFrame, publishers: DataFrame, categories: DataFrame) -> None:
         """Write all tables anew from distinct publisher lines, keeping known suppliers' and types' keys."""
-        number, run = self._last[0] + 1, uuid.uuid4().hex
+        run = self.runs.new()
         lines = checkpointed(lines)  # every table below reads them
-        earlier = lambda name: None if self._last[1] is None else self.table(name)
-        save = lambda df, name: stage(df, f"{self.target}/{run}/{name}")
+        earlier = lambda name: self.table(name) if self.runs.last else None
+        save = lambda df, name: stage(df, f"{run}/{name}")
 
         suppliers = save(with_lasting_keys(lines, earlier("suppliers"), "supplier", "supplier_key"), "suppliers")
         types = with_lasting_keys(lines, earlier("expense_types"), "expense_type", "expense_key")
@@ -78,9 +67,7 @@ class StarSchema:
 
         fact = keyed(keyed(lines, suppliers, "supplier", "supplier_key"), types, "expense_type", "expense_key")
         save(fact.select("publisher_id", "supplier_key", "expense_key", month_key.alias("month_key"), *MEASURES), "payments")
-        row = self.spark.range(1).select(F.lit(number).cast("bigint").alias("number"), F.lit(run).alias("run"))
-        row.coalesce(1).write.mode("append").parquet(f"{self.target}/runs")
-        self._last = (number, run)
+        self.runs.finish(run)
 
     def joined(self) -> DataFrame:
         """The fact table with the values of all its dimensions."""

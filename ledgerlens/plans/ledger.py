@@ -21,8 +21,30 @@ def typed_ledger(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     return standardize(raw_lines(spark, folder), keep=keep)
 
 
+def _clean_table_setting(folder: str) -> str:
+    return f"spark.ledgerlens.cleanTable.{folder.rstrip('/')}"
+
+
+def use_clean_table(spark: SparkSession, folder: str, path: str | None) -> None:
+    """Let reports on ``folder`` read the clean ledger stored at ``path`` in this session.
+
+    ``None`` makes them build it from the raw lines again. The table isn't checked
+    against the raw lines, so it has to be written anew when lines arrive.
+    """
+    if path is None:
+        spark.conf.unset(_clean_table_setting(folder))
+    else:
+        spark.conf.set(_clean_table_setting(folder), path)
+
+
 def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed ledger with exact copies on all ten columns removed."""
+    """The typed ledger with exact copies on all ten columns removed.
+
+    Read from the table named by :func:`use_clean_table`, if any.
+    """
+    stored = spark.conf.get(_clean_table_setting(folder), None)
+    if stored is not None:
+        return spark.read.parquet(stored).select(*TYPED_COLUMNS)
     return deduplicate(typed_ledger(spark, folder))
 
 

@@ -4,30 +4,33 @@ storage and returns what it wrote, read back."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analysis
 from ledgerlens.operators.cleaning import quarantine
 from ledgerlens.plans.ledger import (CLEAN_LEDGER_SQL, clean_ledger, raw_lines, sql_amount,
-                                     sql_date, with_ledger)
+                                     sql_date, use_clean_table, with_ledger)
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import writers
+from ledgerlens.sources.runs import Runs
 
 CLEAN_VIEW = "clean_ledger"
-log = logging.getLogger(__name__)
 
 
 def build_clean_table(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """Write the clean ledger to ``path``, publish it as a view, and return it."""
+    """Write the clean ledger to ``path``, publish it as a view, and return it.
+
+    For the rest of the session, reports on ``folder`` read this table instead of typing
+    and de-duplicating the raw lines again.
+    """
     clean = writers.stage(clean_ledger(spark, folder), path)
+    use_clean_table(spark, folder, path)
     return writers.publish(clean, CLEAN_VIEW)
 
 
 def deduplicate_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The clean ledger, written as a table and published for SQL as ``clean_ledger``."""
-    return build_clean_table(spark, folder, new_work_dir(spark, "clean-ledger"))
+    return writers.publish(writers.stage(clean_ledger(spark, folder), new_work_dir(spark, "clean-ledger")), CLEAN_VIEW)
 
 
 DEDUPLICATE_LEDGER_SQL = with_ledger("SELECT * FROM clean", CLEAN_LEDGER_SQL)
@@ -36,19 +39,28 @@ DEDUPLICATE_LEDGER_SQL = with_ledger("SELECT * FROM clean", CLEAN_LEDGER_SQL)
 def export_clean_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Export the clean ledger as date-ordered CSV and return the files' contents.
 
-    The number of rows written, counted while writing, is logged.
+    Prints the number of rows written, counted while writing, and the files' folder. A
+    rerun with the same ``path`` takes the place of the export before.
     """
     clean = clean_ledger(spark, folder)
-    path = path or new_work_dir(spark, "export-csv")
-    written = writers.export_csv(clean, path)
-    log.info("exported %d clean rows to %s", written, path)
-    return writers.read_export(spark, path, clean.schema)
+    runs = Runs(spark, path or new_work_dir(spark, "export-csv"))
+    run = runs.new()
+    written = writers.export_csv(clean, run)
+    runs.finish(run)
+    print(f"{written} rows written to {run}")
+    return writers.read_export(spark, run, clean.schema)
 
 
 def export_by_month(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the clean ledger partitioned by payment month and read it back."""
-    return writers.write_by_month(clean_ledger(spark, folder),
-                                  path or new_work_dir(spark, "clean-by-month"))
+    """Write the clean ledger partitioned by payment month and read it back.
+
+    A rerun with the same ``path`` takes the place of the table before.
+    """
+    runs = Runs(spark, path or new_work_dir(spark, "clean-by-month"))
+    run = runs.new()
+    table = writers.write_by_month(clean_ledger(spark, folder), run)
+    runs.finish(run)
+    return table
 
 
 EXPORT_BY_MONTH_SQL = DEDUPLICATE_LEDGER_SQL

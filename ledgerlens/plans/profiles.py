@@ -317,8 +317,7 @@ GROUP BY supplier HAVING count(DISTINCT supplier_type) >= 2""")
 
 def reconcile_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning step's hand checks, each with expected and actual values."""
-    raw = raw_lines(spark, folder)
-    return audit.reconcile(raw, typed_ledger(spark, folder), clean_ledger(spark, folder))
+    return audit.reconcile(raw_lines(spark, folder), clean_ledger(spark, folder))
 
 
 RECONCILE_CHECKS_SQL = with_ledger(f"""

@@ -1,8 +1,10 @@
 """Streaming jobs run over a data folder's lines until every landed file is processed.
 
 Each job streams the ``payment_lines`` Parquet data with an available-now
-trigger (process what has landed, then stop), keeps its checkpoint and sinks
-in a fresh shared folder, and returns the sink's contents.
+trigger (process what has landed, then stop) and returns the sink's contents.
+Checkpoint and sinks are kept in ``target``: given the folder of an earlier run,
+the job goes on where that run ended or was stopped. By default it starts in a
+fresh shared folder.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ def _lines(spark: SparkSession, folder: str):
     return ls.line_stream(spark, where, schema, file_glob=glob), schema
 
 
-def streaming_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_file_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream raw lines into a durable Parquet table, each line exactly once."""
     stream, schema = _lines(spark, folder)
-    base = new_work_dir(spark, "stream-ingest")
+    base = target or new_work_dir(spark, "stream-ingest")
     ls.finish(ls.ingest_lines(stream, f"{base}/sink",
                               f"{base}/checkpoint"))
     return spark.read.schema(schema).parquet(f"{base}/sink")
@@ -39,40 +41,40 @@ def _typed_schema(spark, schema, key):
     return f"{key} {probe.schema[key].dataType.simpleString()}, lines bigint, spend decimal(28,2)"
 
 
-def streaming_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_monthly_spend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Monthly lines and spend kept up to date as typed lines stream in."""
     stream, schema = _lines(spark, folder)
-    base = new_work_dir(spark, "stream-monthly")
+    base = target or new_work_dir(spark, "stream-monthly")
     ls.finish(ls.running_totals(stream, "payment_month",
                                 f"{base}/updates", f"{base}/checkpoint"))
     return ls.latest_totals(spark, f"{base}/updates", "payment_month",
                             _typed_schema(spark, schema, "payment_month"))
 
 
-def streaming_supplier_totals(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_supplier_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Running lines and spend per normalised supplier over the stream."""
     stream, schema = _lines(spark, folder)
-    base = new_work_dir(spark, "stream-suppliers")
+    base = target or new_work_dir(spark, "stream-suppliers")
     ls.finish(ls.running_totals(stream, "supplier",
                                 f"{base}/updates", f"{base}/checkpoint"))
     return ls.latest_totals(spark, f"{base}/updates", "supplier",
                             _typed_schema(spark, schema, "supplier"))
 
 
-def streaming_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_dedup_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each distinct typed line, emitted once as lines stream in."""
     stream, schema = _lines(spark, folder)
-    base = new_work_dir(spark, "stream-dedup")
+    base = target or new_work_dir(spark, "stream-dedup")
     ls.finish(ls.distinct_lines(stream, f"{base}/sink",
                                 f"{base}/checkpoint"))
     probe = spark.createDataFrame([], schema).select(*typed_columns())
     return spark.read.schema(probe.schema).parquet(f"{base}/sink")
 
 
-def streaming_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Streamed lines split into a typed sink and a quarantine; returns the quarantine."""
     stream, schema = _lines(spark, folder)
-    base = new_work_dir(spark, "stream-quarantine")
+    base = target or new_work_dir(spark, "stream-quarantine")
     ls.finish(ls.quarantine_stream(stream, f"{base}/typed",
                                    f"{base}/quarantine", f"{base}/checkpoint"))
     return ls.committed_batches(
