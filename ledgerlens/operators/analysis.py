@@ -109,13 +109,13 @@ def monthly_trend(clean: DataFrame) -> DataFrame:
             .select("payment_month", millions("spend").alias("spend_m"), "txns"))
 
 
-def spend_tiers(clean: DataFrame, by: str = "expense_type", high: float = 100e6,
-                medium: float = 10e6, limit: int | None = 15) -> DataFrame:
+def spend_tiers(clean: DataFrame, by: str = "expense_type", high: float | Decimal = 100_000_000,
+                medium: float | Decimal = 10_000_000, limit: int | None = 15) -> DataFrame:
     """Label each group High, Medium or Low on its unrounded sum, largest first.
 
     Bounds are inclusive; a NULL or negative sum is Low.
     """
-    hi, med = Decimal(str(int(high))), Decimal(str(int(medium)))
+    hi, med = Decimal(str(high)), Decimal(str(medium))
     tier = (F.when(F.col("spend") >= F.lit(hi), "High")
              .when(F.col("spend") >= F.lit(med), "Medium").otherwise("Low"))
     totals = group_totals(clean, by).orderBy(*_rank_order(by))

@@ -1,16 +1,14 @@
-"""Monthly spend forecasts per series: a trailing mean or a least-squares trend.
-
-Each series (for example one publisher) is reduced to a few sums over its
-recent months, so fitting costs one grouped aggregate however long the
-history is; the forecast months are a calendar-sized grid per series. The
-trailing mean of a full year is the default: monthly spend is lumpy, and in
-rolling back-tests on ledger data it forecast better than a fitted trend,
-which chases single large months.
+"""Monthly spend forecasts per series: a yearly pattern, a trailing mean or a trend.
+
+Each series (for example one publisher) has one row per month, so fitting costs a
+few windows over calendar-sized groups however many lines the months have. The
+yearly pattern is the default: it is learned from the whole history, and spend at
+the end of a fiscal year shows in it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -69,10 +67,40 @@ def trailing_mean_forecast(monthly: DataFrame, key: str, horizon: int = 3,
         F.lit("trailing_mean").alias("method"), F.col("n").alias("history_months"))
 
 
-def forecast(monthly: DataFrame, key: str, horizon: int = 3, method: str = "trailing_mean",
+def yearly_pattern_forecast(monthly: DataFrame, key: str, horizon: int = 3, half_life: int = 12) -> DataFrame:
+    """Forecast each of the next ``horizon`` months as the series' level plus what is usual for that calendar month.
+
+    What is usual for a calendar month is its mean difference from the mean of the whole
+    history, taken at n / (n + 1) when seen in n years, as single months are lumpy. The level
+    is the mean of all months without that difference, a month counting half as much as one
+    ``half_life`` months later.
+    """
+    m = monthly.where(F.col("spend").isNotNull()).select(
+        key, month_index("payment_month").alias("x"), F.col("spend").cast("double").alias("y"))
+    series, calendar_month = Window.partitionBy(key), Window.partitionBy(key, F.col("x") % 12)
+    seen = F.count("y").over(calendar_month)
+    usual = (F.avg("y").over(calendar_month) - F.avg("y").over(series)) * seen / (seen + 1)
+    split = m.select(key, "x", "y", usual.alias("usual"), F.max("x").over(series).alias("x_last"))
+    weight = F.pow(F.lit(0.5), (F.col("x_last") - F.col("x")) / half_life)
+    fit = split.groupBy(key, "x_last").agg(
+        F.count(F.lit(1)).alias("n"), (F.sum((F.col("y") - F.col("usual")) * weight) / F.sum(weight)).alias("level"),
+        # At most twelve entries; the same month of different years has the same one.
+        F.map_from_entries(F.collect_set(F.struct(F.col("x") % 12, "usual"))).alias("pattern"))
+    out = fit.select(key, "x_last", "n", "level", "pattern", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    xf = F.col("x_last") + F.col("horizon")
+    month = F.make_date(F.floor(xf / 12).cast("int"), (xf % 12 + 1).cast("int"), F.lit(1))
+    return out.select(
+        key, month.alias("forecast_month"), F.col("horizon").cast("int"),
+        F.round(F.col("level") + F.coalesce(F.try_element_at("pattern", xf % 12), F.lit(0.0)), 2).alias("forecast_spend"),
+        F.lit("yearly_pattern").alias("method"), F.col("n").alias("history_months"))
+
+
+def forecast(monthly: DataFrame, key: str, horizon: int = 3, method: str = "yearly_pattern",
              window_months: int | None = None) -> DataFrame:
-    """Forecast by ``method``: 'trailing_mean' (default window 12 months) or
-    'linear_trend' (default window 24 months)."""
+    """Forecast by ``method``: 'yearly_pattern' (all months), 'trailing_mean' (by default of
+    the last 12 months) or 'linear_trend' (by default over the last 24)."""
+    if method == "yearly_pattern":
+        return yearly_pattern_forecast(monthly, key, horizon)
     if method == "trailing_mean":
         return trailing_mean_forecast(monthly, key, horizon, window_months or 12)
     if method == "linear_trend":
@@ -80,7 +108,7 @@ def forecast(monthly: DataFrame, key: str, horizon: int = 3, method: str = "trai
     raise ValueError(f"unknown forecast method {method!r}")
 
 
-def backtest(monthly: DataFrame, key: str, holdout: int = 3, method: str = "trailing_mean",
+def backtest(monthly: DataFrame, key: str, holdout: int = 3, method: str = "yearly_pattern",
              window_months: int | None = None) -> DataFrame:
     """Score :func:`forecast` on each series' last ``holdout`` months.
 

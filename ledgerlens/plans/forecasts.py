@@ -5,36 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cleaning import TYPED_COLUMNS
 from ledgerlens.operators.forecast import backtest, forecast
-from ledgerlens.operators.publishing import current_files
-from ledgerlens.plans.ledger import typed_ledger
-from ledgerlens.sources.tables import read_table
+from ledgerlens.plans.ledger import current_lines
 
 
 def _monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Spend per publisher and payment month, from the latest version of every file."""
-    files = current_files(read_table(spark, folder, "ledger_files")).select(
-        F.col("file_path").alias("source_file"), "publisher_id")
-    lines = (typed_ledger(spark, folder, keep=("source_file",)).join(files, "source_file")
-             .select("publisher_id", *TYPED_COLUMNS).distinct().where(F.col("payment_month").isNotNull()))
+    lines = current_lines(spark, folder).where(F.col("payment_month").isNotNull())
     return lines.groupBy("publisher_id", "payment_month").agg(F.sum("amount").alias("spend"))
 
 
 def monthly_spend_forecast(spark: SparkSession, folder: str, horizon: int = 3,
-                           method: str = "trailing_mean",
+                           method: str = "yearly_pattern",
                            window_months: int | None = None) -> DataFrame:
     """Next ``horizon`` months' spend per publisher, for budget smoothing.
 
     History is each publisher's clean lines by payment month. By default each
-    month ahead is forecast at the mean of the last 12 months with spend;
+    month ahead is forecast from the whole history and its yearly pattern;
+    ``method='trailing_mean'`` takes the mean of the last 12 months with spend and
     ``method='linear_trend'`` fits a least-squares line to the last 24.
     """
     return forecast(_monthly(spark, folder), "publisher_id", horizon, method, window_months)
 
 
 def forecast_backtest(spark: SparkSession, folder: str, holdout: int = 3,
-                      method: str = "trailing_mean",
+                      method: str = "yearly_pattern",
                       window_months: int | None = None) -> DataFrame:
     """How well the monthly forecast would have done per publisher.
 

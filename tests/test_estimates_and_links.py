@@ -184,8 +184,26 @@ def test_trailing_mean_forecast_matches_numpy(spark):
     spend = [Decimal(100 * m) for m in range(1, 13)] + [Decimal(50)]
     rows = [(1, m, s) for m, s in zip(months, spend)] + [(1, dt.date(2024, 1, 1), None)]
     df = spark.createDataFrame(rows, "pub int, payment_month date, spend decimal(28,2)")
-    got = forecast(df, "pub", horizon=2).orderBy("horizon").collect()
+    got = forecast(df, "pub", horizon=2, method="trailing_mean").orderBy("horizon").collect()
     window = [float(s) for m, s in zip(months, spend) if m > dt.date(2023, 2, 1)]
     assert [r.forecast_month for r in got] == [dt.date(2024, 3, 1), dt.date(2024, 4, 1)]
     assert all(abs(r.forecast_spend - round(float(np.mean(window)), 2)) < 1e-9 for r in got)
     assert {r.method for r in got} == {"trailing_mean"} and got[0].history_months == len(window)
+
+
+def test_forecast_shows_a_yearly_peak(spark):
+    from ledgerlens.operators.forecast import forecast
+
+    # Made-up spend of three years: 100 a month, and 700 every March; a second body has a single month.
+    months = [dt.date(2021 + (m // 12), m % 12 + 1, 1) for m in range(36)] + [dt.date(2024, 1, 1)]
+    rows = [(1, m, Decimal(700 if m.month == 3 else 100)) for m in months] + [(2, dt.date(2023, 12, 1), Decimal(40)), (3, months[0], None)]
+    df = spark.createDataFrame(rows, "pub int, payment_month date, spend decimal(28,2)")
+    got = {(r.pub, r.forecast_month.month): r.forecast_spend for r in forecast(df, "pub", horizon=3).collect()}
+    mean = 100 + 600 * 3 / 37
+    usual = {m: ((700 if m == 3 else 100) - mean) * 0.75 for m in (2, 3, 4)}
+    usual[1] = (100 - mean) * 0.8
+    weights = [0.5 ** ((36 - i) / 12) for i in range(37)]
+    level = sum(w * ((700 if m.month == 3 else 100) - usual.get(m.month, usual[2])) for w, m in zip(weights, months)) / sum(weights)
+    assert {k: v for k, v in got.items() if k[0] == 1} == {(1, m): round(level + usual[m], 2) for m in (2, 3, 4)}
+    assert got[1, 3] > 4 * got[1, 2]
+    assert {v for k, v in got.items() if k[0] == 2} == {40.0} and not [k for k in got if k[0] == 3]
