@@ -31,8 +31,13 @@ from ledgerlens.operators.graph import connected_components
 
 #: Sizes of a band lie within this ratio of each other.
 BAND_RATIO = 1.25
-#: Shingles that a tile aims to hold, 8 bytes each.
-TILE_SHINGLES = 400_000
+#: Shingles and sets that a tile aims to hold. A set of a large cluster is sent once for each
+#: tile it is compared with, so tiles are as large as a task's memory easily allows: a pair of
+#: them takes 32 MB, and some 100 MB with the copies made while comparing.
+TILE_SHINGLES = 2_000_000
+TILE_SETS = 10_000
+#: Ids that may be broadcast; two million take about 100 MB.
+BROADCAST_IDS = 2_000_000
 _SPACES = np.zeros(256, bool)
 _SPACES[[32, *range(9, 14)]] = True
 
@@ -196,11 +201,11 @@ def _tiles(classes: DataFrame, bands: _Bands) -> DataFrame:
     # A cluster that fits into one tile is compared as it is, so each of its sets is sent once.
     cluster = Window.partitionBy("component")
     whole = F.sum("members").over(cluster) * F.max("largest").over(cluster) <= TILE_SHINGLES
-    whole &= F.sum("members").over(cluster) <= 2000
+    whole &= F.sum("members").over(cluster) <= TILE_SETS
     counts = (placed.groupBy("component", "band")
                     .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("members"), F.max("n").alias("largest"))
                     .select("component", "band", whole.alias("whole"), F.ceil(F.greatest(F.col("total") / TILE_SHINGLES,
-                                                                   F.col("members") / 2000)).cast("int").alias("tiles")))
+                                                                   F.col("members") / TILE_SETS)).cast("int").alias("tiles")))
     reach = int(np.ceil(np.log(float(1 / bands.threshold)) / np.log(BAND_RATIO))) + 1
     near = (counts.select("component", F.col("band").alias("other"), "tiles", "whole",
                           F.explode(F.sequence(F.col("band") - reach, F.col("band") + reach)).alias("band"))
@@ -275,7 +280,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  pa.array([s.tobytes() for s in sets], pa.binary())], ["tiles", "digest", "shingles"])
 
     # The least id of a class stands for it; a repeated id may bring other texts, which do no harm.
-    sets = (docs.join(_tiles(clustered, bands), "id").select("tiles", "text")
+    # Unless there are very many, their ids are broadcast, so that texts of no cluster are never shuffled.
+    ids = clustered.select("id")
+    if clustered.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    sets = (docs.join(ids, "id", "left_semi").join(_tiles(clustered, bands), "id").select("tiles", "text")
                 .mapInArrow(gather, "tiles array<struct<pair:long,side:int>>, digest long, shingles binary")
                 .where("octet_length(shingles) > 0"))
     links = saved(_verified(sets, threshold), "shingle-links")
