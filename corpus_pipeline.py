@@ -36,8 +36,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that three or more documents share."""
-    return _like(docs, drop_shared_lines(docs))
+    """Take out lines that three or more documents share, and documents of which nothing else is left.
+
+    One document keeps the lines, so of copies without lines of their own a whole one stays.
+    """
+    cut = drop_shared_lines(docs)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return _like(docs, cut.where(~F.coalesce(emptied, F.lit(False))))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
