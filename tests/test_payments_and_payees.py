@@ -10,7 +10,6 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import payments
 from ledgerlens.operators.aliases import alias_candidates

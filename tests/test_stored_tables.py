@@ -9,7 +9,6 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.monthly_figures import MonthlyFigures
 from ledgerlens.plans.publishing import RAW_LINE_COLUMNS
