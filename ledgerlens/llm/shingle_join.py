@@ -7,8 +7,9 @@ The join is exact: every pair of texts at or above the threshold is found.
    than two linked sets can differ in, so linked sets agree on a whole range. The
    hash of each range is a key; sets sharing a key fall into one cluster.
 3. A cluster is dealt into tiles of bounded size, per size band. Tiles of the same or
-   neighbouring bands are compared in pairs. A bitmap per set bounds the overlap from
-   above by counting bits, and only pairs that may pass are intersected exactly.
+   neighbouring bands are compared in pairs, first by one bitmap per set: counting bits
+   bounds the overlap from above, so sets that stay apart cannot be linked. That leaves
+   small clusters of likely copies, and only their sets are sent out and intersected.
    A tile returns the links that join its sets into groups, never all pairs.
 
 Clusters and groups come from connected components, so a group of any size costs one
@@ -110,20 +111,21 @@ def _range_keys(shingles: np.ndarray, band: int, differ: int) -> np.ndarray:
     """Keys of which two linked sets share at least one, for the given band.
 
     With ``spare`` ranges more than linked sets can differ in, at least spare + 1
-    ranges agree. Ranges that are empty in a set say little, so they give no key
-    unless the set has more than ``spare`` of them. Two linked sets then share a key
-    of a filled range, or both give keys for their empty ones.
+    ranges agree. Ranges with few shingles say little, so each set leaves out its
+    ``spare`` lightest ones (and keeps those as heavy as the next). Of two linked sets,
+    take the one that keeps fewer weights: it leaves out ``spare`` ranges at most, so it
+    keeps one that agrees, and so does the other.
     """
-    spare = 2 + differ // 30
+    spare = 2 + differ // 6
     parts = differ + 1 + spare
     cuts = np.arange(parts + 1, dtype=np.float64) * (2.0 ** 32 / parts)
     at = np.searchsorted((shingles >> np.uint64(32)).astype(np.float64), cuts)
     sums = np.zeros(len(shingles) + 1, np.uint64)
     np.cumsum(mixed(shingles), out=sums[1:])
-    filled = at[1:] > at[:-1]
     where = np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)
     keys = mixed(sums[at[1:]] - sums[at[:-1]] + mixed(where))
-    return keys if parts - filled.sum() > spare else keys[filled]
+    weights = np.diff(at)
+    return keys[weights >= np.partition(weights, spare)[spare]]
 
 
 def _shared_keys(sets: DataFrame, id_col: str, text_col: str, width: int, bands: _Bands) -> DataFrame:
@@ -158,36 +160,51 @@ def _clusters(keys: DataFrame) -> DataFrame:
     return connected_components(saved(dealt.mapInArrow(stars, "src long, dst long"), "shingle-stars"))
 
 
-def _tile_links(members: list[tuple[int, int, np.ndarray]], threshold: Fraction) -> list[tuple[int, int]]:
-    """Links that join the linked sets of two tiles; members are (side, digest, set)."""
-    members.sort(key=lambda m: len(m[2]))
-    sizes = np.array([len(m[2]) for m in members])
-    side = np.array([m[0] for m in members])
-    bits = 1 << max(6, int(sizes[-1] * 2 - 1).bit_length())
-    maps = np.zeros((len(members), bits // 8), np.uint8)
-    for row, (_, _, shingles) in zip(maps, members):
-        flags = np.zeros(bits, np.uint8)
-        flags[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
-        row[:] = np.packbits(flags)
-    maps = maps.view(np.uint64)
-    group, links = np.arange(len(members)), []
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """One bit per hash value modulo a power of two, four to eight times as many bits as shingles."""
+    bits = 1 << max(6, (4 * len(shingles) - 1).bit_length())
+    flags = np.zeros(bits, np.uint8)
+    flags[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
+    return np.packbits(flags).tobytes()
+
+
+def _folded(bitmap: bytes, size: int) -> np.ndarray:
+    """The bitmap that the same set has with ``size`` bytes, which divides its own size."""
+    return np.bitwise_or.reduce(np.frombuffer(bitmap, np.uint8).reshape(-1, size))
+
+
+def _tile_links(side: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], threshold: Fraction,
+                sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links (i, j) that join the linked sets of two tiles.
+
+    Members come in order of size. Without their sets, those count as linked whose bitmaps
+    leave room for the threshold.
+    """
+    group, links = np.arange(len(sizes)), []
     up, down = threshold.numerator, threshold.denominator
-    for i in range(len(members) - 1):
-        stop = int(np.searchsorted(sizes, sizes[i] * down // up, "right"))
-        others = np.arange(i + 1, stop)
-        others = others[(group[others] != group[i]) & ((side[others] != side[i]) | (side[i] == 2))]
-        if not len(others):
-            continue
-        # Each bit set in one map alone stands for a shingle that the other set lacks.
-        most = sizes[i] - np.bitwise_count(maps[i] & ~maps[others]).sum(axis=1, dtype=np.int64)
-        for j in others[(up + down) * most >= up * (sizes[i] + sizes[others])].tolist():
-            if group[i] == group[j]:
+    reach = np.searchsorted(sizes, sizes * down // up, "right").tolist()
+    lengths = np.array(list(map(len, bitmaps)))
+    for length in np.unique(lengths).tolist():
+        # Larger partners are folded to the length of these bitmaps.
+        first, last = np.searchsorted(lengths, [length, length + 1]).tolist()
+        maps = np.stack([_folded(b, length) for b in bitmaps[first:reach[last - 1]]]).view(np.uint64)
+        for i in range(first, last):
+            others = np.arange(i + 1, reach[i])
+            others = others[(group[others] != group[i]) & ((side[others] != side[i]) | (side[i] == 2))]
+            if not len(others):
                 continue
-            a, b = members[i][2], members[j][2]
-            at = np.searchsorted(b, a)
-            both = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-            if both * down >= up * (len(a) + len(b) - both):
-                links.append((members[i][1], members[j][1]))
+            # Each bit set in one map alone stands for a shingle that the other set lacks.
+            most = sizes[i] - np.bitwise_count(maps[i - first] & ~maps[others - first]).sum(axis=1, dtype=np.int64)
+            for j in others[(up + down) * most >= up * (sizes[i] + sizes[others])].tolist():
+                if group[i] == group[j]:
+                    continue
+                if sets is not None:
+                    a, b = sets[i], sets[j]
+                    at = np.searchsorted(b, a)
+                    both = int((b[np.minimum(at, len(b) - 1)] == a).sum())
+                    if both * down < up * (len(a) + len(b) - both):
+                        continue
+                links.append((i, j))
                 group[group == group[j]] = group[i]
     return links
 
@@ -224,22 +241,43 @@ def _tiles(classes: DataFrame, bands: _Bands) -> DataFrame:
                   .withColumn("pairs", pairs).select("id", F.expr(named).alias("tiles")))
 
 
-def _verified(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links that reach the threshold between sets (tiles, digest, shingles) of the same tile pair."""
+def _compared(docs: DataFrame, classes: DataFrame, bands: _Bands, width: int, exact: bool) -> DataFrame:
+    """Links (src, dst) between sets of the same cluster; unless ``exact``, those that bitmaps cannot rule out.
+
+    ``classes`` is a stored table (id, digest, n, component). The text with a class's id is read for it.
+    """
+    def gather(batches):
+        for batch in batches:
+            sets = list(shingle_sets(batch.column(1), width))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([digest(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
+                 pa.array([(s.tobytes() if exact else _bitmap(s)) if len(s) else None for s in sets], pa.binary())],
+                ["tiles", "digest", "n", "content"])
+
     def compare(batches):
         for table in whole_groups(batches, "pair"):
-            pair = table.column("pair").to_numpy()
-            side, owner = table.column("side").to_pylist(), table.column("digest").to_pylist()
-            shingles, links = table.column("shingles").to_pylist(), []
+            pair, side, owner, size = (table.column(c).to_numpy() for c in ("pair", "side", "digest", "n"))
+            content, links = table.column("content"), []
             at = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1).tolist(), len(pair)]
             for a, b in zip(at[:-1], at[1:]):
                 if b - a > 1:
-                    links += _tile_links([(side[i], owner[i], np.frombuffer(shingles[i], np.uint64))
-                                          for i in range(a, b)], threshold)
+                    order = a + np.argsort(size[a:b], kind="stable")
+                    found = content.take(pa.array(order)).to_pylist()
+                    sets = [np.frombuffer(x, np.uint64) for x in found] if exact else None
+                    bitmaps = list(map(_bitmap, sets)) if exact else found
+                    links += [(owner[order[i]], owner[order[j]])
+                              for i, j in _tile_links(side[order], size[order], bitmaps, bands.threshold, sets)]
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["src", "dst"])
 
-    dealt = sets.select("digest", "shingles", F.explode("tiles").alias("tile")).select("tile.*", "digest", "shingles")
+    # Unless there are very many, the classes' ids are broadcast, so that texts of no cluster are never shuffled.
+    ids = classes.select("id")
+    if classes.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    sets = (docs.join(ids, "id", "left_semi").join(_tiles(classes, bands), "id").select("tiles", "text")
+                .mapInArrow(gather, "tiles array<struct<pair:long,side:int>>, digest long, n long, content binary")
+                .where("content IS NOT NULL"))
+    dealt = sets.select(F.explode("tiles").alias("tile"), "digest", "n", "content").select("tile.*", "digest", "n", "content")
     return dealt.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "src long, dst long")
 
 
@@ -272,22 +310,10 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     clustered = saved(classes.join(clusters, classes["digest"] == clusters["node"])
                              .select(F.col("least").alias("id"), "digest", "n", "component"), "shingle-clusters")
 
-    def gather(batches):
-        for batch in batches:
-            sets = list(shingle_sets(batch.column(1), width))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([digest(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["tiles", "digest", "shingles"])
-
     # The least id of a class stands for it; a repeated id may bring other texts, which do no harm.
-    # Unless there are very many, their ids are broadcast, so that texts of no cluster are never shuffled.
-    ids = clustered.select("id")
-    if clustered.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    sets = (docs.join(ids, "id", "left_semi").join(_tiles(clustered, bands), "id").select("tiles", "text")
-                .mapInArrow(gather, "tiles array<struct<pair:long,side:int>>, digest long, shingles binary")
-                .where("octet_length(shingles) > 0"))
-    links = saved(_verified(sets, threshold), "shingle-links")
+    likely = connected_components(saved(_compared(docs, clustered, bands, width, exact=False), "likely-links"))
+    copies = saved(clustered.drop("component").join(likely, F.col("digest") == F.col("node")).drop("node"), "likely-copies")
+    links = saved(_compared(docs, copies, bands, width, exact=True), "shingle-links")
     groups = connected_components(links)
     least = (groups.join(classes, groups["node"] == classes["digest"])
                    .select("node", "component", F.col("least").alias("id")))
