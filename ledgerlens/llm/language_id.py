@@ -8,18 +8,18 @@ between two words costs a penalty, so a text falls into a few spans of one langu
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_hashes import mixed
 from ledgerlens.llm.tables import add_columns
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 BUCKETS = 1 << 16
 #: First code points of scripts; each reaches to the next one.
 SCRIPT_STARTS = {
@@ -183,7 +183,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     A text that is null or has no letters is ``und`` with score 0 and no spans. If the model
     knows no languages, every other text is ``und`` with score 0 and one span. Columns of
-    these names are replaced.
+    these names are replaced. Repeated rows get equal results; an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -42,7 +42,8 @@ def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], sequence: int =
     One row per piece: the columns of ``docs`` except the text, ``piece`` (from 0),
     ``start`` (ids before it), ``length`` and ``ids`` (little-endian unsigned 32-bit).
     Only the first piece is shorter than a sequence. A null or empty text is the end id
-    alone. Strings of special tokens are ordinary text.
+    alone. Strings of special tokens are ordinary text. Repeated rows each get their pieces,
+    and an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -53,11 +54,10 @@ def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], sequence: int =
         return [pa.array(out, pa.binary())]
 
     tokens = add_columns(docs, text_col, "ids binary", ids)
-    size = F.octet_length("ids") / 4
+    size = F.floor(F.octet_length("ids") / 4)
     others = [c for c in docs.columns if c.lower() not in (text_col.lower(), "ids", "piece", "start", "length")]
-    cut = tokens.select(*others, "ids", size.cast("long").alias("size"),
-                        F.explode(F.sequence(F.lit(0), F.ceil(size / sequence).cast("int") - 1)).alias("piece"))
-    first = (F.col("size") - 1) % sequence + 1
+    cut = tokens.select(*others, "ids", F.explode(F.sequence(F.lit(0), F.ceil(size / sequence).cast("int") - 1)).alias("piece"))
+    first = (size - 1) % sequence + 1
     start = F.when(F.col("piece") == 0, 0).otherwise(first + (F.col("piece") - 1) * sequence).cast("long")
     length = F.when(F.col("piece") == 0, first).otherwise(sequence).cast("long")
     return cut.select(*others, "piece", start.alias("start"), length.alias("length"),

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.line_dedup import BLANKS
 from ledgerlens.llm.tables import let
 
-#: Very common words of English, French, German and Spanish.
+#: Very common words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish,
+#: Swedish, Danish, Turkish, Indonesian and Russian. A text in another language needs other rules.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "with", "on", "be", "by", "are", "this",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "est", "que", "dans", "pour", "qui", "au", "sur",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "ist", "nicht", "ein", "eine", "im", "auf",
-    "el", "los", "las", "y", "en", "por", "con", "una", "su", "para", "es", "al", "lo", "como", "se", "no")
+    "el", "los", "las", "y", "en", "por", "con", "una", "su", "para", "es", "al", "lo", "como", "se", "no",
+    "di", "che", "il", "per", "non", "della", "o", "os", "da", "do", "em", "um", "uma", "não", "het", "een", "van", "dat", "niet",
+    "i", "w", "z", "na", "nie", "jest", "och", "att", "det", "som", "på", "af", "og", "til", "ve", "bir", "bu", "için",
+    "yang", "dan", "ini", "untuk", "и", "в", "не", "на", "что", "с")
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,8 @@ def text_metrics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` (with a word), ``n_dup_lines``
     (equal to an earlier one), ``n_repeat_words`` (in three-word windows found twice or
     more) and the ratios that ``DEFAULT_RULES`` name. A null text counts as empty, and a
-    ratio without words or lines is 0. Columns of these names are replaced.
+    ratio without words or lines is 0. Columns of these names are replaced. Repeated rows get
+    equal results; an empty table stays empty.
     """
     blank = F.lit(BLANKS)
     names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "mean_word_chars",
@@ -81,18 +86,19 @@ def text_metrics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = rows.select("*", F.filter(F.split(F.btrim("text", blank), r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"),
                        F.filter(F.split("text", "\n"), lambda x: F.btrim(x, blank) != "").alias("lines"))
     stops = F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS)))
+    per = lambda count, base: F.coalesce(count / F.nullif(base, F.lit(0)), F.lit(0.0))
     counted = rows.select(
         "record.*", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"), stops.alias("stops"))
-    per = lambda count, base: F.coalesce(F.col(count) / F.nullif(F.col(base), F.lit(0)), F.lit(0.0))
-    return counted.select("*", per("word_chars", "n_words").alias("mean_word_chars"),
-                          per("n_symbols", "n_words").alias("symbol_ratio"), per("stops", "n_words").alias("stop_word_ratio"),
-                          per("n_dup_lines", "n_lines").alias("dup_line_ratio"),
-                          per("n_repeat_words", "n_words").alias("repeat_ratio")).drop("stops")
+        _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
+        per(stops, F.size("words")).alias("stop_word_ratio"))
+    return counted.select("*", per(F.col("word_chars"), F.col("n_words")).alias("mean_word_chars"),
+                          per(F.col("n_symbols"), F.col("n_words")).alias("symbol_ratio"),
+                          per(F.col("n_dup_lines"), F.col("n_lines")).alias("dup_line_ratio"),
+                          per(F.col("n_repeat_words"), F.col("n_words")).alias("repeat_ratio"))
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, text_col: str = "text") -> DataFrame:

@@ -38,7 +38,8 @@ def test_packed_pieces_rebuild_every_document(spark):
     tokenizer = tokenizers.Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
     tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in pack_documents(frame(spark)).collect():
+    # The extra column has a name that the operator might use itself.
+    for r in pack_documents(frame(spark).withColumn("size", F.lit("x"))).collect():
         pieces[r.doc_id].append((r.piece, r.start, r.length, bytes(r.ids)))
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(TEXTS):
@@ -84,6 +85,13 @@ def test_languages_are_told_apart_and_mixed_text_is_split(spark):
     assert row.lang_pred == "en" and [s.lang for s in row.lang_spans] == ["en", "de"]
 
 
+def test_numbers_that_are_no_letters_have_no_language(spark):
+    labelled = spark.createDataFrame([("en", "the cat and the dog"), ("de", "der Hund und die Katze")], "lang string, text string")
+    texts = spark.createDataFrame([("½ ² Ⅷ",), ("12 _",), ("",), (None,)], "text string")
+    found = identify_language(texts, train_language_model(labelled)).collect()
+    assert [(r.lang_pred, r.lang_score, r.lang_spans) for r in found] == [("und", 0.0, [])] * 4
+
+
 def test_mixed_and_unlabelled_texts_stay_in_the_corpus(spark):
     rng = random.Random(4)
     # Made-up texts of common words.
