@@ -74,10 +74,16 @@ class CurrentLedger:
                                        .drop("held"))
         new_lines = (winners.select(F.col("file_path").alias("source_file"), *KEYS, "version")
                             .join(lines, "source_file"))
+        self._write(new_lines, attempt)
+        self._commit(known, winners.select(*KEYS, "version", "file_id", F.lit(attempt).alias("attempt")), attempt)
+
+    def _write(self, rows: DataFrame, attempt: str) -> None:
         # Clustered by publisher-month, so a partition gets few files; large ones are split.
-        (new_lines.hint("rebalance", *KEYS).write.mode("errorifexists")
-                  .partitionBy(*KEYS).parquet(f"{self.lines_path}/attempt={attempt}"))
-        replaced = winners.select(*KEYS, "version", "file_id", F.lit(attempt).alias("attempt"))
+        (rows.hint("rebalance", *KEYS).write.mode("errorifexists")
+             .partitionBy(*KEYS).parquet(f"{self.lines_path}/attempt={attempt}"))
+
+    def _commit(self, known: DataFrame, replaced: DataFrame, attempt: str) -> None:
+        """Let the versions in ``replaced``, stored by ``attempt``, take the place of known ones."""
         merged = known.join(replaced.select(*KEYS), list(KEYS), "left_anti").unionByName(replaced)
         number = 1 if self.snapshot is None else int(self.snapshot.split("-")[0]) + 1
         name = f"{number:012d}-{attempt[:8]}"

@@ -87,3 +87,38 @@ def test_figures_make_up_for_a_stop_after_the_ledger_changed(spark):
     assert {tuple(r) for r in resumed.table().collect()} == counted(FILES[:2])
     resumed.refresh()
     assert {tuple(r) for r in resumed.table().collect()} == counted(FILES)
+
+
+def test_history_shows_the_current_lines_of_every_moment(spark):
+    """Deliveries in one batch or several give the same spans, which cover what stood at each moment."""
+    from ledgerlens.operators.cleaning import standardize
+    from ledgerlens.operators.history import LedgerHistory
+
+    day = lambda n: dt.datetime(2024, 3, n)
+    a, b, c = (("05/01/2024", s, "1.00") for s in "ABC")
+    # (file, arrival): b is dropped and comes back, version 2 arrives after 3, and the last one is empty.
+    files = [((1, 1, JAN, 1, [a, b, b]), 1), ((2, 1, JAN, 3, [a, c]), 2), ((3, 1, JAN, 2, [b]), 3), ((4, 1, JAN, 4, [a, b]), 4),
+             ((5, 2, JAN, 1, [a]), 1), ((6, 2, JAN, 2, []), 5)]
+    expected = {(1, "A", day(1), None), (1, "B", day(1), day(2)), (1, "C", day(2), day(4)), (1, "B", day(4), None),
+                (2, "A", day(1), day(5))}
+    arrivals = spark.createDataFrame([(f[0], day(n)) for f, n in files], "file_id long, received_at timestamp")
+    for cuts in ([0, 6], [0, 1, 2, 3, 4, 5, 6], [0, 3, 6]):
+        history = LedgerHistory(spark, tempfile.mkdtemp(prefix="history-"))
+        ordered = sorted(files, key=lambda f: f[1])
+        for start, stop in zip(cuts, cuts[1:]):
+            delivered, lines = tables(spark, [f for f, _ in ordered[start:stop]])
+            history.apply(delivered.join(arrivals, "file_id"), standardize(lines, keep=("source_file",)))
+        got = history.history().select("publisher_id", "supplier", "valid_from", "valid_to").collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_faulty_files_are_held_back(spark):
+    from ledgerlens.operators.checked import check_files
+
+    good, bad = ("05/01/2024", "A", "1.00"), ("05/01/2024", "A", "n/a")
+    files, lines = tables(spark, [(1, 1, JAN, 1, [good] * 3), (2, 1, JAN, 2, [good] * 3), (3, 1, JAN, 3, [good] * 7 + [bad]),
+                                  (4, 2, JAN, 1, []), (5, 2, FEB, 1, [("99/99/2024", None, "x"), (None, None, None)])])
+    status = lambda pct: {r.file_id: (r.lines, r.unreadable, r.status) for r in check_files(files, lines, pct).collect()}
+    held = {1: (3, 0, "replaced"), 2: (3, 0, "current"), 3: (8, 1, "held back"), 4: (0, 0, "held back"), 5: (2, 1, "held back")}
+    assert status(0) == status("12.4") == held
+    assert status("12.5") == held | {2: (3, 0, "replaced"), 3: (8, 1, "current")}
