@@ -14,6 +14,8 @@ rows at the end.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -71,7 +73,7 @@ def _in_blocks(rows: DataFrame, keep: int) -> DataFrame:
     """Links of each node to the closest others in its block; rows are (key, node, vector), sorted by key."""
     def compare(batches):
         held = None
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             if batch is not None:
                 new = batch.column("node").to_numpy(), *_vectors(batch.column("vector"))
                 held = new if held is None else tuple(map(np.concatenate, zip(held, new)))
