@@ -1,7 +1,7 @@
 """Read a folder of ledger CSV files whose headers and encodings vary.
 
-Spark binds CSV columns by position, so each file's own header is read first; only the
-beginning of a file is touched for that. Files are then scanned together with all others
+Spark binds CSV columns by position, so each file's own header is read first; of a large
+file, only the beginning is touched for that. Files are then scanned together with all others
 that have as many columns, and each value goes to the column its file's header names.
 Headers nobody listed become further columns, and a column a file lacks is NULL. Quoted
 commas, doubled quotes and line breaks stay inside one value (``multiLine``), values are
@@ -11,6 +11,7 @@ not trimmed, and a UTF-8 byte-order mark is dropped.
 from __future__ import annotations
 
 import csv
+import io
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
@@ -50,6 +51,7 @@ RAW_COLUMNS = tuple(HEADER_COLUMNS.values())
 # ends are the same bytes in all these encodings. Values are then read in the file's own one.
 _UTF_8 = ("utf-8", "utf-8-sig")
 _WINDOWS_1252 = ("windows-1252", "cp1252")
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 ENCODINGS = ("latin-1", "iso-8859-1", *_UTF_8, *_WINDOWS_1252)
 
 
@@ -91,42 +93,60 @@ def _decoded(value: Column, encoding: Column) -> Column:
              .otherwise(value))
 
 
+_HEADERS = pa.schema([("file_path", pa.string()), ("names", pa.list_(pa.string()))])
+
+
 def _first_record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The header of the file whose beginning a task reads; the rest of the file is left unread."""
     rows = chain.from_iterable(zip(*(batch.column(c).to_pylist() for c in ("file_path", "start", "line"))) for batch in batches)
     for path, start, line in rows:
         if start:
             return
-        first = line.removeprefix(b"\xef\xbb\xbf")
+        first = line.removeprefix(_BYTE_ORDER_MARK)
         # A quoted name may go on over the next lines.
         text = (part.decode("latin-1") + "\n" for part in chain([first], (later for *_, later in rows)))
-        names = next(csv.reader(text), [])
-        yield pa.RecordBatch.from_pydict({"file_path": [path], "names": [names]},
-                                         pa.schema([("file_path", pa.string()), ("names", pa.list_(pa.string()))]))
+        yield pa.RecordBatch.from_pydict({"file_path": [path], "names": [next(csv.reader(text), [])]}, _HEADERS)
         return
 
 
-def read_headers(spark: SparkSession, root: str, file_glob: str = "*") -> DataFrame:
+def _first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The headers of files of which each row holds the beginning."""
+    for batch in batches:
+        texts = (io.TextIOWrapper(io.BytesIO(start.as_py().removeprefix(_BYTE_ORDER_MARK)), "latin-1")
+                 for start in batch.column("beginning"))
+        yield pa.RecordBatch.from_pydict({"file_path": batch.column("file_path").to_pylist(),
+                                          "names": [next(csv.reader(text), []) for text in texts]}, _HEADERS)
+
+
+def read_headers(spark: SparkSession, root: str, file_glob: str = "*", small: int = 8 << 20) -> DataFrame:
     """(file_path, names): the header of every file under ``root`` that is not empty.
 
-    Each file gets tasks of its own, which stop after the header, so large files cost no
-    more than small ones. Names are still as parsed in ISO-8859-1.
+    Files of up to ``small`` bytes share tasks, as starting a task for each would take far
+    longer than reading them. Larger ones get tasks of their own, which stop after the
+    header. Names are still as parsed in ISO-8859-1.
     """
     setting, split = "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
     under = {"recursiveFileLookup": "true", "pathGlobFilter": file_glob}
-    before = spark.conf.get(setting)
-    # Spark packs files into one task until their sizes and opening costs fill a split.
-    spark.conf.set(setting, spark.conf.get(split))
-    try:
-        lines = (spark.read.options(**under).text(root)
-                      .select(F.expr(_rel_expr(root)).alias("file_path"), F.col("_metadata.file_block_start").alias("start"),
-                              F.col("value").cast("binary").alias("line")))
-        headers = checkpointed(lines.mapInArrow(_first_record, "file_path string, names array<string>"))
-    finally:
-        spark.conf.set(setting, before)
-    files = spark.read.format("binaryFile").options(**under).load(root).where("length > 0").select("path").count()
-    if headers.count() != files:
-        raise RuntimeError(f"headers of {headers.count()} files were read, but {root} holds {files} files")
+    path = F.expr(_rel_expr(root)).alias("file_path")
+    files = spark.read.format("binaryFile").options(**under).load(root).where("length > 0")
+    first_line = F.substring_index(F.col("content").cast("string"), "\n", 1)
+    # Only a quoted name can go on over the next lines.
+    beginning = F.when(first_line.contains('"'), F.col("content")).otherwise(first_line.cast("binary"))
+    headers = checkpointed(files.where(F.col("length") <= small).select(path, beginning.alias("beginning"))
+                                .mapInArrow(_first_records, "file_path string, names array<string>"))
+    if not files.where(F.col("length") > small).select("path").isEmpty():
+        before = spark.conf.get(setting)
+        # Spark packs files into one task until their sizes and opening costs fill a split.
+        spark.conf.set(setting, spark.conf.get(split))
+        try:
+            lines = (spark.read.options(**under).text(root).where(F.col("_metadata.file_size") > small)
+                          .select(path, F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("line")))
+            headers = headers.unionByName(checkpointed(lines.mapInArrow(_first_record, "file_path string, names array<string>")))
+        finally:
+            spark.conf.set(setting, before)
+    found, expected = headers.count(), files.select("path").count()
+    if found != expected:
+        raise RuntimeError(f"headers of {found} files were read, but {root} holds {expected} files")
     return headers
 
 

@@ -313,3 +313,20 @@ def test_folder_read_strips_byte_order_mark(spark):
     df = read_csv_folder(spark, root, encoding="utf-8-sig")
     assert [(r.filename, r.supplier, r.amount) for r in df.collect()] == \
         [("m.csv", "Zoë, Ltd", "1,000")]
+
+
+def test_headers_of_many_small_files_share_tasks(spark):
+    from ledgerlens.sources.csv_ledger import read_headers
+
+    root = tempfile.mkdtemp(prefix="ledger-many-")
+    # Made-up files; a quoted name goes on over a line break, and line ends differ.
+    for i in range(40):
+        end = ("\n", "\r\n")[i % 2]
+        _write(f"{root}/{i % 3}/{i}.csv", f'Supplier,"Checked by, {i}\nor for",É{end}a,b,c{end}', ("latin-1", "utf-8-sig")[i % 2])
+    _write(f"{root}/plain.csv", "Supplier,Amount\r\na,1\r\n" * 500, "utf-8")
+    shared = read_headers(spark, root)
+    assert shared.rdd.getNumPartitions() <= 20
+    got = {r.file_path: r.names for r in shared.collect()}
+    assert len(got) == 41 and got["plain.csv"] == ["Supplier", "Amount"]
+    assert got["1/4.csv"] == ["Supplier", "Checked by, 4\nor for", "É"]
+    assert {r.file_path: r.names for r in read_headers(spark, root, small=1000).collect()} == got
