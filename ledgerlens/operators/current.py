@@ -4,8 +4,8 @@ Each arriving batch of files is reduced to the highest version per
 publisher-month (of equal versions, the greatest file id); a publisher-month is
 replaced only when that file comes after the one the table holds, so an older
 delivery arriving late never replaces a newer one. Storage is append-only: a batch writes the lines of the
-publisher-months it replaces to a fresh attempt folder, partitioned by
-publisher and month, and then a new snapshot of the version table (one row
+publisher-months it replaces to a fresh attempt folder, in files whose number
+follows the batch's size and not how many publishers it has, and then a new snapshot of the version table (one row
 per publisher-month: version, file and the attempt holding its lines). Readers take
 from each publisher-month only the attempt its current version names, so
 superseded lines, lines of a header-only replacement's predecessor and
@@ -23,16 +23,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.publishing import current_files, utc_date
+from ledgerlens.sources.writers import stage
 
 KEYS = ("publisher_id", "period_month")
 VERSIONS_SCHEMA = "publisher_id bigint, period_month date, version int, file_id bigint, attempt string"
 
 
 class CurrentLedger:
-    """An upserted current ledger at ``path``; reopening the same path resumes it."""
+    """An upserted current ledger at ``path``; reopening the same path resumes it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``partition_by`` names columns with few values by which readers pick lines.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
         self.spark = spark
+        self.partition_by = partition_by
+        self.winners_path = f"{path.rstrip('/')}/winners"
         self.lines_path = f"{path.rstrip('/')}/lines"
         self.versions_root = f"{path.rstrip('/')}/versions"
         self.snapshot = self._latest_snapshot()
@@ -72,15 +78,15 @@ class CurrentLedger:
         winners = (current_files(files).select(*KEYS, "version", "file_id", "file_path").join(held, list(KEYS), "left")
                                        .where(F.col("held").isNull() | (F.struct("version", "file_id") > F.col("held")))
                                        .drop("held"))
+        # Once stored, its size is known, so that Spark can send a small one to the lines instead of shuffling them.
+        winners = stage(winners, f"{self.winners_path}/attempt={attempt}")
         new_lines = (winners.select(F.col("file_path").alias("source_file"), *KEYS, "version")
                             .join(lines, "source_file"))
         self._write(new_lines, attempt)
         self._commit(known, winners.select(*KEYS, "version", "file_id", F.lit(attempt).alias("attempt")), attempt)
 
     def _write(self, rows: DataFrame, attempt: str) -> None:
-        # Clustered by publisher-month, so a partition gets few files; large ones are split.
-        (rows.hint("rebalance", *KEYS).write.mode("errorifexists")
-             .partitionBy(*KEYS).parquet(f"{self.lines_path}/attempt={attempt}"))
+        rows.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.lines_path}/attempt={attempt}")
 
     def _commit(self, known: DataFrame, replaced: DataFrame, attempt: str) -> None:
         """Let the versions in ``replaced``, stored by ``attempt``, take the place of known ones."""
@@ -94,7 +100,7 @@ class CurrentLedger:
 
     def stored(self, line_schema: str) -> DataFrame:
         """All stored lines of the attempts this table has used, superseded ones included."""
-        schema = f"{line_schema}, version int, attempt string, publisher_id bigint, period_month date"
+        schema = f"{line_schema}, version int, publisher_id bigint, period_month date, attempt string"
         if not self.attempts:
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema).option("basePath", self.lines_path)
