@@ -122,3 +122,27 @@ def test_faulty_files_are_held_back(spark):
     held = {1: (3, 0, "replaced"), 2: (3, 0, "current"), 3: (8, 1, "held back"), 4: (0, 0, "held back"), 5: (2, 1, "held back")}
     assert status(0) == status("12.4") == held
     assert status("12.5") == held | {2: (3, 0, "replaced"), 3: (8, 1, "current")}
+
+
+def test_stored_files_follow_the_size_of_a_batch_and_not_its_publishers(spark):
+    """A batch of 200 publishers' made-up files is stored in a few files."""
+    import glob
+
+    from ledgerlens.operators.current import CurrentLedger
+
+    path = tempfile.mkdtemp(prefix="current-")
+    files, lines = tables(spark, [(i, i, JAN, 1, [("05/01/2024", "Acme", "10.00")]) for i in range(200)])
+    ledger = CurrentLedger(spark, path)
+    ledger.apply(files, lines.coalesce(4))
+    assert len(glob.glob(f"{path}/lines/**/*.parquet", recursive=True)) <= 8
+    assert ledger.table(lines.schema.toDDL()).count() == 200
+
+
+def test_lines_are_shuffled_once_for_their_figures(spark):
+    from ledgerlens.operators.cleaning import standardize
+    from ledgerlens.operators.monthly_figures import monthly_figures
+
+    typed = standardize(tables(spark, FILES)[1], keep=("line_no",)).withColumnRenamed("line_no", "publisher_id")
+    plan = monthly_figures(typed)._jdf.queryExecution().executedPlan().toString()
+    # One for the lines, one for the counts of each supplier.
+    assert plan.count("Exchange hashpartitioning") == 2
