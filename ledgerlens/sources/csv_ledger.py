@@ -13,6 +13,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import chain
 
@@ -75,12 +76,12 @@ def _strip_scheme(path: str) -> str:
     return path.split("://", 1)[-1] if "://" in path else path.removeprefix("file:")
 
 
-def _rel_expr(base: str) -> str:
+def _rel_expr(base: str, uri: str = "_metadata.file_path") -> str:
     """SQL giving a row's file path relative to ``base``, decoded."""
     plain = _strip_scheme(base).rstrip("/")
     quoted = plain.replace("\\", "\\\\").replace("'", "\\'")
     # Percent-decode the URI without turning '+' into a space.
-    decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    decoded = f"url_decode(replace({uri}, '+', '%2B'))"
     return (f"substring(regexp_replace({decoded}, '^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?', ''), "
             f"length('{quoted}') + 2)")
 
@@ -93,19 +94,19 @@ def _decoded(value: Column, encoding: Column) -> Column:
              .otherwise(value))
 
 
-_HEADERS = pa.schema([("file_path", pa.string()), ("names", pa.list_(pa.string()))])
+_HEADERS = pa.schema([("uri", pa.string()), ("names", pa.list_(pa.string()))])
 
 
 def _first_record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The header of the file whose beginning a task reads; the rest of the file is left unread."""
-    rows = chain.from_iterable(zip(*(batch.column(c).to_pylist() for c in ("file_path", "start", "line"))) for batch in batches)
-    for path, start, line in rows:
+    rows = chain.from_iterable(zip(*(batch.column(c).to_pylist() for c in ("uri", "start", "line"))) for batch in batches)
+    for uri, start, line in rows:
         if start:
             return
         first = line.removeprefix(_BYTE_ORDER_MARK)
         # A quoted name may go on over the next lines.
         text = (part.decode("latin-1") + "\n" for part in chain([first], (later for *_, later in rows)))
-        yield pa.RecordBatch.from_pydict({"file_path": [path], "names": [next(csv.reader(text), [])]}, _HEADERS)
+        yield pa.RecordBatch.from_pydict({"uri": [uri], "names": [next(csv.reader(text), [])]}, _HEADERS)
         return
 
 
@@ -114,12 +115,12 @@ def _first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         texts = (io.TextIOWrapper(io.BytesIO(start.as_py().removeprefix(_BYTE_ORDER_MARK)), "latin-1")
                  for start in batch.column("beginning"))
-        yield pa.RecordBatch.from_pydict({"file_path": batch.column("file_path").to_pylist(),
+        yield pa.RecordBatch.from_pydict({"uri": batch.column("uri").to_pylist(),
                                           "names": [next(csv.reader(text), []) for text in texts]}, _HEADERS)
 
 
 def read_headers(spark: SparkSession, root: str, file_glob: str = "*", small: int = 8 << 20) -> DataFrame:
-    """(file_path, names): the header of every file under ``root`` that is not empty.
+    """(file_path, names, uri): the header of every file under ``root`` that is not empty.
 
     Files of up to ``small`` bytes share tasks, as starting a task for each would take far
     longer than reading them. Larger ones get tasks of their own, which stop after the
@@ -127,27 +128,27 @@ def read_headers(spark: SparkSession, root: str, file_glob: str = "*", small: in
     """
     setting, split = "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
     under = {"recursiveFileLookup": "true", "pathGlobFilter": file_glob}
-    path = F.expr(_rel_expr(root)).alias("file_path")
+    uri = F.col("_metadata.file_path").alias("uri")
     files = spark.read.format("binaryFile").options(**under).load(root).where("length > 0")
     first_line = F.substring_index(F.col("content").cast("string"), "\n", 1)
     # Only a quoted name can go on over the next lines.
     beginning = F.when(first_line.contains('"'), F.col("content")).otherwise(first_line.cast("binary"))
-    headers = checkpointed(files.where(F.col("length") <= small).select(path, beginning.alias("beginning"))
-                                .mapInArrow(_first_records, "file_path string, names array<string>"))
+    headers = checkpointed(files.where(F.col("length") <= small).select(uri, beginning.alias("beginning"))
+                                .mapInArrow(_first_records, "uri string, names array<string>"))
     if not files.where(F.col("length") > small).select("path").isEmpty():
         before = spark.conf.get(setting)
         # Spark packs files into one task until their sizes and opening costs fill a split.
         spark.conf.set(setting, spark.conf.get(split))
         try:
             lines = (spark.read.options(**under).text(root).where(F.col("_metadata.file_size") > small)
-                          .select(path, F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("line")))
-            headers = headers.unionByName(checkpointed(lines.mapInArrow(_first_record, "file_path string, names array<string>")))
+                          .select(uri, F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("line")))
+            headers = headers.unionByName(checkpointed(lines.mapInArrow(_first_record, "uri string, names array<string>")))
         finally:
             spark.conf.set(setting, before)
     found, expected = headers.count(), files.select("path").count()
     if found != expected:
         raise RuntimeError(f"headers of {found} files were read, but {root} holds {expected} files")
-    return headers
+    return headers.select(F.expr(_rel_expr(root, "uri")).alias("file_path"), "names", "uri")
 
 
 def _column_names(names: Column, encoding: Column) -> Column:
@@ -169,6 +170,18 @@ def _column_names(names: Column, encoding: Column) -> Column:
     return F.transform(columns, lambda c, i: F.when(again(c, i), F.concat_ws("_", c, i + 1)).otherwise(c))
 
 
+@contextmanager
+def _files_per_listing_task(spark: SparkSession, files: int, each: int = 100) -> Iterator[None]:
+    """Let tasks look up ``each`` files of a list of paths; by default, Spark starts a task for every file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), max(spark.sparkContext.defaultParallelism, files // each))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_ledger_csvs(spark: SparkSession, root: str, manifest: DataFrame,
                      source_col: str = "filename", line_numbers: bool = False) -> DataFrame:
     """All files of ``manifest`` (file_path relative to ``root``, encoding) as one raw
@@ -187,7 +200,7 @@ def read_ledger_csvs(spark: SparkSession, root: str, manifest: DataFrame,
         F.raise_error(F.concat(F.lit("unsupported file encoding: "), "encoding"))).alias("encoding"))
     found = read_headers(spark, base)
     files = checkpointed(wanted.join(found, "file_path", "left").select(
-        "file_path", "encoding", F.size("names").alias("width"),
+        "file_path", "uri", "encoding", F.size("names").alias("width"),
         _column_names(F.col("names"), F.col("encoding")).alias("columns")))
     # Only names and paths reach the driver: Spark plans a scan from a list of paths in any case.
     placed = files.select(F.posexplode("columns").alias("place", "column")).groupBy("column").agg(F.min("place").alias("place"))
@@ -195,7 +208,7 @@ def read_ledger_csvs(spark: SparkSession, root: str, manifest: DataFrame,
     columns = [*RAW_COLUMNS, *unlisted]
     groups = files.groupBy("width").agg(F.array_sort(F.collect_list("file_path")).alias("paths")).orderBy("width").collect()
     places = F.transform(F.array(*[F.lit(c) for c in columns]), lambda c: F.array_position("columns", c).cast("int") - 1)
-    layouts = files.select(F.col("file_path").alias(source_col), "encoding", places.alias("places"))
+    layouts = files.select(F.col("uri").alias("_uri"), F.col("file_path").alias(source_col), "encoding", places.alias("places"))
 
     extra = ["_pos"] if line_numbers else []
     parts = []
@@ -203,17 +216,19 @@ def read_ledger_csvs(spark: SparkSession, root: str, manifest: DataFrame,
         if width is None or width < 0:
             raise FileNotFoundError(f"no readable header under {root} for {paths[:5]}")
         schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(width)])
-        lines = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
-                      .option("encoding", "ISO-8859-1").option("mode", "FAILFAST")
-                      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                      .csv([f"{base}/{p}" for p in paths]))
+        with _files_per_listing_task(spark, len(paths)):
+            lines = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+                          .option("encoding", "ISO-8859-1").option("mode", "FAILFAST")
+                          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                          .csv([f"{base}/{p}" for p in paths]))
         # A file is never split (multiLine), so its rows keep file order in one task.
-        parts.append(lines.select(F.expr(_rel_expr(base)).alias(source_col), F.array(*schema.names).alias("_values"),
+        parts.append(lines.select(F.col("_metadata.file_path").alias("_uri"), F.array(*schema.names).alias("_values"),
                                   *[F.monotonically_increasing_id().alias(c) for c in extra]))
     if not parts:
         cols = [f"{source_col} string"] + (["line_no int"] if line_numbers else [])
         return spark.createDataFrame([], ", ".join(cols + [f"{c} string" for c in RAW_COLUMNS]))
-    lines = reduce(DataFrame.unionByName, parts).join(layouts, source_col)
+    # One row a file goes to the lines, so that lines are read, placed and returned without a shuffle.
+    lines = reduce(DataFrame.unionByName, parts).join(F.broadcast(layouts), "_uri")
     raw = lines.select(source_col, *extra, *[_decoded(F.get("_values", F.get("places", F.lit(i))), F.col("encoding")).alias(c)
                                              for i, c in enumerate(columns)])
     if not line_numbers:

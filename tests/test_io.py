@@ -82,6 +82,24 @@ def test_loader_keeps_columns_nobody_listed(spark):
         ("d.csv", 1, "x", None, None, None, "é€", None, None, None)}
 
 
+def test_loader_places_lines_without_a_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="ledger-plan-")
+    # Made-up files, with letters in their names that a URI writes in another way.
+    names = ["a+b.csv", "c d/100% é.csv"]
+    for name in names:
+        _write(f"{root}/{name}", "Supplier,Amount\nAcme,1\n", "utf-8")
+    manifest = spark.createDataFrame([(name, "utf-8") for name in names], "file_path string, encoding string")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        df = read_ledger_csvs(spark, root, manifest)
+        assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.filename, r.supplier, r.amount) for r in df.collect()) == [(name, "Acme", "1") for name in names]
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_loader_stops_at_faulty_files(spark):
     import pytest
 
